@@ -362,3 +362,91 @@ def odata_project_history(spark, tables_dir):
 def odata_report_reconcile(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
     return register.odata_report_reconcile(register.odata_project_upsert(inp.responses), inp.scanned)
+
+
+# ------------------------------------------------------- refresh and stores
+
+def combined_report_refresh(spark, tables_dir, table: str | None = None,
+                            target_modified: dt.datetime | None = None):
+    """Rebuild the stored combined report when a report file is newer than it."""
+    from areascope.session import scratch_path
+    table = table or scratch_path(spark, "combined_report")
+    scanned = Inputs(spark, tables_dir).scanned
+    return report.refresh_combined_report(spark, scanned, table, target_modified,
+                                          audit_table=f"{table}_load_audit")
+
+
+def boundary_staleness_check(spark, tables_dir, stored: dict | None = None):
+    """Per boundary file, whether its stored converted copy must be redone."""
+    from areascope.plans import boundaries
+    return boundaries.boundary_staleness(Inputs(spark, tables_dir).table("boundaries"),
+                                         boundaries.stored_times_frame(spark, stored))
+
+
+def boundary_cache_refresh(spark, tables_dir, cache: str | None = None, stored: dict | None = None):
+    """Convert stale boundary files into the binary boundary store."""
+    from areascope.plans import boundaries
+    from areascope.session import scratch_path
+    cache = cache or scratch_path(spark, "boundary_cache")
+    return boundaries.refresh_boundary_cache(spark, Inputs(spark, tables_dir).table("boundaries"), cache, stored)
+
+
+def stored_boundary_scan(spark, tables_dir, cache: str | None = None):
+    """Decode the binary boundary store (refreshed from the boundaries first)."""
+    from areascope.plans import boundaries
+    from areascope.session import scratch_path
+    cache = cache or scratch_path(spark, "boundary_cache")
+    boundaries.refresh_boundary_cache(spark, Inputs(spark, tables_dir).table("boundaries"), cache)
+    return boundaries.stored_boundary_scan(spark, cache)
+
+
+def geojson_layer_export(spark, tables_dir, output: str | None = None):
+    """Write every layer value with its polygon as GeoJSON text, one file per layer."""
+    from areascope.plans import boundaries
+    from areascope.session import scratch_path
+    output = output or scratch_path(spark, "layers")
+    inp = Inputs(spark, tables_dir)
+    feats = boundaries.layer_features_json(areas.area_layer_geometry(inp.layers, inp.features))
+    return boundaries.export_layers(feats, output)
+
+
+def dashboard_generate(spark, tables_dir, output: str | None = None,
+                       report_modified: dt.datetime | None = None, boundary_stored: dict | None = None):
+    """The whole refresh run; returns (table_name, row_count) per page table."""
+    from areascope.plans import dashboard
+    from areascope.session import scratch_path
+    output = output or scratch_path(spark, "dashboard")
+    return dashboard.generate(spark, tables_dir, output, report_modified, boundary_stored)
+
+
+# ----------------------------------------------------------------- streams
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def report_stream_ingest(spark, tables_dir, workdir: str | None = None, files_per_batch: int | None = None):
+    """Stream report lines into the combined report table; return that table."""
+    from areascope.session import scratch_path
+    from areascope.streaming import reports as sr
+    workdir = workdir or scratch_path(spark, "report_stream")
+    return sr.ingest_reports(spark, _stream_source(tables_dir, "report_rows"), f"{workdir}/combined",
+                             f"{workdir}/checkpoint", files_per_batch)
+
+
+def organisation_counts_stream(spark, tables_dir, workdir: str | None = None, files_per_batch: int | None = None):
+    """Stream report lines into per-organisation line counts; return the counts."""
+    from areascope.session import scratch_path
+    from areascope.streaming import reports as sr
+    workdir = workdir or scratch_path(spark, "count_stream")
+    return sr.count_organisations(spark, _stream_source(tables_dir, "report_rows"), f"{workdir}/counts",
+                                  f"{workdir}/checkpoint", files_per_batch)
+
+
+def odata_stream_upsert(spark, tables_dir, workdir: str | None = None, files_per_batch: int | None = None):
+    """Stream register responses into the latest-state project table."""
+    from areascope.session import scratch_path
+    from areascope.streaming import register as sreg
+    workdir = workdir or scratch_path(spark, "register_stream")
+    return sreg.upsert_projects(spark, _stream_source(tables_dir, "odata_responses"), f"{workdir}/projects",
+                                f"{workdir}/quarantine", f"{workdir}/checkpoint", files_per_batch)
