@@ -267,3 +267,116 @@ def quintile_project_summary(districts: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("districts"), F.sum("organisations").alias("organisations"),
                  F.sum("project_lines").alias("project_lines"))
             .withColumn("lines_per_district", F.col("project_lines").cast("double") / F.col("districts")))
+
+
+# ---------------------------------------------------------- reference SQL
+
+def _area_ctes() -> str:
+    from areascope.sources.geojson import FEATURE_SCAN_CTE
+    excluded = " OR ".join(f"contains(f.name, '{p}')" for p in EXCLUDED_DISTRICTS)
+    aliases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in REGION_ALIASES.items())
+    return f"""{FEATURE_SCAN_CTE},
+age_shares AS (
+  SELECT code, CAST(age_0_24 + age_25_49 + age_50_64 + age_65_plus AS BIGINT) AS population,
+         round_even(100.0 * (CAST(age_65_plus AS DOUBLE) / NULLIF(age_0_24 + age_25_49 + age_50_64 + age_65_plus, 0)) * 10, 0) / 10
+           AS pct_65_plus
+  FROM lsoa_age),
+lsoa AS (
+  SELECT f.code, i.name, e.bame_pct, a.population, a.pct_65_plus, i.imd_decile
+  FROM features f JOIN lsoa_ethnicity e ON f.code = e.code JOIN age_shares a ON f.code = a.code
+       JOIN lsoa_imd i ON f.code = i.code
+  WHERE f.layer = 'lsoa'),
+la AS (
+  SELECT f.code, f.name, i.income_quintile, e.bame_pct, p.pct_65_plus
+  FROM features f JOIN la_imd i ON f.code = i.code JOIN la_population p ON f.code = p.code
+       JOIN la_ethnicity e ON f.code = e.code
+  WHERE f.layer = 'la' AND NOT starts_with(f.code, 'E09') AND f.name IS NOT NULL AND NOT ({excluded})),
+regions AS (
+  SELECT CASE name {aliases} ELSE name END AS name, code FROM features WHERE layer = 'ics')"""
+
+
+AREA_CTES = _area_ctes()
+
+LSOA_AGE_SHARES_SQL = f"WITH {AREA_CTES}\nSELECT * FROM age_shares"
+LSOA_PROFILE_SQL = f"WITH {AREA_CTES}\nSELECT * FROM lsoa"
+LA_PROFILE_SQL = f"WITH {AREA_CTES}\nSELECT * FROM la"
+
+LSOA_COVERAGE_GAPS_SQL = f"""WITH {AREA_CTES},
+codes AS (SELECT code FROM features WHERE layer = 'lsoa' AND code IS NOT NULL
+          UNION SELECT code FROM lsoa_ethnicity UNION SELECT code FROM lsoa_age UNION SELECT code FROM lsoa_imd),
+flags AS (
+  SELECT c.code,
+         c.code IN (SELECT code FROM features WHERE layer = 'lsoa' AND code IS NOT NULL) AS in_boundaries,
+         c.code IN (SELECT code FROM lsoa_ethnicity) AS in_ethnicity,
+         c.code IN (SELECT code FROM lsoa_age) AS in_age,
+         c.code IN (SELECT code FROM lsoa_imd) AS in_imd
+  FROM codes c WHERE c.code IS NOT NULL)
+SELECT * FROM flags WHERE NOT (in_boundaries AND in_ethnicity AND in_age AND in_imd)"""
+
+LA_COVERAGE_GAPS_SQL = f"""WITH {AREA_CTES},
+b AS (SELECT code, arg_min(name, (source_file, feature_no)) FILTER (WHERE name IS NOT NULL) AS name,
+             count(*) AS n FROM features WHERE layer = 'la' AND code IS NOT NULL GROUP BY code),
+codes AS (SELECT code FROM b UNION SELECT code FROM la_imd UNION SELECT code FROM la_population
+          UNION SELECT code FROM la_ethnicity),
+flags AS (
+  SELECT c.code,
+         coalesce(b.name, (SELECT min(name) FROM la_imd x WHERE x.code = c.code),
+                  (SELECT min(name) FROM la_population x WHERE x.code = c.code),
+                  (SELECT min(name) FROM la_ethnicity x WHERE x.code = c.code)) AS name,
+         b.code IS NOT NULL AS in_boundaries,
+         c.code IN (SELECT code FROM la_imd) AS in_imd,
+         c.code IN (SELECT code FROM la_population) AS in_population,
+         c.code IN (SELECT code FROM la_ethnicity) AS in_ethnicity
+  FROM codes c LEFT JOIN b ON c.code = b.code WHERE c.code IS NOT NULL)
+SELECT * FROM flags WHERE NOT (in_boundaries AND in_imd AND in_population AND in_ethnicity)"""
+
+
+def _ics_ctes() -> str:
+    from areascope.plans.organisations import SUMMARY_CTES
+    return SUMMARY_CTES + f""",
+{AREA_CTES},
+ics AS (
+  SELECT r.name, r.code, s.project_count, l.longitude, l.latitude, s.projects
+  FROM regions r JOIN summary s ON r.name = s.name JOIN ics_locations l ON r.name = l.name),
+layers AS (
+  SELECT 'LA' AS level, code AS area_key, name AS area_name, m.metric, m.value
+  FROM la, (VALUES ('income_quintile'), ('bame_pct'), ('pct_65_plus')) m0(metric0),
+       LATERAL (SELECT m0.metric0 AS metric,
+                       CAST(CASE m0.metric0 WHEN 'income_quintile' THEN income_quintile
+                                            WHEN 'bame_pct' THEN bame_pct ELSE pct_65_plus END AS DOUBLE) AS value) m
+  UNION ALL
+  SELECT 'LSOA', code, name, m.metric, m.value
+  FROM lsoa, (VALUES ('imd_decile'), ('bame_pct'), ('pct_65_plus')) m0(metric0),
+       LATERAL (SELECT m0.metric0 AS metric,
+                       CAST(CASE m0.metric0 WHEN 'imd_decile' THEN imd_decile
+                                            WHEN 'bame_pct' THEN bame_pct ELSE pct_65_plus END AS DOUBLE) AS value) m
+  UNION ALL
+  SELECT 'ICS', code, name, 'project_count', CAST(project_count AS DOUBLE) FROM ics)"""
+
+
+ICS_CTES = _ics_ctes()
+
+ICS_SUMMARY_SQL = ICS_CTES + "\nSELECT * FROM ics"
+
+ICS_HIGHLIGHT_SQL = ICS_CTES + """
+SELECT s.name AS selected_ics, r.name, r.code, CAST(r.name = s.name AS INTEGER) AS flag
+FROM (SELECT DISTINCT name FROM ics) s, ics r"""
+
+ICS_COLOR_SCALE_SQL = ICS_CTES + """
+, m AS (SELECT coalesce(least(greatest(CAST(max(project_count) AS INTEGER), 0), 8), 0) AS m FROM ics)
+SELECT name, code, project_count, CAST(least(project_count, m.m) + 1 AS INTEGER) AS band,
+       CAST(m.m + 1 AS INTEGER) AS max_band
+FROM ics, m"""
+
+AREA_LAYERS_SQL = ICS_CTES + "\nSELECT * FROM layers"
+
+AREA_COLOR_BANDS_SQL = ICS_CTES + """
+, dep AS (SELECT *, CASE metric WHEN 'imd_decile' THEN 10 ELSE 5 END AS n FROM layers
+          WHERE metric IN ('imd_decile', 'income_quintile')),
+rng AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM dep GROUP BY metric)
+SELECT d.level, d.area_key, d.metric, d.value,
+       CAST(CASE WHEN d.value IS NULL THEN NULL WHEN r.hi = r.lo THEN 1
+                 ELSE least(CAST(floor((d.value - r.lo) * d.n / (r.hi - r.lo)) AS INTEGER) + 1, d.n) END AS INTEGER) AS band,
+       CASE WHEN d.value IS NULL THEN NULL WHEN d.value = 1 THEN 'Most Deprived'
+            WHEN d.value = d.n THEN 'Least Deprived' ELSE CAST(CAST(d.value AS BIGINT) AS VARCHAR) END AS label
+FROM dep d JOIN rng r ON d.metric = r.metric"""

@@ -180,3 +180,72 @@ def org_name_variants(organisations: DataFrame, scanned: DataFrame) -> DataFrame
     shared = normed.groupBy("normalised").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2)
     return normed.join(shared, "normalised", "left_semi") \
         .select("spelling", "normalised", "in_organisations", "report_lines")
+
+
+# ---------------------------------------------------------- reference SQL
+# Brute-force statements of the same results: every organisation name is
+# tried as a pattern against every report line.
+
+def _summary_ctes() -> str:
+    from areascope.plans.report import REPORT_CTES
+    return REPORT_CTES + """,
+counts AS (SELECT name, count(*) AS project_count FROM combined WHERE name IS NOT NULL GROUP BY name),
+org_rows AS (
+  SELECT replace(coalesce(o.name, c.name), 'STP: ', 'ICS: ') AS name, o.latitude, o.longitude, o.org_type,
+         CAST(coalesce(c.project_count, 0) AS BIGINT) AS project_count
+  FROM organisations o FULL OUTER JOIN counts c ON o.name = c.name),
+pats AS (SELECT DISTINCT name FROM org_rows WHERE name IS NOT NULL),
+lists AS (
+  SELECT p.name,
+         string_agg(replace(cr.project_name, chr(10), '<br>'), '<br>' ORDER BY cr.source_file, cr.line_no) AS projects,
+         count(cr.line_no) AS matched_lines
+  FROM pats p LEFT JOIN cleaned cr ON regexp_matches(cr.name, p.name)
+  GROUP BY p.name),
+summary AS (
+  SELECT r.name, r.latitude, r.longitude, r.org_type, r.project_count, coalesce(l.projects, '') AS projects
+  FROM org_rows r LEFT JOIN lists l ON r.name = l.name)"""
+
+
+SUMMARY_CTES = _summary_ctes()
+
+ORGANISATION_SUMMARY_SQL = SUMMARY_CTES + "\nSELECT * FROM summary"
+
+ORGANISATION_PROJECT_LISTS_SQL = SUMMARY_CTES + """
+SELECT name, coalesce(projects, '') AS projects, CAST(matched_lines AS BIGINT) AS matched_lines FROM lists"""
+
+ORGANISATION_POINT_HOVER_SQL = SUMMARY_CTES + """
+SELECT name, latitude, longitude, project_count,
+       '<b>' || name || '</b><br>Project Number: ' || CAST(project_count AS VARCHAR) || '<br><br>' || projects AS hover
+FROM summary"""
+
+ORGANISATION_COUNT_LEGEND_SQL = SUMMARY_CTES + """
+, b AS (SELECT min(project_count) AS lo, max(project_count) AS hi FROM summary)
+SELECT CAST(v.value AS BIGINT) AS value,
+       CAST(CASE WHEN b.hi = b.lo THEN 1
+                 ELSE least(CAST(floor((v.value - b.lo) * 11.0 / (b.hi - b.lo)) AS INTEGER) + 1, 11) END AS INTEGER) AS band
+FROM b, generate_series(b.lo, b.hi) AS v(value)"""
+
+ORG_NAME_CAPTURES_SQL = SUMMARY_CTES + """
+, cands AS (SELECT name, count(*) AS matched_lines FROM cleaned WHERE name IS NOT NULL GROUP BY name)
+SELECT p.name AS pattern_name, c.name AS matched_name, c.matched_lines,
+       regexp_matches(p.name, p.name) AS self_match
+FROM pats p JOIN cands c ON regexp_matches(c.name, p.name) AND c.name <> p.name"""
+
+UNLOCATED_ORGANISATIONS_SQL = SUMMARY_CTES + """
+, located AS (SELECT DISTINCT replace(name, 'STP: ', 'ICS: ') AS name FROM organisations
+              WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT name, count(*) AS lines FROM cleaned
+WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM located)
+GROUP BY name"""
+
+ORGANISATION_LOCATION_CHECK_SQL = """WITH spread AS (
+  SELECT name, count(DISTINCT (latitude, longitude)) AS places FROM organisations
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY name),
+checked AS (
+  SELECT o.name, o.latitude, o.longitude,
+         CASE WHEN o.latitude IS NULL OR o.longitude IS NULL THEN 'missing'
+              WHEN o.latitude = 0 AND o.longitude = 0 THEN 'zero'
+              WHEN o.latitude < -90 OR o.latitude > 90 OR o.longitude < -180 OR o.longitude > 180 THEN 'out_of_range'
+              WHEN s.places >= 2 THEN 'conflicting' END AS problem
+  FROM organisations o LEFT JOIN spread s ON o.name = s.name)
+SELECT * FROM checked WHERE problem IS NOT NULL"""

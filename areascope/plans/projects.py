@@ -143,3 +143,58 @@ def project_name_overlaps(cleaned: DataFrame) -> DataFrame:
             .select(F.col("selected_project").alias("project"),
                     F.col("project_name").alias("containing_project"),
                     F.col("containing_lines").cast("long")))
+
+
+# ---------------------------------------------------------- reference SQL
+# Brute force: every project name is searched for in every organisation's
+# full project list and in every report line's project name.
+
+def _view_ctes() -> str:
+    from areascope.plans.organisations import SUMMARY_CTES
+    return SUMMARY_CTES + """,
+projs AS (SELECT DISTINCT project_name AS p FROM cleaned WHERE project_name IS NOT NULL),
+pview AS (
+  SELECT pr.p AS selected_project, s.name, s.latitude, s.longitude, cr.project_name, cr.interest,
+         cr.view_stage_number,
+         list_extract(['No Information', 'Knowledge', 'Interest', 'Decision: No', 'Decision: Yes',
+                       'Implementation', 'Adoption', 'Spread'], cr.view_stage_number + 1) AS view_stage_label
+  FROM projs pr
+  JOIN summary s ON contains(s.projects, pr.p)
+  JOIN cleaned cr ON cr.name = s.name AND contains(cr.project_name, pr.p))"""
+
+
+VIEW_CTES = _view_ctes()
+
+PROJECT_VIEW_SQL = VIEW_CTES + "\nSELECT * FROM pview"
+
+SINGLE_PROJECT_VIEW_SQL = VIEW_CTES + """
+SELECT * FROM pview WHERE selected_project = (SELECT min(project_name) FROM cleaned)"""
+
+PORTFOLIO_VIEW_SQL = VIEW_CTES + """
+, ports AS (SELECT DISTINCT portfolio FROM cleaned WHERE portfolio IS NOT NULL)
+SELECT q.portfolio AS selected_portfolio, v.selected_project, v.name, v.latitude, v.longitude, v.project_name,
+       v.interest, v.view_stage_number
+FROM ports q JOIN pview v ON starts_with(v.selected_project, q.portfolio)"""
+
+PORTFOLIO_PROJECTS_SQL = VIEW_CTES + """
+, ports AS (SELECT DISTINCT portfolio FROM cleaned WHERE portfolio IS NOT NULL),
+own AS (SELECT DISTINCT portfolio, project_name FROM cleaned)
+SELECT q.portfolio, pr.p AS project,
+       EXISTS (SELECT 1 FROM own o WHERE o.portfolio = q.portfolio AND o.project_name = pr.p) AS own
+FROM ports q JOIN projs pr ON starts_with(pr.p, q.portfolio)"""
+
+PROJECT_MEMBERSHIP_SQL = VIEW_CTES + """
+SELECT selected_project, name, count(*) AS lines,
+       bool_or(latitude IS NOT NULL AND longitude IS NOT NULL) AS located
+FROM pview WHERE name IS NOT NULL GROUP BY selected_project, name"""
+
+PROJECT_REACH_SQL = VIEW_CTES + """
+SELECT selected_project, count(DISTINCT name) AS organisations,
+       count(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN name END) AS located_organisations,
+       count(*) AS lines, max(view_stage_number) AS max_view_stage
+FROM pview GROUP BY selected_project"""
+
+PROJECT_NAME_OVERLAPS_SQL = VIEW_CTES + """
+, lines AS (SELECT project_name, count(*) AS n FROM cleaned GROUP BY project_name)
+SELECT a.p AS project, b.p AS containing_project, l.n AS containing_lines
+FROM projs a JOIN projs b ON contains(b.p, a.p) AND a.p <> b.p JOIN lines l ON l.project_name = b.p"""

@@ -94,3 +94,71 @@ def odata_report_reconcile(upsert: DataFrame, scanned: DataFrame) -> DataFrame:
             .select("portfolio", "project_name", F.lit(None).cast("long").alias("project_id"),
                     F.lit("reports_only").alias("status")))
     return reg.unionByName(only)
+
+
+# ---------------------------------------------------------- reference SQL
+
+RECORDS_CTE = """recs AS (
+  SELECT r.response_id, r.entity, r.requested_at, r.context, i - 1 AS position, r.value[i] AS v
+  FROM odata_responses r, LATERAL unnest(range(1, len(r.value) + 1)) AS t(i)
+  WHERE r.status_code = 200),
+prj AS (
+  SELECT v.ProjectID AS project_id, v.ProjectCode AS project_code, v.ProjectName AS project_name,
+         v.PortfolioName AS portfolio_name, v.StageName AS stage_name, v.Notes AS notes,
+         v.ModifiedOn AS modified_on, requested_at, response_id, position, entity, context
+  FROM recs),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entity, project_id
+                               ORDER BY modified_on DESC NULLS LAST, requested_at DESC, response_id DESC,
+                                        position DESC) AS rk
+  FROM prj WHERE project_id IS NOT NULL),
+upsert AS (
+  SELECT project_id, project_code, project_name, portfolio_name, stage_name, modified_on, response_id
+  FROM ranked WHERE entity = 'Project' AND rk = 1),
+extended AS (SELECT project_id, notes, modified_on FROM ranked WHERE entity = 'ProjectExtended' AND rk = 1),
+joined AS (
+  SELECT coalesce(u.project_id, e.project_id) AS project_id, u.project_code, u.project_name, u.portfolio_name,
+         u.stage_name, u.modified_on AS modified_on_prj, e.notes, e.modified_on AS modified_on_note
+  FROM upsert u FULL OUTER JOIN extended e ON u.project_id = e.project_id)"""
+
+ODATA_PROJECT_FETCH_SQL = f"""WITH {RECORDS_CTE}
+SELECT response_id, requested_at, context, project_id, project_code, project_name FROM prj WHERE entity = 'Project'"""
+
+ODATA_PROJECT_UPSERT_SQL = f"WITH {RECORDS_CTE}\nSELECT * FROM upsert"
+
+ODATA_ENTITY_JOIN_SQL = f"WITH {RECORDS_CTE}\nSELECT * FROM joined"
+
+ODATA_PROJECT_BY_CODE_SQL = f"""WITH {RECORDS_CTE}
+SELECT * FROM joined WHERE project_code = (SELECT min(project_code) FROM joined)"""
+
+ODATA_PROJECT_HISTORY_SQL = f"""WITH {RECORDS_CTE},
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY project_id, modified_on
+                               ORDER BY requested_at DESC, response_id DESC, position DESC) AS vk
+  FROM prj WHERE entity = 'Project' AND project_id IS NOT NULL AND modified_on IS NOT NULL)
+SELECT project_id, modified_on AS valid_from,
+       lead(modified_on) OVER (PARTITION BY project_id ORDER BY modified_on) AS valid_to,
+       lead(modified_on) OVER (PARTITION BY project_id ORDER BY modified_on) IS NULL AS is_current,
+       project_code, project_name, portfolio_name, stage_name
+FROM v WHERE vk = 1"""
+
+
+def _reconcile_sql() -> str:
+    from areascope.plans.report import SCANNED_CTE
+    trim = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+    return f"""WITH {RECORDS_CTE},
+{SCANNED_CTE},
+reg AS (SELECT {trim.format('portfolio_name')} AS portfolio, {trim.format('project_name')} AS project_name, project_id
+        FROM upsert WHERE portfolio_name IS NOT NULL AND project_name IS NOT NULL),
+rep AS (SELECT DISTINCT {trim.format('portfolio')} AS portfolio, {trim.format('project_name')} AS project_name
+        FROM scanned WHERE portfolio IS NOT NULL AND project_name IS NOT NULL)
+SELECT g.portfolio, g.project_name, g.project_id,
+       CASE WHEN EXISTS (SELECT 1 FROM rep p WHERE p.portfolio = g.portfolio AND p.project_name = g.project_name)
+            THEN 'both' ELSE 'register_only' END AS status
+FROM reg g
+UNION ALL
+SELECT p.portfolio, p.project_name, CAST(NULL AS BIGINT), 'reports_only' FROM rep p
+WHERE NOT EXISTS (SELECT 1 FROM reg g WHERE p.portfolio = g.portfolio AND p.project_name = g.project_name)"""
+
+
+ODATA_REPORT_RECONCILE_SQL = _reconcile_sql()

@@ -150,3 +150,99 @@ def selector_lists(cleaned: DataFrame) -> DataFrame:
 
 def scanned_reports(report_lines: DataFrame) -> DataFrame:
     return report_folder_scan(report_lines)
+
+
+# ---------------------------------------------------------- reference SQL
+# Plain SQL statements of the same results over tables registered under their
+# input names, written as brute force (window de-duplication, no indexes).
+
+def _na(col: str) -> str:
+    from areascope.functions.text import NA_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+SCANNED_CTE = f"""scanned AS (
+  SELECT replace(regexp_replace(source_file, '^.*/', ''), '.csv', '') AS portfolio,
+         source_file, line_no, file_modified,
+         {_na('name')} AS name, {_na('project_name')} AS project_name, {_na('stage')} AS stage,
+         {_na('interest')} AS interest, {_na('why_important')} AS why_important
+  FROM report_rows)"""
+
+COMBINED_CTE = """combined AS (
+  SELECT portfolio, name, project_name, stage, interest, why_important, source_file, line_no FROM (
+    SELECT *, row_number() OVER (PARTITION BY portfolio, name, project_name, stage, interest, why_important
+                                 ORDER BY source_file, line_no) AS rn
+    FROM (SELECT portfolio, name, portfolio || ' - ' || project_name AS project_name, stage, interest,
+                 why_important, source_file, line_no FROM scanned) q) d
+  WHERE rn = 1)"""
+
+CLEANED_CTE = """cleaned0 AS (
+  SELECT source_file, line_no, replace(portfolio, 'STP: ', 'ICS: ') AS portfolio,
+         replace(name, 'STP: ', 'ICS: ') AS name, replace(project_name, 'STP: ', 'ICS: ') AS project_name,
+         coalesce(replace(stage, 'STP: ', 'ICS: '), 'Not Available') AS stage,
+         coalesce(replace(interest, 'STP: ', 'ICS: '), 'Not Available') AS interest,
+         replace(why_important, 'STP: ', 'ICS: ') AS why_important
+  FROM combined),
+cleaned1 AS (
+  SELECT *, coalesce(TRY_CAST(NULLIF(regexp_extract(stage, '[0-9]+', 0), '') AS INTEGER), 0) AS stage_number
+  FROM cleaned0),
+cleaned AS (
+  SELECT source_file, line_no, portfolio, name, project_name, stage, interest, why_important, stage_number,
+         CASE WHEN stage_number > 3 THEN stage_number + 1
+              WHEN stage_number = 3 AND contains(interest, ' Yes - ') THEN 4
+              ELSE stage_number END AS view_stage_number
+  FROM cleaned1)"""
+
+REPORT_CTES = f"WITH {SCANNED_CTE},\n{COMBINED_CTE},\n{CLEANED_CTE}"
+
+REPORT_FOLDER_SCAN_SQL = f"""WITH {SCANNED_CTE}
+SELECT portfolio, source_file, line_no, file_modified, name, project_name, stage, interest, why_important
+FROM scanned"""
+
+CLEAN_REPORT_SQL = f"{REPORT_CTES}\nSELECT * FROM cleaned"
+
+COMBINED_REPORT_SQL = f"{REPORT_CTES}\nSELECT * FROM combined"
+
+ORGANISATION_PROJECT_COUNTS_SQL = f"""{REPORT_CTES}
+SELECT name, count(*) AS project_count FROM combined WHERE name IS NOT NULL GROUP BY name"""
+
+REPORT_STALENESS_CHECK_SQL = """SELECT max(file_modified) AS newest_report, CAST(NULL AS TIMESTAMP) AS target_modified,
+       count(*) > 0 AS rebuild
+FROM report_rows"""
+
+REPORT_LOAD_AUDIT_SQL = f"""{REPORT_CTES}
+, kept AS (SELECT source_file, count(*) AS kept FROM combined GROUP BY source_file)
+SELECT s.source_file, min(s.portfolio) AS portfolio, max(s.file_modified) AS file_modified,
+       count(*) AS rows, count(DISTINCT s.line_no) AS lines,
+       sum(CASE WHEN s.name IS NULL THEN 1 ELSE 0 END) AS null_names,
+       sum(CASE WHEN s.stage IS NULL OR NOT regexp_matches(s.stage, '[0-9]') THEN 1 ELSE 0 END) AS no_stage_digit,
+       coalesce(max(k.kept), 0) AS kept
+FROM scanned s LEFT JOIN kept k ON s.source_file = k.source_file
+GROUP BY s.source_file"""
+
+ORGANISATION_VIEW_SQL = f"""{REPORT_CTES}
+SELECT source_file, line_no, name, project_name, stage_number,
+       list_extract(['No Information', 'Knowledge', 'Interest', 'Decision', 'Implementation', 'Adoption',
+                     'Spread', 'Sustained'], stage_number + 1) AS stage_label,
+       interest,
+       CASE WHEN stage_number = 3 AND contains(interest, 'Decision No') THEN 'Yes' ELSE 'No' END AS ended,
+       CASE WHEN stage_number = 3 AND contains(interest, 'Decision No') THEN 'teal' ELSE 'blue' END AS color,
+       array_to_string(regexp_extract_all(coalesce(why_important, ''), '[^\\n]{{50}}'), '<br>') AS why_wrapped
+FROM cleaned WHERE name IS NOT NULL"""
+
+SINGLE_ORGANISATION_VIEW_SQL = f"""WITH v AS ({ORGANISATION_VIEW_SQL})
+SELECT * FROM v WHERE name = (SELECT min(name) FROM v)"""
+
+STAGE_DISTRIBUTION_SQL = f"""{REPORT_CTES}
+SELECT portfolio, stage_number, count(*) AS lines,
+       sum(CASE WHEN stage_number = 3 AND contains(interest, 'Decision No') THEN 1 ELSE 0 END) AS ended_lines,
+       sum(CASE WHEN stage_number = 3 AND contains(interest, ' Yes - ') THEN 1 ELSE 0 END) AS yes_lines
+FROM cleaned WHERE portfolio IS NOT NULL GROUP BY portfolio, stage_number"""
+
+SELECTOR_LISTS_SQL = f"""{REPORT_CTES}
+, vals AS (SELECT DISTINCT 'organisation' AS kind, name AS value FROM cleaned WHERE name IS NOT NULL
+           UNION SELECT DISTINCT 'project', project_name FROM cleaned WHERE project_name IS NOT NULL
+           UNION SELECT DISTINCT 'portfolio', portfolio FROM cleaned WHERE portfolio IS NOT NULL)
+SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) - 1 AS INTEGER) AS position
+FROM vals"""

@@ -113,3 +113,53 @@ def scan_geojson_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
         F.posexplode(F.filter(F.split(F.col("value"), "\n"), lambda s: F.trim(s) != "")).alias("feature_no", "feature"))
     return as_collection.unionByName(lines).select(
         "source_file", F.col("feature_no").cast("long"), "file_modified", "feature")
+
+
+# ---------------------------------------------------------- reference SQL
+
+def _layer_case(kind: str) -> str:
+    keys = {"layer": None, "code": 1, "name": 2}[kind]
+    parts = []
+    for tag, code_key, name_key in LAYER_KEYS:
+        cond = f"json_exists(feature, '$.properties.{code_key}')"
+        if keys is None:
+            value = f"'{tag}'"
+        else:
+            key = code_key if keys == 1 else name_key
+            value = f"json_extract_string(feature, '$.properties.{key}')"
+        parts.append(f"WHEN {cond} THEN {value}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+FEATURE_SCAN_CTE = f"""valid_features AS (
+  SELECT * FROM boundaries
+  WHERE json_valid(feature) AND json_type(feature) = 'OBJECT'
+    AND coalesce(json_extract_string(feature, '$.type') = 'Feature', false)),
+features AS (
+  SELECT source_file, feature_no, {_layer_case('layer')} AS layer, {_layer_case('code')} AS code,
+         {_layer_case('name')} AS name,
+         CASE WHEN json_extract_string(feature, '$.geometry.type') IN ('Polygon', 'MultiPolygon')
+              THEN json_extract_string(feature, '$.geometry.type') END AS geom_type,
+         CASE json_extract_string(feature, '$.geometry.type')
+              WHEN 'Polygon' THEN [CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][])]
+              WHEN 'MultiPolygon' THEN CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][][])
+         END AS coordinates
+  FROM valid_features)"""
+
+GEOJSON_FEATURE_SCAN_SQL = f"WITH {FEATURE_SCAN_CTE}\nSELECT * FROM features"
+
+BOUNDARY_QUARANTINE_SQL = """WITH guarded AS (
+  SELECT source_file, feature_no,
+         CASE WHEN json_valid(feature) THEN feature ELSE '"not json"' END AS feature
+  FROM boundaries),
+checked AS (
+  SELECT source_file, feature_no,
+         CASE WHEN NOT (json_valid(feature) AND json_type(feature) = 'OBJECT')
+                   OR NOT coalesce(json_extract_string(feature, '$.type') = 'Feature', false) THEN 'invalid_json'
+              WHEN json_extract_string(feature, '$.properties.LSOA11CD') IS NULL
+                   AND json_extract_string(feature, '$.properties.LAD21CD') IS NULL
+                   AND json_extract_string(feature, '$.properties.STP21CD') IS NULL THEN 'no_code'
+              WHEN coalesce(json_extract_string(feature, '$.geometry.type') NOT IN ('Polygon', 'MultiPolygon'), true)
+                   THEN 'no_geometry' END AS reason
+  FROM guarded)
+SELECT * FROM checked WHERE reason IS NOT NULL"""
