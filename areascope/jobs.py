@@ -49,6 +49,22 @@ class Inputs:
     def cleaned(self):
         return self._memo("cleaned", lambda: report.clean_report(self.combined))
 
+    @property
+    def fixed(self):
+        """The cleaned report, materialised once for jobs that read it several times."""
+        from areascope.session import materialize
+        return self._memo("fixed", lambda: materialize(self.cleaned, "clean-report"))
+
+    @property
+    def rows(self):
+        return self._memo("rows", lambda: organisations.organisation_counts_joined(
+            self.table("organisations"), self.counts))
+
+    @property
+    def name_pairs(self):
+        from areascope.operators.joins import measure
+        return self._memo("name_pairs", lambda: measure(organisations.name_matches(self.rows, self.fixed)))
+
     @property
     def counts(self):
         return self._memo("counts", lambda: report.organisation_project_counts(self.combined))
@@ -56,7 +72,7 @@ class Inputs:
     @property
     def summary(self):
         return self._memo("summary", lambda: organisations.organisation_summary(
-            self.table("organisations"), self.counts, self.cleaned))
+            self.table("organisations"), self.counts, self.fixed, self.name_pairs))
 
     @property
     def features(self):
@@ -74,23 +90,35 @@ class Inputs:
 
     @property
     def ics(self):
-        return self._memo("ics", lambda: areas.ics_summary(
-            self.features, self.table("ics_locations"), self.summary))
+        """Listed regions with their lists; only the regions' own names are matched."""
+        def build():
+            only = areas.listed_regions(self.features, self.table("ics_locations"))
+            summary = organisations.organisation_summary(
+                self.table("organisations"), self.counts, self.fixed, only=only)
+            return areas.ics_summary(self.features, self.table("ics_locations"), summary)
+        return self._memo("ics", build)
+
+    @property
+    def ics_counts(self):
+        """Listed regions with their counts (no project lists needed)."""
+        return self._memo("ics_counts", lambda: areas.ics_summary(
+            self.features, self.table("ics_locations"), self.rows))
 
     @property
     def layers(self):
-        return self._memo("layers", lambda: areas.area_layers(self.la, self.lsoa, self.ics))
+        return self._memo("layers", lambda: areas.area_layers(self.la, self.lsoa, self.ics_counts))
 
     @property
     def project_view(self):
         def build():
-            lists = organisations.project_lists(self.summary, self.cleaned).select("name", "projects")
-            return projects.project_view(self.summary, self.cleaned, lists)
+            lists = organisations.project_lists(self.rows, self.fixed, pairs=self.name_pairs)
+            return projects.project_view(self.rows, self.fixed, lists.select("name", "projects"),
+                                         pairs=self.name_pairs)
         return self._memo("project_view", build)
 
     @property
     def assignment(self):
-        return self._memo("assignment", lambda: areas.organisation_area_assignment(self.summary, self.features))
+        return self._memo("assignment", lambda: areas.organisation_area_assignment(self.rows, self.features))
 
     @property
     def responses(self):
@@ -159,7 +187,9 @@ def organisation_summary(spark, tables_dir):
 def organisation_project_lists(spark, tables_dir, match: str = "regex"):
     """Per organisation name, its matched lines' projects in report order."""
     inp = Inputs(spark, tables_dir)
-    return organisations.project_lists(inp.summary, inp.cleaned, match)
+    if match == "regex":
+        return organisations.project_lists(inp.rows, inp.fixed, match, inp.name_pairs)
+    return organisations.project_lists(inp.rows, inp.fixed, match)
 
 
 def organisation_point_hover(spark, tables_dir):
@@ -172,12 +202,12 @@ def organisation_count_legend(spark, tables_dir):
 
 def org_name_captures(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return organisations.org_name_captures(inp.summary, inp.cleaned)
+    return organisations.org_name_captures(inp.rows, inp.fixed, inp.name_pairs)
 
 
 def name_capture_components(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return organisations.name_capture_components(inp.summary, inp.cleaned)
+    return organisations.name_capture_components(inp.rows, inp.fixed, inp.name_pairs)
 
 
 def unlocated_organisations(spark, tables_dir):
@@ -207,7 +237,7 @@ def project_view(spark, tables_dir, match: str = "contains"):
     inp = Inputs(spark, tables_dir)
     if match == "contains":
         return inp.project_view
-    return projects.project_view(inp.summary, inp.cleaned, None, match)
+    return projects.project_view(inp.rows, inp.fixed, None, match, inp.name_pairs)
 
 
 def single_project_view(spark, tables_dir, project: str | None = None):
@@ -219,7 +249,7 @@ def single_project_view(spark, tables_dir, project: str | None = None):
 
 def portfolio_view(spark, tables_dir, match: str = "prefix"):
     inp = Inputs(spark, tables_dir)
-    return projects.portfolio_view(inp.project_view, inp.cleaned, match)
+    return projects.portfolio_view(inp.project_view, inp.fixed, match)
 
 
 def portfolio_projects(spark, tables_dir):
@@ -269,11 +299,11 @@ def ics_summary(spark, tables_dir):
 
 
 def ics_highlight(spark, tables_dir):
-    return areas.ics_highlight(Inputs(spark, tables_dir).ics)
+    return areas.ics_highlight(Inputs(spark, tables_dir).ics_counts)
 
 
 def ics_color_scale(spark, tables_dir):
-    return areas.ics_color_scale(Inputs(spark, tables_dir).ics)
+    return areas.ics_color_scale(Inputs(spark, tables_dir).ics_counts)
 
 
 def area_layers(spark, tables_dir):
@@ -291,7 +321,7 @@ def area_color_bands(spark, tables_dir):
 
 def area_hover_text(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return areas.area_hover_text(inp.layers, areas.ics_highlight(inp.ics))
+    return areas.area_hover_text(inp.layers, areas.ics_highlight(inp.ics_counts))
 
 
 def lsoa_metric_quantiles_approx(spark, tables_dir):
@@ -304,7 +334,7 @@ def organisation_area_assignment(spark, tables_dir):
 
 def ics_project_rollup(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return areas.ics_project_rollup(inp.summary, inp.features)
+    return areas.ics_project_rollup(inp.rows, inp.features)
 
 
 def district_projects_vs_deprivation(spark, tables_dir):

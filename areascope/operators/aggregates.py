@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascope.session import shared_dir
+from areascope.session import materialize
 
 # Lines per block when an ordered list is built in two steps (see ordered_concat).
 LIST_BLOCK = 4096
@@ -56,16 +56,14 @@ def positions(df: DataFrame, group: str, value: str, alias: str = "position") ->
     A distributed rank: rows are range-partitioned and sorted, each partition
     counts its rows per group, and a running sum over those (partition-sized)
     counts gives each partition's offset. No group is sorted in one task.
-    The sorted rows are checkpointed so the ids stay fixed between the count
+    The sorted rows are written once so the ids stay fixed between the count
     and the final pass.
     """
-    shared_dir(df.sparkSession)
     rows = df.select(group, value).distinct()
-    ordered = (rows.repartitionByRange(group, value)
-               .sortWithinPartitions(group, value)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(rows.repartitionByRange(group, value)
+                          .sortWithinPartitions(group, value)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     stats = ordered.groupBy("_pid", group).agg(F.count("*").alias("_n"), F.min("_mid").alias("_m0"))
     running = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
     stats = stats.withColumn("_offset", F.sum("_n").over(running) - F.col("_n"))

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.session import shared_dir
+from areascope.session import materialize
 
 BROADCAST_ROWS = 2_000_000
 
 
-def measured(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` (reliably, in the shared folder) and count its rows."""
-    shared_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    return fixed, fixed.count()
+@dataclass
+class Measured:
+    """A materialised DataFrame and its exact row count."""
+    df: DataFrame
+    rows: int
+
+
+def measure(df: DataFrame, label: str = "small-side") -> Measured:
+    """Write ``df`` to the shared folder, read it back and count its rows."""
+    fixed = materialize(df, label)
+    return Measured(fixed, fixed.count())
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+def join_small(big: DataFrame, small: DataFrame | Measured, on, how: str = "inner",
                limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is materialised and counted first; it is broadcast when it
-    has at most ``limit`` rows, so a hot key on the big side never lands in
-    one reduce task. Beyond the limit the join is an ordinary shuffle join,
-    where adaptive execution splits skewed partitions.
+    The small side is materialised and counted first (unless already
+    measured); it is broadcast when it has at most ``limit`` rows, so a hot
+    key on the big side never lands in one reduce task. Beyond the limit the
+    join is an ordinary shuffle join, where adaptive execution splits skewed
+    partitions.
     """
-    fixed, rows = measured(small)
-    side = F.broadcast(fixed) if rows <= limit else fixed
+    m = small if isinstance(small, Measured) else measure(small)
+    side = F.broadcast(m.df) if m.rows <= limit else m.df
     return big.join(side, on, how)

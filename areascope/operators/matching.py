@@ -11,8 +11,8 @@ nested loop: each key picks the rarest n-gram of a literal that every match
 must contain, each text emits its n-grams, and the equi-join on the n-gram
 yields candidate pairs that the exact predicate then checks. Keys from which
 no literal can be derived (for example a pattern made only of a group or an
-alternation) are checked against every text; that set is broadcast when its
-size is below a bound and otherwise joined without a broadcast.
+alternation) are checked against every text; Spark's planner broadcasts that
+set only when its size estimate is below the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GRAM = 3
-BROADCAST_ROWS = 200_000
 
 _CLASS_ESCAPES = set("dDsSwWbBAGzZhHvVRXtnrfae")
 _UNSAFE_ESCAPES = set("pPxucQEkN0123456789")
@@ -167,9 +166,10 @@ def _blocked_pairs(keys: DataFrame, texts: DataFrame, key_literals: Column,
     (an expression over ``key``) lists literals every matching text contains,
     or is null when none can be derived.
     """
+    from areascope.session import materialize
     keys = keys.select("key").where(F.col("key").isNotNull()).distinct()
     texts = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    keyed = keys.withColumn("_grams", _key_grams(key_literals))
+    keyed = materialize(keys.withColumn("_grams", _key_grams(key_literals)), "match-keys")
     indexed = keyed.where(F.size("_grams") > 0)
     unindexed = keyed.where(F.col("_grams").isNull() | (F.size("_grams") == 0)).select("key")
 
@@ -182,11 +182,11 @@ def _blocked_pairs(keys: DataFrame, texts: DataFrame, key_literals: Column,
     candidates = rarest.join(text_grams, "gram").select("key", "text")
     found = candidates.where(predicate(F.col("key"), F.col("text")))
 
-    n_unindexed = unindexed.count()
-    if n_unindexed:
-        side = F.broadcast(unindexed) if n_unindexed <= BROADCAST_ROWS else unindexed
-        rest = side.join(texts, predicate(F.col("key"), F.col("text")))
-        found = found.unionByName(rest.select("key", "text"))
+    # Keys without a literal are checked against every text. Their number is
+    # not known in advance, so the planner picks broadcast or not from its own
+    # size estimate.
+    rest = unindexed.join(texts, predicate(F.col("key"), F.col("text")))
+    found = found.unionByName(rest.select("key", "text"))
     return found
 
 

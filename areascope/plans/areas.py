@@ -104,13 +104,24 @@ def rename_regions(col, aliases: dict[str, str] = REGION_ALIASES):
     return F.coalesce(F.try_element_at(mapping, col), col)
 
 
+def listed_regions(scanned: DataFrame, locations: DataFrame,
+                   aliases: dict[str, str] = REGION_ALIASES) -> DataFrame:
+    """Region features (renamed) whose name is in the location list: (name, code)."""
+    regions = layer_features(scanned, "ics").select(rename_regions(F.col("name"), aliases).alias("name"), "code")
+    return regions.join(locations.select("name").distinct(), "name", "left_semi")
+
+
 def ics_summary(scanned: DataFrame, locations: DataFrame, summary: DataFrame,
                 aliases: dict[str, str] = REGION_ALIASES) -> DataFrame:
-    """Listed regions with their own organisation row's count, point and list."""
-    regions = layer_features(scanned, "ics").select(rename_regions(F.col("name"), aliases).alias("name"), "code")
+    """Listed regions with their own organisation row's count, point and list.
+
+    ``summary`` needs name and project_count, and projects when it is to be
+    shown; without it the column is null.
+    """
+    regions = listed_regions(scanned, locations, aliases)
     listed = locations.select("name", "longitude", "latitude")
-    regions = regions.join(listed.select("name").distinct(), "name", "left_semi")
-    return (regions.join(summary.select("name", "project_count", "projects"), "name")
+    projects = F.col("projects") if "projects" in summary.columns else F.lit(None).cast("string").alias("projects")
+    return (regions.join(summary.select("name", "project_count", projects), "name")
             .join(listed, "name")
             .select("name", "code", "project_count", "longitude", "latitude", "projects"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from areascope.functions.text import BREAK, newline_to_break, rename_region
 from areascope.operators.aggregates import integer_range, ordered_concat
 from areascope.operators.components import connected_components
-from areascope.operators.joins import join_small
+from areascope.operators.joins import Measured, join_small, measure
 from areascope.operators.matching import invalid_patterns, regex_pairs, valid_pattern
 
 
@@ -50,13 +50,16 @@ def name_matches(patterns: DataFrame, cleaned: DataFrame, match: str = "regex")
     return pairs.select(F.col("pattern").alias("name"), F.col("text").alias("matched_name"))
 
 
-def project_lists(patterns: DataFrame, cleaned: DataFrame, match: str = "regex") -> DataFrame:
+def project_lists(patterns: DataFrame, cleaned: DataFrame, match: str = "regex",
+                  pairs: Measured | None = None) -> DataFrame:
     """Per distinct organisation name: its matched lines' projects joined by '<br>'.
 
     Projects are listed in (source_file, line_no) order, repeats kept, line
     breaks inside names turned into '<br>'; '' when nothing matches.
+    ``pairs`` may carry already measured ``name_matches`` of the same names.
     """
-    pairs = name_matches(patterns, cleaned, match)
+    if pairs is None:
+        pairs = measure(name_matches(patterns, cleaned, match))
     lines = cleaned.select(F.col("name").alias("matched_name"), "source_file", "line_no",
                            newline_to_break(F.col("project_name")).alias("project"))
     belonging = join_small(lines, pairs, "matched_name")
@@ -68,10 +71,17 @@ def project_lists(patterns: DataFrame, cleaned: DataFrame, match: str = "regex")
                     F.coalesce("matched_lines", F.lit(0)).cast("long").alias("matched_lines")))
 
 
-def organisation_summary(organisations: DataFrame, counts: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The overall page's point layer: listings, line counts and project lists."""
+def organisation_summary(organisations: DataFrame, counts: DataFrame, cleaned: DataFrame,
+                         pairs: Measured | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The overall page's point layer: listings, line counts and project lists.
+
+    ``only`` (a frame with a ``name`` column) restricts the result to those
+    names, so callers needing a few rows match only their patterns.
+    """
     rows = organisation_counts_joined(organisations, counts)
-    lists = project_lists(rows, cleaned).select("name", "projects")
+    if only is not None:
+        rows = rows.join(only.select("name").distinct(), "name", "left_semi")
+    lists = project_lists(rows, cleaned, pairs=pairs).select("name", "projects")
     return (rows.join(lists, "name", "left")
             .select("name", "latitude", "longitude", "org_type", "project_count",
                     F.coalesce(F.col("projects"), F.lit("")).alias("projects")))
@@ -96,9 +106,10 @@ def organisation_count_legend(summary: DataFrame, bands: int = 11) -> DataFrame:
     return values.select(F.col("value").cast("long"), band.cast("int").alias("band"))
 
 
-def org_name_captures(summary: DataFrame, cleaned: DataFrame) -> DataFrame:
+def org_name_captures(summary: DataFrame, cleaned: DataFrame, pairs: Measured | None = None) -> DataFrame:
     """Pairs where one organisation's name, as a pattern, takes in another's lines."""
-    pairs = name_matches(summary, cleaned).where(F.col("name") != F.col("matched_name"))
+    matched = pairs.df if pairs is not None else name_matches(summary, cleaned)
+    pairs = matched.where(F.col("name") != F.col("matched_name"))
     lines = cleaned.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("matched_name")) \
         .agg(F.count("*").alias("matched_lines"))
     patterns = summary.select("name").where(F.col("name").isNotNull()).distinct()
@@ -114,9 +125,9 @@ def capture_report(summary: DataFrame) -> DataFrame:
     return invalid_patterns(summary, "name")
 
 
-def name_capture_components(summary: DataFrame, cleaned: DataFrame) -> DataFrame:
+def name_capture_components(summary: DataFrame, cleaned: DataFrame, pairs: Measured | None = None) -> DataFrame:
     """Connected clusters of names linked by one name's pattern matching another."""
-    edges = org_name_captures(summary, cleaned).select(
+    edges = org_name_captures(summary, cleaned, pairs).select(
         F.col("pattern_name").alias("src"), F.col("matched_name").alias("dst"))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.stages import VIEW_STAGE_LABELS, label_of
-from areascope.operators.joins import join_small
+from areascope.operators.joins import Measured, join_small, measure
 from areascope.operators.matching import contains_pairs, prefix_pairs
 from areascope.plans.organisations import name_matches
 
@@ -41,24 +41,25 @@ def project_pairs(cleaned: DataFrame, match: str = "contains") -> DataFrame:
 
 
 def project_view(summary: DataFrame, cleaned: DataFrame, lists: DataFrame | None = None,
-                 match: str = "contains") -> DataFrame:
+                 match: str = "contains", pairs: Measured | None = None) -> DataFrame:
     """For each project, its organisations' points and the matching lines.
 
     ``lists`` holds (name, projects) per distinct organisation name; it is
     only read for project names that cannot be decided line by line.
+    ``pairs`` may carry the measured ``name_matches`` of the summary's names.
     """
-    pp = project_pairs(cleaned, match)
-    matched = name_matches(summary, cleaned)                      # (name, matched_name)
+    pp = measure(project_pairs(cleaned, match))
+    matched = (pairs or measure(name_matches(summary, cleaned))).df   # (name, matched_name)
     name_proj = cleaned.select(F.col("name").alias("matched_name"), "project_name") \
         .where(F.col("matched_name").isNotNull() & F.col("project_name").isNotNull()).distinct()
     org_proj = matched.join(name_proj, "matched_name").select("name", "project_name").distinct()
     if match == "exact":
         qualifying = org_proj.select("name", F.col("project_name").alias("selected_project"))
     else:
-        safe = pp.where(_safe_key(F.col("selected_project")))
+        safe = pp.df.where(_safe_key(F.col("selected_project")))
         qualifying = org_proj.join(safe, "project_name").select("name", "selected_project")
-        odd = pp.select("selected_project").distinct().where(~_safe_key(F.col("selected_project")))
-        if lists is not None:
+        odd = pp.df.select("selected_project").distinct().where(~_safe_key(F.col("selected_project")))
+        if lists is not None and odd.count():
             by_list = (lists.select("name", "projects")
                        .join(F.broadcast(odd), F.instr(F.col("projects"), F.col("selected_project")) > 0)
                        .select("name", "selected_project"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascope.functions.stages import (NOT_AVAILABLE, STAGE_LABELS, label_of, project_ended,
                                         stage_number, status_color, view_stage_number)
 from areascope.functions.text import qualify_name, rename_region, wrap_fixed
-from areascope.operators.aggregates import count_by, dedup_first, positions
+from areascope.operators.aggregates import count_by, positions
+from areascope.operators.joins import BROADCAST_ROWS, Measured, join_small, measure
 from areascope.sources import store
 from areascope.sources.reports import report_folder_scan
 
@@ -23,15 +24,45 @@ CONTENT = ["portfolio", "name", "project_name", "stage", "interest", "why_import
 COMBINED_COLUMNS = [*CONTENT, "source_file", "line_no"]
 
 
+LINE_BITS = 32
+
+
+def file_ranks(scanned: DataFrame) -> Measured:
+    """Each distinct source file with its 0-based rank in code-point order.
+
+    The files are written and counted first; a set within the broadcast
+    bound is ranked by a plain window over the written rows, a larger one by
+    the distributed rank.
+    """
+    files = measure(scanned.select("source_file").distinct(), "source-files")
+    if files.rows <= BROADCAST_ROWS:
+        order = Window.orderBy("source_file")
+        ranked = files.df.withColumn("file_rank", (F.row_number().over(order) - 1).cast("int"))
+        return Measured(ranked, files.rows)
+    spread = files.df.select(F.lit(0).alias("_g"), "source_file")
+    return measure(positions(spread, "_g", "source_file", "file_rank").drop("_g"), "file-ranks")
+
+
 def combined_report(scanned: DataFrame) -> DataFrame:
     """One row per distinct line content over all portfolios.
 
     ``project_name`` becomes '<portfolio> - <project>'. Lines equal in all of
     the content columns (nulls equal) collapse to the first copy by
     (source_file, line_no); copies in different portfolios both stay.
+
+    The first copy is found by a hash aggregation over the content with the
+    minimum of one number per line, (file rank << 32) + line_no, where the
+    file rank orders the (few) distinct source files. Line numbers must stay
+    below 2**32 within a file.
     """
+    ranks = file_ranks(scanned)
     qualified = scanned.withColumn("project_name", qualify_name(F.col("portfolio"), F.col("project_name")))
-    return dedup_first(qualified, CONTENT, ["source_file", "line_no"]).select(*COMBINED_COLUMNS)
+    keyed = join_small(qualified, ranks, "source_file").withColumn(
+        "_ord", F.shiftleft(F.col("file_rank").cast("long"), LINE_BITS) + F.col("line_no"))
+    first = keyed.groupBy(*CONTENT).agg(F.min("_ord").alias("_ord"))
+    first = first.withColumn("file_rank", F.shiftright("_ord", LINE_BITS).cast("int")).withColumn(
+        "line_no", F.col("_ord").bitwiseAND(F.lit((1 << LINE_BITS) - 1)))
+    return join_small(first, ranks, "file_rank").select(*COMBINED_COLUMNS)
 
 
 def clean_report(combined: DataFrame) -> DataFrame:
