@@ -99,7 +99,7 @@ def scan_geojson_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     numbered in order; any other file is taken as one Feature per line.
     Parallelism comes from the number of files (for example one per tile).
     """
-    raw = (spark.read.option("wholetext", True).text(paths)
+    raw = (spark.read.text(paths, wholetext=True)
            .select(F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_modification_time").alias("file_modified"),
                    F.col("value")))
