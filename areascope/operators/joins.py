@@ -38,3 +38,12 @@ def join_small(big: DataFrame, small: DataFrame | Measured, on, how: str = "inne
     m = small if isinstance(small, Measured) else measure(small)
     side = F.broadcast(m.df) if m.rows <= limit else m.df
     return big.join(side, on, how)
+
+
+def join_entities(left: DataFrame, right: DataFrame, key: str,
+                  suffixes: tuple[str, str] = ("_left", "_right"), how: str = "full") -> DataFrame:
+    """Join two entity sets on ``key``, suffixing the columns both sides carry."""
+    clash = (set(left.columns) & set(right.columns)) - {key}
+    lsel = [F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns]
+    rsel = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns]
+    return left.select(*lsel).join(right.select(*rsel), key, how)

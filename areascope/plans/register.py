@@ -54,11 +54,10 @@ def extended_latest(responses: DataFrame) -> DataFrame:
 
 
 def odata_entity_join(responses: DataFrame) -> DataFrame:
-    left = odata_project_upsert(responses).select("project_id", *PROJECT_FIELDS,
-                                                  F.col("modified_on").alias("modified_on_prj"))
-    right = extended_latest(responses).select("project_id", "notes",
-                                              F.col("modified_on").alias("modified_on_note"))
-    return left.join(right, "project_id", "full").select(
+    from areascope.operators.joins import join_entities
+    left = odata_project_upsert(responses).select("project_id", *PROJECT_FIELDS, "modified_on")
+    right = extended_latest(responses).select("project_id", "notes", "modified_on")
+    return join_entities(left, right, "project_id", ("_prj", "_note")).select(
         "project_id", *PROJECT_FIELDS, "modified_on_prj", "notes", "modified_on_note")
 
 

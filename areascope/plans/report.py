@@ -94,6 +94,15 @@ def report_staleness(scanned: DataFrame, target_modified: dt.datetime | None) ->
     return newest.select("newest_report", target.alias("target_modified"), rebuild.alias("rebuild"))
 
 
+def report_folder_staleness(spark: SparkSession, folder: str,
+                            target_modified: dt.datetime | None) -> DataFrame:
+    """The staleness row for a folder of CSV exports, from its file listing alone."""
+    from areascope.sources.reports import list_files
+    times = [(dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None),) for _, ms in list_files(spark, folder)]
+    listing = spark.createDataFrame(times, "file_modified timestamp")
+    return report_staleness(listing, target_modified)
+
+
 def refresh_combined_report(spark: SparkSession, scanned: DataFrame, table: str,
                             target_modified: dt.datetime | None = None,
                             audit_table: str | None = None) -> DataFrame:

@@ -63,3 +63,47 @@ def test_fetch_entity_with_injected_transport():
     status, body = odata.fetch_entity("https://register.invalid/api", "Project", "u", "p", opener=opener)
     assert status == 200 and seen["url"].endswith("/api/Project") and seen["auth"].startswith("Basic ")
     assert odata.parse_body(body) == ("c", [{"ProjectID": 1}])
+
+
+def test_register_source_reads_pages_with_injected_transport(spark):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from areascope.sources.register_source import RegisterSource, register_source
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    class Reply:
+        def __init__(self, status, body):
+            self.status, self.body = status, body
+
+        def read(self):
+            return self.body
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *a):
+            return False
+
+    def fake(request, timeout):
+        # A made-up register: one page of Project, and a server error for the other entity.
+        if request.full_url.endswith("/Project"):
+            return Reply(200, b'{"@odata.context": "ctx", "value": [{"ProjectID": 7, "ProjectCode": "PR7",'
+                              b' "ModifiedOn": "2024-05-01T10:00:00Z"}]}')
+        return Reply(503, b"")
+
+    class FakeRegister(RegisterSource):
+        opener = staticmethod(fake)
+
+        @classmethod
+        def name(cls):
+            return "fake_register"
+
+    register_source(spark, FakeRegister)
+    df = (spark.read.format("fake_register").option("url", "https://register.invalid/api")
+          .option("entities", "Project,ProjectExtended").load())
+    fetched = odata.odata_project_fetch(df).collect()
+    assert [(r["project_id"], r["project_code"], r["context"]) for r in fetched] == [(7, "PR7", "ctx")]
+    assert [r["status_code"] for r in odata.quarantined_responses(df).collect()] == [503]

@@ -52,3 +52,20 @@ def test_geojson_files_collection_and_lines(spark, workdir):
                for r in geojson.geojson_feature_scan(rows).collect()}
     assert scanned == {("districts.geojson", 0): "E06000001", ("districts.geojson", 1): "E06000002",
                        ("tile-000.geojson", 0): "E06000002", ("tile-000.geojson", 1): "E06000001"}
+
+
+def test_folder_staleness_from_listing(spark, workdir):
+    import datetime as dt
+
+    from areascope.plans import report
+    folder = os.path.join(workdir, "reports")
+    os.makedirs(folder)
+    write(os.path.join(folder, "Local.csv"), "Name\nTrust A\n")
+    os.utime(os.path.join(folder, "Local.csv"), (1_700_000_000, 1_700_000_000))
+    newest = dt.datetime(2023, 11, 14, 22, 13, 20)
+    row = report.report_folder_staleness(spark, folder, None).first()
+    assert row["newest_report"] == newest and row["rebuild"] is True
+    assert report.report_folder_staleness(spark, folder, newest).first()["rebuild"] is False
+    empty = os.path.join(workdir, "none")
+    os.makedirs(empty)
+    assert report.report_folder_staleness(spark, empty, None).first()["rebuild"] is False
