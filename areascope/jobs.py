@@ -50,14 +50,29 @@ class Inputs:
         return self._memo("cleaned", lambda: report.clean_report(self.combined))
 
     @property
-    def fixed(self):
-        """The cleaned report, materialised once for jobs that read it several times."""
+    def combined_fixed(self):
+        """The combined report, written once for jobs that read it several times."""
         from areascope.session import materialize
-        return self._memo("fixed", lambda: materialize(self.cleaned, "clean-report"))
+        return self._memo("combined_fixed", lambda: materialize(self.combined, "combined-report"))
+
+    @property
+    def fixed(self):
+        """The cleaned report over the written combined report (a projection of it)."""
+        return self._memo("fixed", lambda: report.clean_report(self.combined_fixed))
 
     @property
     def rows(self):
+        """Organisation listings joined with line counts, renamed (no project lists).
+
+        Built over the written combined report, for jobs that also match names.
+        """
         return self._memo("rows", lambda: organisations.organisation_counts_joined(
+            self.table("organisations"), report.organisation_project_counts(self.combined_fixed)))
+
+    @property
+    def points(self):
+        """The same rows for jobs that read the report only once (nothing is written)."""
+        return self._memo("points", lambda: organisations.organisation_counts_joined(
             self.table("organisations"), self.counts))
 
     @property
@@ -72,7 +87,8 @@ class Inputs:
     @property
     def summary(self):
         return self._memo("summary", lambda: organisations.organisation_summary(
-            self.table("organisations"), self.counts, self.fixed, self.name_pairs))
+            self.table("organisations"), report.organisation_project_counts(self.combined_fixed),
+            self.fixed, self.name_pairs))
 
     @property
     def features(self):
@@ -94,7 +110,8 @@ class Inputs:
         def build():
             only = areas.listed_regions(self.features, self.table("ics_locations"))
             summary = organisations.organisation_summary(
-                self.table("organisations"), self.counts, self.fixed, only=only)
+                self.table("organisations"), report.organisation_project_counts(self.combined_fixed),
+                self.fixed, only=only)
             return areas.ics_summary(self.features, self.table("ics_locations"), summary)
         return self._memo("ics", build)
 
@@ -102,7 +119,7 @@ class Inputs:
     def ics_counts(self):
         """Listed regions with their counts (no project lists needed)."""
         return self._memo("ics_counts", lambda: areas.ics_summary(
-            self.features, self.table("ics_locations"), self.rows))
+            self.features, self.table("ics_locations"), self.points))
 
     @property
     def layers(self):
@@ -118,7 +135,7 @@ class Inputs:
 
     @property
     def assignment(self):
-        return self._memo("assignment", lambda: areas.organisation_area_assignment(self.rows, self.features))
+        return self._memo("assignment", lambda: areas.organisation_area_assignment(self.points, self.features))
 
     @property
     def responses(self):
@@ -197,7 +214,7 @@ def organisation_point_hover(spark, tables_dir):
 
 
 def organisation_count_legend(spark, tables_dir):
-    return organisations.organisation_count_legend(Inputs(spark, tables_dir).summary)
+    return organisations.organisation_count_legend(Inputs(spark, tables_dir).points)
 
 
 def org_name_captures(spark, tables_dir):
@@ -334,7 +351,7 @@ def organisation_area_assignment(spark, tables_dir):
 
 def ics_project_rollup(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return areas.ics_project_rollup(inp.rows, inp.features)
+    return areas.ics_project_rollup(inp.points, inp.features)
 
 
 def district_projects_vs_deprivation(spark, tables_dir):
