@@ -164,10 +164,21 @@ def report_staleness_check(spark, tables_dir, target_modified: dt.datetime | Non
     return report.report_staleness(Inputs(spark, tables_dir).scanned, target_modified)
 
 
-def report_load_audit(spark, tables_dir):
-    """Per report file: lines arrived, repeated, lacking name or stage, kept."""
-    inp = Inputs(spark, tables_dir)
-    return report.report_load_audit(inp.scanned, inp.combined)
+def report_load_audit(spark, tables_dir, table: str | None = None):
+    """Per report file: lines arrived, repeated, lacking name or stage, kept.
+
+    Refreshes the combined report at ``table`` and writes the audit beside it.
+    """
+    from areascope.session import scratch_path
+    from areascope.sources import store
+    table = table or scratch_path(spark, "combined_report")
+    report.refresh_combined_report(spark, Inputs(spark, tables_dir).scanned, table,
+                                   audit_table=f"{table}_load_audit")
+    audit = store.read_latest(spark, f"{table}_load_audit")
+    if audit is None:
+        inp = Inputs(spark, tables_dir)
+        return report.report_load_audit(inp.scanned, inp.combined)
+    return audit
 
 
 def organisation_view(spark, tables_dir):
@@ -387,8 +398,12 @@ def odata_project_fetch(spark, tables_dir):
     return odata.odata_project_fetch(Inputs(spark, tables_dir).responses)
 
 
-def odata_project_upsert(spark, tables_dir):
-    return register.odata_project_upsert(Inputs(spark, tables_dir).responses)
+def odata_project_upsert(spark, tables_dir, table: str | None = None):
+    """Merge all stored responses into the maintained latest-state project table."""
+    from areascope.session import scratch_path
+    table = table or scratch_path(spark, "register")
+    return register.upsert_register(spark, Inputs(spark, tables_dir).responses, f"{table}/projects",
+                                    f"{table}/quarantine")
 
 
 def odata_entity_join(spark, tables_dir):
@@ -402,8 +417,11 @@ def odata_project_by_code(spark, tables_dir, code: str | None = None):
     return register.odata_project_by_code(joined, code)
 
 
-def odata_project_history(spark, tables_dir):
-    return register.odata_project_history(Inputs(spark, tables_dir).responses)
+def odata_project_history(spark, tables_dir, table: str | None = None):
+    """Merge all stored responses into the maintained version history."""
+    from areascope.session import scratch_path
+    table = table or scratch_path(spark, "register-history")
+    return register.merge_history(spark, Inputs(spark, tables_dir).responses, table)
 
 
 def odata_report_reconcile(spark, tables_dir):

@@ -48,6 +48,23 @@ def odata_project_upsert(responses: DataFrame) -> DataFrame:
     return state.select(*UPSERT_COLUMNS)
 
 
+def upsert_register(spark, responses: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Merge the responses into the maintained project table at ``table``.
+
+    The stored table keeps each project's rank columns, so the merge applies
+    the same newer-wins rule to stored and incoming records; merging the same
+    responses again writes an identical version. Responses that carry no
+    data are written to ``quarantine`` with their status.
+    """
+    from areascope.sources import store
+    from areascope.sources.odata import quarantined_responses
+    current = store.read_latest(spark, table)
+    merged = merge_latest(current, project_records(responses), PROJECT_FIELDS)
+    store.publish(merged, table)
+    store.publish(quarantined_responses(responses, "Project"), quarantine)
+    return store.read_latest(spark, table).select(*UPSERT_COLUMNS)
+
+
 def extended_latest(responses: DataFrame) -> DataFrame:
     return latest_records(project_records(responses, "ProjectExtended"), ["notes"]) \
         .select("project_id", "notes", "modified_on")
@@ -65,16 +82,39 @@ def odata_project_by_code(joined: DataFrame, code: str) -> DataFrame:
     return joined.where(F.col("project_code") == F.lit(code))
 
 
-def odata_project_history(responses: DataFrame) -> DataFrame:
-    """Each distinct (project, ModifiedOn) version with its validity interval."""
-    recs = project_records(responses).where(F.col("modified_on").isNotNull() & F.col("project_id").isNotNull())
+HISTORY_COLUMNS = ["project_id", "valid_from", "valid_to", "is_current", *PROJECT_FIELDS]
+
+
+def history_versions(records: DataFrame) -> DataFrame:
+    """Per (project, ModifiedOn), the winning record with its rank columns."""
+    recs = records.where(F.col("modified_on").isNotNull() & F.col("project_id").isNotNull())
     best = F.max(F.struct(*[F.col(c) for c in RANK[1:]], *[F.col(c) for c in PROJECT_FIELDS])).alias("_b")
-    versions = (recs.groupBy("project_id", F.col("modified_on").alias("valid_from")).agg(best)
-                .select("project_id", "valid_from", *[F.col(f"_b.{c}").alias(c) for c in PROJECT_FIELDS]))
-    nxt = F.lead("valid_from").over(Window.partitionBy("project_id").orderBy("valid_from"))
+    return (recs.groupBy("project_id", "modified_on").agg(best)
+            .select("project_id", "modified_on", *[F.col(f"_b.{c}").alias(c) for c in RANK[1:] + PROJECT_FIELDS]))
+
+
+def close_versions(versions: DataFrame) -> DataFrame:
+    """Validity intervals: each version ends where the next one of its project starts."""
+    nxt = F.lead("modified_on").over(Window.partitionBy("project_id").orderBy("modified_on"))
     return (versions.withColumn("valid_to", nxt)
-            .select("project_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-                    *PROJECT_FIELDS))
+            .select("project_id", F.col("modified_on").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), *PROJECT_FIELDS))
+
+
+def odata_project_history(responses: DataFrame) -> DataFrame:
+    """Each distinct (project, ModifiedOn) version with its validity interval."""
+    return close_versions(history_versions(project_records(responses)))
+
+
+def merge_history(spark, responses: DataFrame, table: str) -> DataFrame:
+    """Merge new records into the stored version table and close superseded versions."""
+    from areascope.sources import store
+    cols = ["project_id", "modified_on", *RANK[1:], *PROJECT_FIELDS]
+    incoming = project_records(responses).select(*cols)
+    current = store.read_latest(spark, table)
+    both = incoming if current is None else current.select(*cols).unionByName(incoming)
+    store.publish(history_versions(both), table)
+    return close_versions(store.read_latest(spark, table))
 
 
 def odata_report_reconcile(upsert: DataFrame, scanned: DataFrame) -> DataFrame:

@@ -107,3 +107,15 @@ def test_register_source_reads_pages_with_injected_transport(spark):
     fetched = odata.odata_project_fetch(df).collect()
     assert [(r["project_id"], r["project_code"], r["context"]) for r in fetched] == [(7, "PR7", "ctx")]
     assert [r["status_code"] for r in odata.quarantined_responses(df).collect()] == [503]
+
+
+def test_maintained_tables_are_idempotent(spark, workdir):
+    resp = responses(spark)
+    first = sorted(map(tuple, register.upsert_register(spark, resp, f"{workdir}/p", f"{workdir}/q").collect()))
+    again = sorted(map(tuple, register.upsert_register(spark, resp, f"{workdir}/p", f"{workdir}/q").collect()))
+    assert first == again == sorted(map(tuple, register.odata_project_upsert(resp).collect()))
+    older = resp.where("response_id = 2")
+    assert sorted(map(tuple, register.upsert_register(spark, older, f"{workdir}/p", f"{workdir}/q").collect())) == first
+    h1 = sorted(map(tuple, register.merge_history(spark, resp.where("response_id <> 1"), f"{workdir}/h").collect()))
+    h2 = sorted(map(tuple, register.merge_history(spark, resp.where("response_id = 1"), f"{workdir}/h").collect()))
+    assert len(h1) == 2 and h2 == sorted(map(tuple, register.odata_project_history(resp).collect()))
