@@ -21,14 +21,21 @@ from areascope.operators.joins import Measured, join_small, measure
 from areascope.operators.matching import invalid_patterns, regex_pairs, valid_pattern
 
 
-def organisation_counts_joined(organisations: DataFrame, counts: DataFrame) -> DataFrame:
+def organisation_counts_joined(organisations: DataFrame, counts: DataFrame,
+                               normalize_first: bool = False) -> DataFrame:
     """Full outer join of the organisation list with line counts, then renaming.
 
     Every listing keeps its name's count (0 if none); a counted name missing
     from the list appears once without coordinates. 'STP: ' becomes 'ICS: '
-    after the join, so two rows may end up with one name.
+    after the join, so two rows may end up with one name. With
+    ``normalize_first`` both sides are renamed (and the counts re-added)
+    before the join, so old and new spellings meet on one row.
     """
     orgs = organisations.select("name", "latitude", "longitude", "org_type")
+    if normalize_first:
+        orgs = orgs.withColumn("name", rename_region(F.col("name")))
+        counts = (counts.groupBy(rename_region(F.col("name")).alias("name"))
+                  .agg(F.sum("project_count").alias("project_count")))
     joined = orgs.alias("o").join(counts.alias("c"), F.col("o.name") == F.col("c.name"), "full")
     return joined.select(
         rename_region(F.coalesce(F.col("o.name"), F.col("c.name"))).alias("name"),

@@ -91,3 +91,10 @@ def test_counts_sum_to_named_lines(example):
     total = example["combined"].where(F.col("name").isNotNull()).count()
     counts = report.organisation_project_counts(example["combined"])
     assert counts.agg(F.sum("project_count")).first()[0] == total
+
+
+def test_normalize_first_joins_old_and_new_spellings(example):
+    rows = organisations.organisation_counts_joined(
+        example["orgs"], report.organisation_project_counts(example["combined"]), normalize_first=True)
+    east = [(r["latitude"] is not None, r["project_count"]) for r in rows.collect() if r["name"] == "ICS: East"]
+    assert east == [(True, 1)]
