@@ -7,22 +7,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.session import materialize
+from areascope.session import stored_bytes, write_scratch
 
+# A side is broadcast only when both bounds hold: at most this many rows and
+# at most this many bytes as written (compressed Parquet, so the in-memory
+# copy on each executor is a few times larger).
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
 class Measured:
-    """A materialised DataFrame and its exact row count."""
+    """A materialised DataFrame with its exact row count and written size."""
     df: DataFrame
     rows: int
+    size: int = 0
+
+    def fits(self, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> bool:
+        """Whether the side is within both broadcast bounds."""
+        return self.rows <= rows and self.size <= size
 
 
 def measure(df: DataFrame, label: str = "small-side") -> Measured:
-    """Write ``df`` to the shared folder, read it back and count its rows."""
-    fixed = materialize(df, label)
-    return Measured(fixed, fixed.count())
+    """Write ``df`` to the shared folder, read it back, count its rows and bytes."""
+    spark = df.sparkSession
+    path = write_scratch(df, label)
+    fixed = spark.read.parquet(path)
+    return Measured(fixed, fixed.count(), stored_bytes(spark, path))
 
 
 def join_small(big: DataFrame, small: DataFrame | Measured, on, how: str = "inner",
@@ -30,13 +41,13 @@ def join_small(big: DataFrame, small: DataFrame | Measured, on, how: str = "inne
     """Join ``big`` with a side expected to be small.
 
     The small side is materialised and counted first (unless already
-    measured); it is broadcast when it has at most ``limit`` rows, so a hot
-    key on the big side never lands in one reduce task. Beyond the limit the
-    join is an ordinary shuffle join, where adaptive execution splits skewed
-    partitions.
+    measured); it is broadcast when it has at most ``limit`` rows and at most
+    ``BROADCAST_BYTES`` written bytes, so a hot key on the big side never lands
+    in one reduce task. Beyond either bound the join is an ordinary shuffle
+    join, where adaptive execution splits skewed partitions.
     """
     m = small if isinstance(small, Measured) else measure(small)
-    side = F.broadcast(m.df) if m.rows <= limit else m.df
+    side = F.broadcast(m.df) if m.fits(limit) else m.df
     return big.join(side, on, how)
 
 

@@ -16,7 +16,7 @@ from areascope.functions.stages import (NOT_AVAILABLE, STAGE_LABELS, label_of, p
                                         stage_number, status_color, view_stage_number)
 from areascope.functions.text import qualify_name, rename_region, wrap_fixed
 from areascope.operators.aggregates import count_by, positions
-from areascope.operators.joins import BROADCAST_ROWS, Measured, join_small, measure
+from areascope.operators.joins import Measured, join_small, measure
 from areascope.sources import store
 from areascope.sources.reports import report_folder_scan
 
@@ -35,10 +35,10 @@ def file_ranks(scanned: DataFrame) -> Measured:
     the distributed rank.
     """
     files = measure(scanned.select("source_file").distinct(), "source-files")
-    if files.rows <= BROADCAST_ROWS:
+    if files.fits():
         order = Window.orderBy("source_file")
         ranked = files.df.withColumn("file_rank", (F.row_number().over(order) - 1).cast("int"))
-        return Measured(ranked, files.rows)
+        return Measured(ranked, files.rows, files.size)
     spread = files.df.select(F.lit(0).alias("_g"), "source_file")
     return measure(positions(spread, "_g", "source_file", "file_rank").drop("_g"), "file-ranks")
 

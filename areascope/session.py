@@ -53,12 +53,25 @@ def load_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def write_scratch(df, label: str = "stage") -> str:
+    """Write ``df`` to a new folder below the shared folder; return the folder."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` once to a new folder below the shared folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the files instead of
     recomputing the plan) and lets later steps read the result several times.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df, label))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files below ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())

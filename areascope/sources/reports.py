@@ -139,6 +139,8 @@ def scan_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         lines = lines.unionByName(p)
     from pyspark.sql import Window
+    # Multi-line CSV files are not split, so each file is already read by one
+    # task; numbering its lines there adds no skew the read did not have.
     order = Window.partitionBy("source_file").orderBy("_row")
     lines = (lines.withColumn("line_no", F.row_number().over(order).cast("long"))
              .join(F.broadcast(times), "source_file")
