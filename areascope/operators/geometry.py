@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascope.sources.geojson import FEATURE_SCAN_CTE
+
 CELL_DEGREES = 0.1
 
 
@@ -86,3 +88,31 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, size: float = CEL
     pairs = located.join(cells, ["cx", "cy"])
     return pairs.where(contains_point(F.col("coordinates"), F.col("longitude"), F.col("latitude"))) \
         .drop("cx", "cy")
+
+
+# ---------------------------------------------------------- reference SQL
+# Brute force: every vertex and every ring as its own row, aggregated back
+# per feature.
+
+BOUNDARY_GEOMETRY_STATS_SQL = f"""WITH {FEATURE_SCAN_CTE},
+shapes AS (SELECT source_file, feature_no, layer, code, geom_type,
+                  coalesce(coordinates, CAST([] AS DOUBLE[][][][])) AS coordinates
+           FROM features WHERE geom_type IS NOT NULL),
+ring_rows AS (
+  SELECT source_file, feature_no, unnest(flatten(coordinates)) AS ring FROM shapes),
+ring_stats AS (
+  SELECT source_file, feature_no, count(*) AS rings,
+         bool_and(len(ring) >= 4 AND ring[1] = ring[len(ring)]) AS closed
+  FROM ring_rows GROUP BY source_file, feature_no),
+vertex_rows AS (
+  SELECT source_file, feature_no, unnest(ring) AS v FROM ring_rows),
+vertex_stats AS (
+  SELECT source_file, feature_no, count(*) AS vertices, min(v[1]) AS min_lon, min(v[2]) AS min_lat,
+         max(v[1]) AS max_lon, max(v[2]) AS max_lat
+  FROM vertex_rows GROUP BY source_file, feature_no)
+SELECT s.source_file, s.feature_no, s.layer, s.code, s.geom_type, CAST(len(s.coordinates) AS INTEGER) AS parts,
+       CAST(coalesce(r.rings, 0) AS INTEGER) AS rings, coalesce(v.vertices, 0) AS vertices,
+       v.min_lon, v.min_lat, v.max_lon, v.max_lat, coalesce(r.closed, true) AS closed
+FROM shapes s
+LEFT JOIN ring_stats r USING (source_file, feature_no)
+LEFT JOIN vertex_stats v USING (source_file, feature_no)"""

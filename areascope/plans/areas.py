@@ -391,3 +391,62 @@ SELECT d.level, d.area_key, d.metric, d.value,
        CASE WHEN d.value IS NULL THEN NULL WHEN d.value = 1 THEN 'Most Deprived'
             WHEN d.value = d.n THEN 'Least Deprived' ELSE CAST(CAST(d.value AS BIGINT) AS VARCHAR) END AS label
 FROM dep d JOIN rng r ON d.metric = r.metric"""
+
+# Containment by brute force: every ring edge as its own row, joined to each
+# point whose latitude it spans, with the even-odd rule on the crossing count.
+CONTAINMENT_CTES = ICS_CTES + """,
+pts AS (
+  SELECT row_number() OVER () AS pid, name, latitude, longitude, project_count
+  FROM summary WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+ring_rows AS (
+  SELECT source_file, feature_no, unnest(flatten(coordinates)) AS ring
+  FROM features WHERE geom_type IS NOT NULL AND coordinates IS NOT NULL),
+edges AS (
+  SELECT source_file, feature_no,
+         unnest(list_transform(range(1, len(ring) + 1),
+                lambda i: [ring[i], ring[CASE WHEN i = 1 THEN len(ring) ELSE i - 1 END]])) AS e
+  FROM ring_rows),
+crossings AS (
+  SELECT p.pid, e.source_file, e.feature_no,
+         sum(CASE WHEN p.longitude < (e.e[2][1] - e.e[1][1]) * (p.latitude - e.e[1][2]) / (e.e[2][2] - e.e[1][2])
+                                     + e.e[1][1] THEN 1 ELSE 0 END) AS n
+  FROM pts p JOIN edges e ON (e.e[1][2] > p.latitude) <> (e.e[2][2] > p.latitude)
+  GROUP BY p.pid, e.source_file, e.feature_no),
+inside AS (SELECT pid, source_file, feature_no FROM crossings WHERE n % 2 = 1)"""
+
+ASSIGNMENT_CTES = CONTAINMENT_CTES + """,
+la_inside AS (
+  SELECT i.pid, min(f.code) AS la_code, arg_min(f.name, f.code) AS la_name
+  FROM inside i JOIN features f USING (source_file, feature_no)
+  WHERE f.layer = 'la' AND f.code IS NOT NULL
+  GROUP BY i.pid),
+assignment AS (
+  SELECT p.name, p.latitude, p.longitude, p.project_count, l.la_code, l.la_name
+  FROM pts p LEFT JOIN la_inside l USING (pid)),
+districts AS (
+  SELECT d.code, d.name, d.income_quintile, d.bame_pct, d.pct_65_plus,
+         (SELECT count(*) FROM assignment a WHERE a.la_code = d.code) AS organisations,
+         CAST((SELECT coalesce(sum(a.project_count), 0) FROM assignment a WHERE a.la_code = d.code) AS BIGINT)
+           AS project_lines
+  FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY name NULLS FIRST, income_quintile NULLS FIRST,
+                                     bame_pct NULLS FIRST, pct_65_plus NULLS FIRST) AS rn FROM la) d
+  WHERE d.rn = 1)"""
+
+ORGANISATION_AREA_ASSIGNMENT_SQL = ASSIGNMENT_CTES + "\nSELECT * FROM assignment"
+
+DISTRICT_PROJECTS_VS_DEPRIVATION_SQL = ASSIGNMENT_CTES + "\nSELECT * FROM districts"
+
+QUINTILE_PROJECT_SUMMARY_SQL = ASSIGNMENT_CTES + """
+SELECT income_quintile, count(*) AS districts, sum(organisations) AS organisations,
+       CAST(sum(project_lines) AS BIGINT) AS project_lines, CAST(sum(project_lines) AS DOUBLE) / count(*) AS lines_per_district
+FROM districts GROUP BY income_quintile"""
+
+ICS_PROJECT_ROLLUP_SQL = CONTAINMENT_CTES + """,
+firsts AS (
+  SELECT code, name, source_file, feature_no,
+         row_number() OVER (PARTITION BY code ORDER BY source_file, feature_no) AS rn
+  FROM features WHERE layer = 'ics' AND geom_type IS NOT NULL)
+SELECT r.code, r.name, count(p.pid) AS organisations, CAST(coalesce(sum(p.project_count), 0) AS BIGINT) AS project_lines
+FROM firsts r LEFT JOIN inside i USING (source_file, feature_no) LEFT JOIN pts p USING (pid)
+WHERE r.rn = 1
+GROUP BY r.code, r.name, r.source_file, r.feature_no"""

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from areascope import jobs
+from areascope.operators import geometry
 from areascope.plans import areas, organisations, projects, register, report
 from areascope.sources import geojson
 from oracle import duck, mismatch
@@ -35,6 +36,7 @@ CASES = {
     "project_name_overlaps": projects.PROJECT_NAME_OVERLAPS_SQL,
     "geojson_feature_scan": geojson.GEOJSON_FEATURE_SCAN_SQL,
     "boundary_quarantine": geojson.BOUNDARY_QUARANTINE_SQL,
+    "boundary_geometry_stats": geometry.BOUNDARY_GEOMETRY_STATS_SQL,
     "lsoa_age_shares": areas.LSOA_AGE_SHARES_SQL,
     "lsoa_profile": areas.LSOA_PROFILE_SQL,
     "la_profile": areas.LA_PROFILE_SQL,
@@ -45,6 +47,10 @@ CASES = {
     "ics_color_scale": areas.ICS_COLOR_SCALE_SQL,
     "area_layers": areas.AREA_LAYERS_SQL,
     "area_color_bands": areas.AREA_COLOR_BANDS_SQL,
+    "organisation_area_assignment": areas.ORGANISATION_AREA_ASSIGNMENT_SQL,
+    "ics_project_rollup": areas.ICS_PROJECT_ROLLUP_SQL,
+    "district_projects_vs_deprivation": areas.DISTRICT_PROJECTS_VS_DEPRIVATION_SQL,
+    "quintile_project_summary": areas.QUINTILE_PROJECT_SUMMARY_SQL,
     "odata_project_fetch": register.ODATA_PROJECT_FETCH_SQL,
     "odata_project_upsert": register.ODATA_PROJECT_UPSERT_SQL,
     "odata_entity_join": register.ODATA_ENTITY_JOIN_SQL,
