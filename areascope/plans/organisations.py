@@ -133,9 +133,19 @@ def capture_report(summary: DataFrame) -> DataFrame:
 
 
 def name_capture_components(summary: DataFrame, cleaned: DataFrame, pairs: Measured | None = None) -> DataFrame:
-    """Connected clusters of names linked by one name's pattern matching another."""
-    edges = org_name_captures(summary, cleaned, pairs).select(
-        F.col("pattern_name").alias("src"), F.col("matched_name").alias("dst"))
+    """Connected clusters of names linked by one name's pattern matching another.
+
+    The vertices are the summary's names and the report's names. Matches
+    against report names come from ``pairs`` (or are computed); only the
+    summary names that never occur in the report are matched again.
+    """
+    matched = pairs.df if pairs is not None else name_matches(summary, cleaned)
+    reported = cleaned.select("name").where(F.col("name").isNotNull()).distinct()
+    listed_only = summary.select("name").where(F.col("name").isNotNull()).distinct() \
+        .join(reported, "name", "left_anti")
+    edges = (matched.unionByName(name_matches(summary, listed_only))
+             .where(F.col("name") != F.col("matched_name"))
+             .select(F.col("name").alias("src"), F.col("matched_name").alias("dst")))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return labels.join(sizes, "component").where(F.col("size") >= 2) \
@@ -267,3 +277,21 @@ checked AS (
               WHEN s.places >= 2 THEN 'conflicting' END AS problem
   FROM organisations o LEFT JOIN spread s ON o.name = s.name)
 SELECT * FROM checked WHERE problem IS NOT NULL"""
+
+# Components by brute force: every summary name tried as a pattern against
+# every vertex name, then reachability over the undirected edges until no new
+# pair appears.
+NAME_CAPTURE_COMPONENTS_SQL = SUMMARY_CTES + """,
+vertices AS (SELECT name FROM summary WHERE name IS NOT NULL
+             UNION SELECT name FROM cleaned WHERE name IS NOT NULL),
+edges AS (SELECT p.name AS a, v.name AS b FROM pats p JOIN vertices v
+          ON v.name <> p.name AND regexp_matches(v.name, p.name)),
+und AS (SELECT a AS x, b AS y FROM edges UNION SELECT b, a FROM edges),
+reach AS (
+  WITH RECURSIVE r(x, y) AS (
+    SELECT x, y FROM und
+    UNION
+    SELECT r.x, u.y FROM r JOIN und u ON r.y = u.x)
+  SELECT * FROM r),
+comp AS (SELECT x AS name, least(x, min(y)) AS component FROM reach GROUP BY x)
+SELECT name, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""

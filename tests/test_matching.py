@@ -67,3 +67,12 @@ def test_common_gram_keys_still_match_everything(spark):
     assert got == {(a, b) for a in ["Trust", "Health", " 1"] for b in set(texts) if a in b}
     assert {tuple(r) for r in M.regex_pairs(k.withColumnRenamed("key", "pattern"), t).collect()} == \
         {(a, b) for a in ["Trust", "Health", " 1"] for b in set(texts) if re.search(a, b)}
+
+
+def test_components_take_in_listed_names_without_lines(spark):
+    from areascope.plans.organisations import name_capture_components
+    # Made-up organisation names: 'Trust AB' is listed but has no report lines.
+    summary = spark.createDataFrame([("Trust A",), ("Trust AB",), ("Other",)], "name string")
+    cleaned = spark.createDataFrame([("Trust A",), ("Other",)], "name string")
+    rows = sorted(tuple(r) for r in name_capture_components(summary, cleaned).collect())
+    assert rows == [("Trust A", "Trust A", 2), ("Trust AB", "Trust A", 2)]
