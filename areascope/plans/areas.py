@@ -450,3 +450,12 @@ SELECT r.code, r.name, count(p.pid) AS organisations, CAST(coalesce(sum(p.projec
 FROM firsts r LEFT JOIN inside i USING (source_file, feature_no) LEFT JOIN pts p USING (pid)
 WHERE r.rn = 1
 GROUP BY r.code, r.name, r.source_file, r.feature_no"""
+
+AREA_LAYER_GEOMETRY_SQL = ICS_CTES + """,
+firsts AS (
+  SELECT layer, code, geom_type, coordinates,
+         row_number() OVER (PARTITION BY layer, code ORDER BY source_file, feature_no) AS rn
+  FROM features WHERE geom_type IS NOT NULL AND code IS NOT NULL)
+SELECT l.level, l.area_key, l.area_name, l.metric, l.value, f.geom_type, f.coordinates
+FROM (SELECT DISTINCT * FROM layers) l
+JOIN firsts f ON f.rn = 1 AND f.code = l.area_key AND f.layer = lower(l.level)"""

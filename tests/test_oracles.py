@@ -48,6 +48,7 @@ CASES = {
     "ics_color_scale": areas.ICS_COLOR_SCALE_SQL,
     "area_layers": areas.AREA_LAYERS_SQL,
     "area_color_bands": areas.AREA_COLOR_BANDS_SQL,
+    "area_layer_geometry": areas.AREA_LAYER_GEOMETRY_SQL,
     "organisation_area_assignment": areas.ORGANISATION_AREA_ASSIGNMENT_SQL,
     "ics_project_rollup": areas.ICS_PROJECT_ROLLUP_SQL,
     "district_projects_vs_deprivation": areas.DISTRICT_PROJECTS_VS_DEPRIVATION_SQL,
