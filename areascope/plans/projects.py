@@ -58,10 +58,11 @@ def project_view(summary: DataFrame, cleaned: DataFrame, lists: DataFrame | None
     else:
         safe = pp.df.where(_safe_key(F.col("selected_project")))
         qualifying = org_proj.join(safe, "project_name").select("name", "selected_project")
-        odd = pp.df.select("selected_project").distinct().where(~_safe_key(F.col("selected_project")))
-        if lists is not None and odd.count():
-            by_list = (lists.select("name", "projects")
-                       .join(F.broadcast(odd), F.instr(F.col("projects"), F.col("selected_project")) > 0)
+        odd = measure(pp.df.select("selected_project").distinct()
+                      .where(~_safe_key(F.col("selected_project"))), "list-searched-projects")
+        if lists is not None and odd.rows:
+            by_list = (join_small(lists.select("name", "projects"), odd,
+                                  F.instr(F.col("projects"), F.col("selected_project")) > 0)
                        .select("name", "selected_project"))
             qualifying = qualifying.unionByName(by_list)
     qualifying = qualifying.distinct()
