@@ -1,6 +1,7 @@
 """Laws of the jobs on the odd tables: counts add up, positions have no gaps."""
 
 import os
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,37 @@ def test_dashboard_counts_match_queries(spark, odd, workdir):
     assert out["area_layers"] == jobs.area_layers(spark, odd).count()
     again = {r["table_name"]: r["row_count"] for r in jobs.dashboard_generate(spark, odd, f"{workdir}/site").collect()}
     assert again == out
+
+
+def _spelling_key(s):
+    t = " ".join(unicodedata.normalize("NFKC", s).casefold().split())
+    return "ics: " + t[len("stp: "):] if t.startswith("stp: ") else t
+
+
+def _variants_brute_force(listed, reported):
+    from collections import Counter
+    lines = Counter(n for n in reported if n is not None)
+    spellings = {n for n in listed if n is not None} | set(lines)
+    keys = Counter(_spelling_key(s) for s in spellings)
+    return sorted((s, _spelling_key(s), s in set(listed), lines.get(s, 0))
+                  for s in spellings if keys[_spelling_key(s)] >= 2)
+
+
+def test_name_variants_equal_brute_force(spark, odd):
+    scanned = [r["name"] for r in jobs.report_folder_scan(spark, odd).select("name").collect()]
+    listed = [r["name"] for r in spark.read.parquet(os.path.join(odd, "organisations.parquet")).select("name").collect()]
+    got = sorted(tuple(r) for r in jobs.org_name_variants(spark, odd).collect())
+    assert got == _variants_brute_force(listed, scanned)
+
+
+def test_name_variants_fold_case_width_space_and_prefix(spark):
+    from areascope.plans.organisations import org_name_variants
+    # Made-up organisation spellings: case, doubled spaces, full-width letters,
+    # a ligature and the old region prefix.
+    listed = ["Trust  A", "STP: North", "ｆine Trust", "Lone"]
+    reported = ["trust a", "ICS: north", "ICS: north", "ﬁne trust", None, "Lone "]
+    orgs = spark.createDataFrame([(n,) for n in listed], "name string")
+    scanned = spark.createDataFrame([(n,) for n in reported], "name string")
+    got = sorted(tuple(r) for r in org_name_variants(orgs, scanned).collect())
+    assert got == _variants_brute_force(listed, reported)
+    assert {g[1] for g in got} == {"trust a", "ics: north", "fine trust", "lone"}
