@@ -127,7 +127,12 @@ def ics_summary(scanned: DataFrame, locations: DataFrame, summary: DataFrame,
 
 
 def ics_highlight(ics: DataFrame) -> DataFrame:
-    """Per chosen region, every listed region flagged 1 if it is the chosen one."""
+    """Per chosen region, every listed region flagged 1 if it is the chosen one.
+
+    The choices are the dropdown's entries, one per listed region of the
+    locations table, so the set brought to the driver stays that small
+    whatever the report volume.
+    """
     chosen = ics.select(F.collect_set("name")).scalar()
     return (ics.select("name", "code", F.explode(chosen).alias("selected_ics"))
             .select("selected_ics", "name", "code",
