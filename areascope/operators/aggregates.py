@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areascope.operators.joins import join_small
 from areascope.session import materialize
 
 # Lines per block when an ordered list is built in two steps (see ordered_concat).
@@ -55,7 +56,8 @@ def positions(df: DataFrame, group: str, value: str, alias: str = "position") ->
 
     A distributed rank: rows are range-partitioned and sorted, each partition
     counts its rows per group, and a running sum over those (partition-sized)
-    counts gives each partition's offset. No group is sorted in one task.
+    counts gives each partition's offset; the offsets are measured before
+    being broadcast, since they grow with the number of groups. No group is sorted in one task.
     The sorted rows are written once so the ids stay fixed between the count
     and the final pass.
     """
@@ -67,7 +69,7 @@ def positions(df: DataFrame, group: str, value: str, alias: str = "position") ->
     stats = ordered.groupBy("_pid", group).agg(F.count("*").alias("_n"), F.min("_mid").alias("_m0"))
     running = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
     stats = stats.withColumn("_offset", F.sum("_n").over(running) - F.col("_n"))
-    return (ordered.join(F.broadcast(stats), ["_pid", group])
+    return (join_small(ordered, stats, ["_pid", group])
             .select(group, value, (F.col("_offset") + F.col("_mid") - F.col("_m0")).cast("int").alias(alias)))
 
 

@@ -19,3 +19,13 @@ def test_join_small_same_rows_either_way(spark):
     shuffled = sorted(join_small(big, small, "k", limit=0).collect())
     assert broadcast == shuffled
     assert len(broadcast) == sum(1 for i in range(100) if i % 7 < 5)
+
+
+def test_positions_rank_within_each_group(spark):
+    from areascope.operators.aggregates import positions
+    rows = [(g, v) for g in ("a", "b", "c") for v in range(0, 300, 7 if g == "a" else 3)]
+    df = spark.createDataFrame(rows + rows[:10], "g string, v int").repartition(5)
+    got = sorted(tuple(r) for r in positions(df, "g", "v").collect())
+    want = sorted((g, v, i) for g in ("a", "b", "c")
+                  for i, v in enumerate(sorted({v for gg, v in rows if gg == g})))
+    assert got == want
