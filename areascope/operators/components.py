@@ -1,36 +1,56 @@
-"""Connected components of an undirected graph by label propagation."""
+"""Connected components of an undirected graph by repeated star contraction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.session import shared_dir
+from areascope.session import release, write_scratch
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Link every neighbour greater than a vertex to the vertex's least neighbour."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("_low"))
+    return (both.join(least, "high").where(F.col("low") > F.col("high"))
+            .select(F.col("low").alias("high"), F.least("high", "_low").alias("low")).distinct())
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Link a vertex and all its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("_low"))
+    moved = (links.join(least, "high").where(F.col("low") > F.col("_low"))
+             .select(F.col("low").alias("high"), F.col("_low").alias("low")))
+    return moved.unionByName(least.withColumnRenamed("_low", "low")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(name, component) for every vertex of ``edges`` (columns src, dst).
 
-    Each vertex starts with its own name as label and repeatedly takes the
-    least label among itself and its neighbours until no label changes; the
-    component is then the least name in it (code-point order). Labels are
-    checkpointed each round so the plan does not grow with the rounds.
+    The component is the least name in it. Each round replaces the links by
+    shorter ones to lesser names, until every vertex links straight to the
+    least one; a long chain halves each time, so few rounds are needed. There
+    is no limit on the rounds. Links are written to the shared folder between
+    rounds, which keeps the plan short and survives lost executors. Vertices
+    that only link to themselves form components of their own; null ends are
+    ignored.
     """
-    shared_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = (both.select(F.col("src").alias("name")).distinct()
-              .withColumn("component", F.col("name")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("name", "src"), "src")
-                   .groupBy(F.col("dst").alias("name")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "name", "left")
-                   .select("name", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.agg(F.max(F.col("_changed").cast("int"))).first()[0]
-        labels = updated.select("name", "component")
-        if not changed:
+    spark = edges.sparkSession
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    alone = write_scratch(edges.select("src", "dst"), "edges")
+    edges = spark.read.parquet(alone)
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    state, path = None, None
+    while True:
+        written = write_scratch(_small_stars(_large_stars(links)), "components")
+        links = spark.read.parquet(written)
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+        if path:
+            release(spark, path)
+        if now == state:
             break
-    return labels
+        state, path = now, written
+    roots = edges.select(F.col("src").alias("name")).unionByName(edges.select(F.col("dst").alias("name"))).distinct()
+    return (roots.join(links.withColumnRenamed("high", "name"), "name", "left")
+            .select("name", F.coalesce("low", "name").alias("component")))

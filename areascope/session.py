@@ -53,13 +53,30 @@ def load_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Scratch folders written by this process and not yet removed.
+_written: set[str] = set()
+
+
 def write_scratch(df, label: str = "stage") -> str:
     """Write ``df`` to a new folder below the shared folder; return the folder."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    _written.add(path)
     return path
 
 
+def release(spark: SparkSession, *paths: str) -> None:
+    """Remove scratch folders that ``write_scratch`` made in this process.
+
+    Without paths, all of them: call it once every result built on them has
+    been written. Any other path is left alone.
+    """
+    for path in [p for p in (paths or tuple(_written)) if p in _written]:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        _written.discard(path)
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` once to a new folder below the shared folder and read it back.
 
