@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areascope.llm import exact_dedup, language, lexicon, packing, repetition, secrets, simhash, warc
+from areascope.llm import exact_dedup, language, lexicon, packing, phrases, repetition, secrets, simhash, suffixes, warc
 from areascope.session import load_table, scratch_path
 
 
@@ -66,9 +66,9 @@ def archived_pages(spark, tables_dir):
 
 def repeated_phrases(spark, tables_dir):
     """What stays of every document without the phrases that an earlier document has too."""
-    raise NotImplementedError
+    return phrases.drop_repeated_phrases(load_table(spark, tables_dir, "documents"), digests=True)
 
 
 def repeated_strings(spark, tables_dir):
     """What stays of every document without the byte strings that an earlier document has too."""
-    raise NotImplementedError
+    return suffixes.drop_repeated_strings(load_table(spark, tables_dir, "documents"), digests=True)
