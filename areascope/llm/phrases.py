@@ -119,7 +119,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             .mapInArrow(answer, "doc_id bigint, start int, mask bigint"))
 
 
-def _cover(starts: np.ndarray, length: int) -> list[int]:
+def _cover(starts: list[int], length: int) -> list[int]:
     """Of the windows at ``starts``, enough to cover all words that they cover."""
     chosen, last = [], None
     for i, start in enumerate(starts):
@@ -195,8 +195,7 @@ def drop_repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def run(batches):
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), words.text_bytes(batch.column(1))
-            starts = [sorted(s["start"] + i for s in own for i in range(63) if s["mask"] >> i & 1)
-                      for own in batch.column(2).to_pylist()]
+            starts = [own.tolist() for own in words.masked_places(batch.column(2))]
             done = []
             for a, b in words.batches_of(texts, 1 << 20):
                 done += remove_phrases(ids[a:b], texts[a:b], starts[a:b])

@@ -18,7 +18,29 @@ ANCHOR = 16
 PIECE = 60_000
 SENT = 1 << 16          # stretches sent at a time
 SENT_BYTES = 4 << 20
-SHARD_BYTES = 4 << 20   # of text in one suffix array
+SHARD_BYTES = 1 << 20   # of text in one suffix array
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, keys in order) of non-negative keys; ties keep their order.
+
+    Sorting key and position as one number is far faster than an argsort.
+    """
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << bits) - 1), packed >> bits
+
+
+def _names(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct keys, from 1."""
+    order, ordered = _sorted(keys)
+    names = np.empty(len(keys), np.int64)
+    names[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
+    return names
 
 
 def suffix_array(s: np.ndarray) -> np.ndarray:
@@ -38,39 +60,32 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
     two = np.arange(2, n, 3)
     sample = np.concatenate((one, two))
     base = int(padded.max()) + 1
-    if base < 1 << 21:
-        triples = (padded[sample] * base + padded[sample + 1]) * base + padded[sample + 2]
-    else:
-        pairs = np.unique(padded[sample] * base + padded[sample + 1], return_inverse=True)[1]
-        triples = pairs * base + padded[sample + 2]
-    order = np.argsort(triples, kind="stable")
-    ordered = triples[order]
-    names = np.empty(len(sample), np.int64)
-    names[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
+    pairs = padded[:-1] * base + padded[1:]
+    if base > 1 << 12:
+        pairs = _names(pairs)
+    names = _names(pairs[sample] * base + padded[sample + 2])
     if names.max() < len(sample):
-        order = suffix_array(names)
-        names[order] = np.arange(1, len(sample) + 1)
+        names[suffix_array(names)] = np.arange(1, len(sample) + 1)
+    size = len(sample) + 1
     rank = np.zeros(n + 4, np.int64)
     rank[sample] = names
     zero = np.arange(0, n, 3)
-    size = len(sample) + 1
-    by_one = padded[zero] * size + rank[zero + 1]
-    zero = zero[np.argsort(by_one, kind="stable")]
-    sorted_one, sorted_two = one[one < n], two
-    sorted_one = sorted_one[np.argsort(rank[sorted_one])]
-    sorted_two = sorted_two[np.argsort(rank[sorted_two])]
-    one_keys = padded[sorted_one] * size + rank[sorted_one + 1]
-    zero_one = padded[zero] * size + rank[zero + 1]
-    symbols = np.unique(np.concatenate((padded[sorted_two] * base + padded[sorted_two + 1],
-                                        padded[zero] * base + padded[zero + 1])), return_inverse=True)[1]
-    two_keys = symbols[:len(sorted_two)] * size + rank[sorted_two + 2]
-    zero_two = symbols[len(sorted_two):] * size + rank[zero + 2]
+    order, zero_one = _sorted(padded[zero] * size + rank[zero + 1])
+    zero = zero[order]
+    by_rank = np.zeros(size, np.int64)
+    by_rank[names] = sample
+    by_rank = by_rank[1:][by_rank[1:] < n]
+    kind = by_rank % 3
+    one, two = by_rank[kind == 1], by_rank[kind == 2]
+    one_zero = padded[one] * size + rank[one + 1]
+    two_zero, zero_two = (pairs[x] * size + rank[x + 2] for x in (two, zero))
+    at_one, at_two = np.flatnonzero(kind == 1), np.flatnonzero(kind == 2)
     out = np.empty(n, np.int64)
-    out[np.arange(len(zero)) + np.searchsorted(one_keys, zero_one) + np.searchsorted(two_keys, zero_two)] = zero
-    out[np.arange(len(sorted_one)) + np.searchsorted(zero_one, one_keys)
-        + np.searchsorted(rank[sorted_two], rank[sorted_one])] = sorted_one
-    out[np.arange(len(sorted_two)) + np.searchsorted(zero_two, two_keys)
-        + np.searchsorted(rank[sorted_one], rank[sorted_two])] = sorted_two
+    less_one, less_two = np.searchsorted(one_zero, zero_one), np.searchsorted(two_zero, zero_two)
+    out[np.arange(len(zero)) + less_one + less_two] = zero
+    # A zero suffix comes before those of a class that it does not come after.
+    out[at_one + np.cumsum(np.bincount(less_one, minlength=len(one) + 1))[:len(one)]] = one
+    out[at_two + np.cumsum(np.bincount(less_two, minlength=len(two) + 1))[:len(two)]] = two
     return out
 
 
@@ -184,7 +199,7 @@ def _exchange(docs: DataFrame, send, answer, schema: str) -> DataFrame:
 
 
 def shared_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, size) of the stretches whose anchor another document has too.
+    """(doc_id, start, size, anchor) of the stretches whose anchor another document has too.
 
     Only these can hold a string that occurs in two documents. A few strings
     more come through, since anchors are compared by 32 bits of their hash.
@@ -205,10 +220,10 @@ def shared_stretches(docs: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.concatenate(([True], anchor[order][1:] != anchor[order][:-1])))
         least, most = (f.reduceat(ids[order], first) for f in (np.minimum, np.maximum))
         shared = order[np.repeat(least != most, np.diff(np.concatenate((first, [len(order)]))))]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[shared]), pa.array(place[shared].astype(np.int32)),
-                                          pa.array(size[shared].astype(np.int32))], ["doc_id", "start", "size"])
+        columns = ids[shared], place[shared].astype(np.int32), size[shared].astype(np.int32), anchor[shared].astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "size", "anchor"])
 
-    return _exchange(docs, send, answer, "doc_id bigint, start int, size int")
+    return _exchange(docs, send, answer, "doc_id bigint, start int, size int, anchor bigint")
 
 
 def repeated_strings(shared: DataFrame) -> DataFrame:
@@ -220,42 +235,29 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
     """
     def send(batches, buckets):
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), words.text_bytes(batch.column(1))
-            found = []
-            for doc, text, own in zip(ids, texts, batch.column(2).to_pylist()):
-                for s in own:
-                    found.append((doc, s["start"], s["size"], text[s["start"]:s["start"] + s["size"] + STRING - 1]))
-                    if len(found) == SENT:
-                        yield pack(found, buckets)
-                        found = []
-            if found:
-                yield pack(found, buckets)
-
-    def pack(found, buckets):
-        ids, starts, sizes, texts = zip(*found)
-        # The least anchor of a stretch is that of all its strings.
-        anchor = np.array([anchors_of(texts)]).ravel()
-        order, parts = _by_bucket(anchor, buckets)
-        columns = (np.array(ids, np.int64)[order], np.array(starts, np.uint32)[order], np.array(sizes, np.uint8)[order])
-        turn = order.tolist()
-        return [(k, [c[i:j].tobytes() for c in columns] + [b"".join([texts[t] for t in turn[i:j]])]) for k, i, j in parts]
-
-    def anchors_of(texts):
-        out = np.empty(len(texts), np.uint64)
-        for a, b in words.batches_of(list(texts), PIECE):
-            piece, _, _, anchor = stretches(list(texts[a:b]))
-            out[a + piece[::-1]] = anchor[::-1]
-        return out
+            texts = words.text_bytes(batch.column(1))
+            cuts, (start, size, anchor) = words.lists(batch.column(2), "start", "size", "anchor")
+            owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
+            ids = batch.column(0).to_numpy()[owner]
+            for a in range(0, len(owner), SENT):
+                part = slice(a, a + SENT)
+                order, parts = _by_bucket(anchor[part].astype(np.uint64), buckets)
+                own, first, count = owner[part][order], start[part][order], size[part][order]
+                cut = [texts[t][i:j] for t, i, j in zip(own.tolist(), first.tolist(), (first + count + STRING - 1).tolist())]
+                columns = (ids[part][order], first.astype(np.uint32), count.astype(np.uint8),
+                           anchor[part][order].astype(np.uint32))
+                yield [(k, [c[i:j].tobytes() for c in columns] + [b"".join(cut[i:j])]) for k, i, j in parts]
 
     def answer(parts):
-        ids, starts, sizes = map(np.frombuffer, parts[:3], (np.int64, np.uint32, np.uint8))
+        ids, starts, sizes, anchors = map(np.frombuffer, parts[:4], (np.int64, np.uint32, np.uint8, np.uint32))
         ends = np.cumsum(sizes.astype(np.int64) + STRING - 1).tolist()
         known: dict[bytes, int] = {}
-        kind = np.fromiter((known.setdefault(parts[3][a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, len(ids))
+        kind = np.fromiter((known.setdefault(parts[4][a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, len(ids))
         least = np.full(len(known), np.iinfo(np.int64).max)
         np.minimum.at(least, kind, ids)
         texts = list(known)
-        anchor = anchors_of(texts)
+        anchor = np.empty(len(texts), np.uint32)
+        anchor[kind] = anchors
         order = np.argsort(anchor, kind="stable")
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         # Strings meet only under their anchor, so a suffix array may end between two anchors.
@@ -320,7 +322,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bare = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     named = bare.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     shared = measure(shared_stretches(named), "shared-stretches").df
-    _, candidates = with_stretches(shared, "start", "size")
+    _, candidates = with_stretches(shared, "start", "size", "anchor")
     ids, cut = with_stretches(measure(repeated_strings(candidates), "repeated-strings").df, "start", "mask")
     whole = join_small(bare, ids, "doc_id", "left_anti").withColumn(
         "stretches", F.array().cast("array<struct<start:int,mask:bigint>>"))
@@ -328,8 +330,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def run(batches):
         for batch in batches:
             rows = []
-            for text, own in zip(words.text_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                starts = np.array(sorted(s["start"] + i for s in own for i in range(63) if s["mask"] >> i & 1), np.int64)
+            for text, starts in zip(words.text_bytes(batch.column(1)), words.masked_places(batch.column(2))):
                 spans = spans_of(starts)
                 kept = b"".join(text[a:b] for a, b in zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(text)]))
                 rows.append((len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest() if digests else kept))

@@ -84,3 +84,19 @@ def text_bytes(column) -> list[bytes]:
 
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return [t or b"" for t in column.cast(kind).to_pylist()]
+
+
+def lists(column, *fields: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The cuts between the rows of an Arrow list-of-structs column, and the fields of all entries."""
+    cuts = column.offsets.to_numpy().astype(np.int64)
+    entries = column.flatten()
+    return cuts - cuts[0], [entries.field(name).to_numpy(zero_copy_only=False) for name in fields]
+
+
+def masked_places(column) -> list[np.ndarray]:
+    """For each row of entries (start, mask), the sorted places start + i of all bits i of the masks."""
+    cuts, (start, mask) = lists(column, "start", "mask")
+    bits = np.unpackbits(mask.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    entry, bit = np.nonzero(bits)
+    place, cuts = start[entry].astype(np.int64) + bit, np.searchsorted(entry, cuts)
+    return [np.sort(place[a:b]) for a, b in zip(cuts, cuts[1:])]
