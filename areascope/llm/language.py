@@ -187,8 +187,10 @@ def best_path(scores: np.ndarray, cuts: np.ndarray, switch: float) -> np.ndarray
 def label(texts: list[str | None], model: Model) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
     """(language, score, spans) of each text; see ``identify``."""
     held = [t or "" for t in texts]
+    if not model.languages:
+        return [(UNKNOWN, 0.0, [])] * len(texts)
     starts, stops, owner, scores = word_scores(held, model)
-    if not len(starts) or not model.languages:
+    if not len(starts):
         return [(UNKNOWN, 0.0, [])] * len(texts)
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
     path = best_path(scores, cuts, model.switch)

@@ -121,8 +121,8 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     number of rows stay. Null texts stay null.
     """
     spans = find_secrets(docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text")),
-                         "_row", "_text")
-    text = F.col("doc_id")[text_col]
+                         "_row", "_text").select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    text = F.col(f"_row.`{text_col}`")
 
     def step(state, span):
         fresh = span["start"] >= state["at"]
@@ -131,7 +131,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), pieces.alias("pieces"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    masked = F.aggregate("spans", start, step,
+    masked = F.aggregate("_spans", start, step,
                          lambda s: F.concat(F.array_join(s["pieces"], ""), text.substr(s["at"] + 1, F.char_length(text))))
-    clean = F.when(F.size("spans") > 0, masked).otherwise(text)
-    return spans.select(*[(clean if c == text_col else F.col("doc_id")[c]).alias(c) for c in docs.columns])
+    clean = F.when(F.size("_spans") > 0, masked).otherwise(text)
+    return spans.select(*[(clean if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
