@@ -164,6 +164,12 @@ def report_staleness_check(spark, tables_dir, target_modified: dt.datetime | Non
     return report.report_staleness(Inputs(spark, tables_dir).scanned, target_modified)
 
 
+def report_folder_staleness(spark, tables_dir, target_modified: dt.datetime | None = None):
+    """Whether the combined report must be rebuilt, from the listing of the downloaded files."""
+    from areascope.session import load_table
+    return report.file_staleness(load_table(spark, tables_dir, "report_files"), target_modified)
+
+
 def report_load_audit(spark, tables_dir, table: str | None = None):
     """Per report file: lines arrived, repeated, lacking name or stage, kept.
 
@@ -349,7 +355,7 @@ def area_color_bands(spark, tables_dir):
 
 def area_hover_text(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    return areas.area_hover_text(inp.layers, areas.ics_highlight(inp.ics_counts))
+    return areas.area_hover_text(inp.la, inp.lsoa, inp.ics)
 
 
 def lsoa_metric_quantiles_approx(spark, tables_dir):
@@ -424,6 +430,11 @@ def odata_project_history(spark, tables_dir, table: str | None = None):
     return register.merge_history(spark, Inputs(spark, tables_dir).responses, table)
 
 
+def odata_stage_durations(spark, tables_dir):
+    """How long each project of the register stayed at each stage."""
+    return register.stage_durations(register.odata_project_history(Inputs(spark, tables_dir).responses))
+
+
 def odata_report_reconcile(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
     return register.odata_report_reconcile(register.odata_project_upsert(inp.responses), inp.scanned)

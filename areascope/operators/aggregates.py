@@ -1,4 +1,4 @@
-"""Aggregation operators: first-copy de-duplication, ordered lists, ranks."""
+"""Aggregation operators: counts, ordered lists, ranks."""
 
 from __future__ import annotations
 
@@ -12,17 +12,6 @@ from areascope.session import materialize
 LIST_BLOCK = 4096
 
 
-def dedup_first(df: DataFrame, content: list[str], order: list[str]) -> DataFrame:
-    """One row per distinct ``content`` (nulls equal), keeping the least ``order``.
-
-    A grouped minimum over a struct, so partial aggregation runs map-side and
-    no group needs its rows sorted.
-    """
-    best = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    return (df.groupBy(*content).agg(best)
-            .select(*content, *[F.col(f"_first.{c}").alias(c) for c in order]))
-
-
 def count_by(df: DataFrame, key: str, alias: str = "count") -> DataFrame:
     """Rows per non-null ``key``."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(alias))
@@ -83,4 +72,4 @@ def integer_range(spark, lo: int | None, hi: int | None, alias: str = "value") -
 
 def capped_max(col: Column, cap: int = 8) -> Column:
     """Largest value of ``col`` as an int, at least 0 and at most ``cap``."""
-    return F.least(F.greatest(F.max(col).cast("int"), F.lit(0)), F.lit(cap))
+    return F.least(F.greatest(F.max(col), F.lit(0)), F.lit(cap)).cast("int")

@@ -7,7 +7,7 @@ attached once, by code, when a layer needs polygons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.metrics import deprivation_label, equal_band, percent_of_total, row_total
@@ -189,27 +189,40 @@ def area_color_bands(layers: DataFrame) -> DataFrame:
                     deprivation_label(F.col("value"), n).alias("label")))
 
 
-# Metric names as shown in hover text.
-METRIC_TITLES = {"income_quintile": "Income deprivation quintile", "bame_pct": "BAME %",
-                 "pct_65_plus": "% aged 65+", "imd_decile": "IMD decile", "project_count": "Project Number"}
-
-
-def area_hover_text(layers: DataFrame, highlight: DataFrame) -> DataFrame:
-    """Hover text of each area on the choropleth and region highlight layers."""
-    titles = F.create_map(*[F.lit(x) for kv in METRIC_TITLES.items() for x in kv])
-    value_text = F.when(F.col("metric").isin("income_quintile", "imd_decile", "project_count"),
-                        F.col("value").cast("bigint").cast("string")).otherwise(F.col("value").cast("string"))
-    choropleth = layers.select(
-        "level", "area_key", "metric",
-        F.concat(F.lit("<b>"), F.coalesce("area_name", F.lit("")), F.lit("</b><br>"),
-                 F.coalesce(F.try_element_at(titles, F.col("metric")), F.col("metric")), F.lit(": "),
-                 F.coalesce(value_text, F.lit("No data"))).alias("hover"))
-    regions = highlight.select(
-        F.lit("ICS_HIGHLIGHT").alias("level"), F.col("code").alias("area_key"),
-        F.concat(F.lit("highlight:"), F.col("selected_ics")).alias("metric"),
-        F.concat(F.lit("<b>"), F.col("name"), F.lit("</b>"),
-                 F.when(F.col("flag") == 1, F.lit("<br>Selected")).otherwise(F.lit(""))).alias("hover"))
-    return choropleth.unionByName(regions)
+# Labels of the metrics in hover text, by map level.
+HOVER_LABELS = {("LA", "income_quintile"): "IncDep Quintile: ", ("LA", "bame_pct"): "% BAME: ",
+                ("LA", "pct_65_plus"): "Over 65 %: ", ("LSOA", "imd_decile"): "IMD Decile: ",
+                ("LSOA", "bame_pct"): "% BAME: ", ("LSOA", "pct_65_plus"): "Population over 65: "}
+
+
+def plain_number(value: Column) -> Column:
+    """The shortest decimal text of a double, without exponent and without a point for whole numbers."""
+    text = value.cast("string")
+    spelled = F.when(text.contains("E"), text.cast("decimal(38,18)").cast("string")).otherwise(text)
+    return F.when(value == 0, F.lit("0")).when(spelled.contains("."), F.regexp_replace(spelled, "\\.?0+$", "")).otherwise(spelled)
+
+
+def area_hover_text(la: DataFrame, lsoa: DataFrame, ics: DataFrame) -> DataFrame:
+    """Hover text of each area on the choropleth and region highlight layers.
+
+    Regions show their project count and list, other areas a labelled value.
+    An area without a name or value has no text.
+    """
+    layers = area_layers(la, lsoa, ics).where(F.col("level") != "ICS")
+    labels = F.create_map(*[F.lit(x) for (level, metric), said in HOVER_LABELS.items() for x in (f"{level} {metric}", said)])
+    label = F.element_at(labels, F.concat_ws(" ", "level", "metric"))
+    title = lambda name: F.concat(F.lit("<b>"), name, F.lit("</b><br>"))
+    choropleth = layers.select("level", "area_key", "metric", F.concat(
+        title(F.col("area_name")), F.lit("<br>"), label, plain_number(F.col("value"))).alias("hover"))
+    regions = ics.select(F.lit("ICS").alias("level"), F.col("code").alias("area_key"), "name", F.concat(
+        title(F.col("name")), F.lit("Project Number: "), F.col("project_count").cast("string"), F.lit("<br><br>"),
+        F.col("projects")).alias("hover"))
+    chosen = ics_highlight(ics).select(F.col("name").alias("_name"), F.col("code").alias("_code"),
+                                       F.col("selected_ics").alias("metric")).distinct()
+    highlights = regions.join(chosen, F.col("name").eqNullSafe(F.col("_name")) & F.col("area_key").eqNullSafe(F.col("_code")))
+    columns = ["level", "area_key", "metric", "hover"]
+    return (choropleth.unionByName(regions.withColumn("metric", F.lit("project_count")).select(columns))
+            .unionByName(highlights.select(columns)))
 
 
 QUANTILE_METRICS = ["bame_pct", "pct_65_plus", "population", "imd_decile"]

@@ -106,6 +106,24 @@ def odata_project_history(responses: DataFrame) -> DataFrame:
     return close_versions(history_versions(project_records(responses)))
 
 
+def stage_durations(history: DataFrame) -> DataFrame:
+    """One row per stay of a project at a stage: consecutive versions with the same stage text.
+
+    ``history`` is that of ``odata_project_history``. A project that returns to a
+    stage has two stays; a current one has no end and no duration.
+    """
+    own = Window.partitionBy("project_id").orderBy("valid_from")
+    entered = (F.row_number().over(own) == 1) | ~F.col("stage_name").eqNullSafe(F.lag("stage_name").over(own))
+    stays = history.withColumn("_new", entered.cast("int")).withColumn("_stay", F.sum("_new").over(own))
+    last = F.max(F.struct("valid_from", "valid_to", "portfolio_name", "project_name")).alias("_last")
+    found = stays.groupBy("project_id", "_stay", "stage_name").agg(
+        F.min("valid_from").alias("entered_at"), last, F.count("*").alias("versions"))
+    left = F.col("_last.valid_to")
+    micros = F.unix_micros(left.cast("timestamp")) - F.unix_micros(F.col("entered_at").cast("timestamp"))
+    return found.select("project_id", "entered_at", left.alias("left_at"), "stage_name", "_last.portfolio_name",
+                        "_last.project_name", "versions", (micros / F.lit(86_400_000_000.0)).alias("days"))
+
+
 def merge_history(spark, responses: DataFrame, table: str) -> DataFrame:
     """Merge new records into the stored version table and close superseded versions."""
     from areascope.sources import store
@@ -182,6 +200,20 @@ SELECT project_id, modified_on AS valid_from,
 FROM v WHERE vk = 1"""
 
 
+STAGE_DURATIONS_SQL = f"""WITH history AS ({ODATA_PROJECT_HISTORY_SQL}),
+marked AS (
+  SELECT *, row_number() OVER own = 1 OR stage_name IS DISTINCT FROM lag(stage_name) OVER own AS entered
+  FROM history WINDOW own AS (PARTITION BY project_id ORDER BY valid_from)),
+stays AS (SELECT *, sum(entered::INT) OVER (PARTITION BY project_id ORDER BY valid_from) AS stay FROM marked)
+SELECT project_id, min(valid_from) AS entered_at,
+       CASE WHEN bool_or(is_current) THEN NULL ELSE max(valid_to) END AS left_at, any_value(stage_name) AS stage_name,
+       last(portfolio_name ORDER BY valid_from) AS portfolio_name, last(project_name ORDER BY valid_from) AS project_name,
+       count(*) AS versions,
+       (epoch_us(CASE WHEN bool_or(is_current) THEN NULL ELSE max(valid_to) END) - epoch_us(min(valid_from)))
+         / 86400000000.0 AS days
+FROM stays GROUP BY project_id, stay"""
+
+
 def _reconcile_sql() -> str:
     from areascope.plans.report import SCANNED_CTE
     trim = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.stages import (NOT_AVAILABLE, STAGE_LABELS, label_of, project_ended,
@@ -24,22 +24,16 @@ CONTENT = ["portfolio", "name", "project_name", "stage", "interest", "why_import
 COMBINED_COLUMNS = [*CONTENT, "source_file", "line_no"]
 
 
-LINE_BITS = 32
+# A line's place among all files is file rank * FILE_STEP + line number; line numbers are below 2**63.
+FILE_STEP = "10000000000000000000BD"
 
 
 def file_ranks(scanned: DataFrame) -> Measured:
     """Each distinct source file with its 0-based rank in code-point order.
 
-    The files are written and counted first; a set within the broadcast
-    bound is ranked by a plain window over the written rows, a larger one by
-    the distributed rank.
+    The rank is distributed, so no task sorts all files.
     """
-    files = measure(scanned.select("source_file").distinct(), "source-files")
-    if files.fits():
-        order = Window.orderBy("source_file")
-        ranked = files.df.withColumn("file_rank", (F.row_number().over(order) - 1).cast("int"))
-        return Measured(ranked, files.rows, files.size)
-    spread = files.df.select(F.lit(0).alias("_g"), "source_file")
+    spread = scanned.select(F.lit(0).alias("_g"), "source_file")
     return measure(positions(spread, "_g", "source_file", "file_rank").drop("_g"), "file-ranks")
 
 
@@ -51,17 +45,16 @@ def combined_report(scanned: DataFrame) -> DataFrame:
     (source_file, line_no); copies in different portfolios both stay.
 
     The first copy is found by a hash aggregation over the content with the
-    minimum of one number per line, (file rank << 32) + line_no, where the
-    file rank orders the (few) distinct source files. Line numbers must stay
-    below 2**32 within a file.
+    minimum of one decimal number per line, which holds the rank of its source
+    file and the line number in full.
     """
     ranks = file_ranks(scanned)
     qualified = scanned.withColumn("project_name", qualify_name(F.col("portfolio"), F.col("project_name")))
     keyed = join_small(qualified, ranks, "source_file").withColumn(
-        "_ord", F.shiftleft(F.col("file_rank").cast("long"), LINE_BITS) + F.col("line_no"))
+        "_ord", F.expr(f"cast(file_rank * {FILE_STEP} + line_no as decimal(38,0))"))
     first = keyed.groupBy(*CONTENT).agg(F.min("_ord").alias("_ord"))
-    first = first.withColumn("file_rank", F.shiftright("_ord", LINE_BITS).cast("int")).withColumn(
-        "line_no", F.col("_ord").bitwiseAND(F.lit((1 << LINE_BITS) - 1)))
+    first = first.withColumn("file_rank", F.expr(f"cast(_ord div {FILE_STEP} as int)")).withColumn(
+        "line_no", F.expr(f"cast(_ord % {FILE_STEP} as bigint)"))
     return join_small(first, ranks, "file_rank").select(*COMBINED_COLUMNS)
 
 
@@ -94,11 +87,27 @@ def report_staleness(scanned: DataFrame, target_modified: dt.datetime | None) ->
     return newest.select("newest_report", target.alias("target_modified"), rebuild.alias("rebuild"))
 
 
+def file_staleness(files: DataFrame, target_modified: dt.datetime | None = None) -> DataFrame:
+    """One row: how many files there are, the newest of them and whether to rebuild.
+
+    ``files`` has source_file and file_modified of every file, whatever it
+    holds. Of equally new files the least name counts. Equal times need no
+    rebuild, and neither does an empty folder.
+    """
+    newest = F.min(F.struct((-F.unix_micros(F.col("file_modified").cast("timestamp"))).alias("age"), "source_file", "file_modified"))
+    found = files.agg(F.count("*").alias("files"), newest.alias("_newest"))
+    modified = F.col("_newest.file_modified").cast("timestamp")
+    target = F.lit(target_modified).cast("timestamp")
+    rebuild = (F.col("files") > 0) & (target.isNull() | (modified > target))
+    return found.select("files", F.col("_newest.source_file").alias("newest_file"), modified.alias("newest_modified"),
+                        target.alias("target_modified"), F.coalesce(rebuild, F.lit(False)).alias("rebuild"))
+
+
 def report_folder_staleness(spark: SparkSession, folder: str,
                             target_modified: dt.datetime | None) -> DataFrame:
     """The staleness row for a folder of CSV exports, from its file listing alone."""
     from areascope.sources.reports import list_files
-    times = [(dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None),) for _, ms in list_files(spark, folder)]
+    times = [(dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc),) for _, ms in list_files(spark, folder)]
     listing = spark.createDataFrame(times, "file_modified timestamp")
     return report_staleness(listing, target_modified)
 
@@ -188,11 +197,11 @@ def selector_lists(cleaned: DataFrame) -> DataFrame:
     return positions(values, "kind", "value")
 
 
-def scanned_reports(report_lines: DataFrame) -> DataFrame:
-    return report_folder_scan(report_lines)
-
-
 # ---------------------------------------------------------- reference SQL
+FILE_STALENESS_SQL = """SELECT count(*) AS files, arg_min(source_file, (-epoch_us(file_modified), source_file)) AS newest_file,
+       max(file_modified) AS newest_modified, CAST(NULL AS TIMESTAMP) AS target_modified, count(*) > 0 AS rebuild
+FROM report_files"""
+
 # Plain SQL statements of the same results over tables registered under their
 # input names, written as brute force (window de-duplication, no indexes).
 

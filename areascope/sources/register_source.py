@@ -21,7 +21,7 @@ def _record(rec: dict) -> tuple:
     for field in RECORD_SCHEMA.fields:
         v = rec.get(field.name)
         if field.name == "ModifiedOn" and isinstance(v, str):
-            v = dt.datetime.fromisoformat(v.replace("Z", "+00:00")).replace(tzinfo=None)
+            v = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
         out.append(v)
     return tuple(out)
 
@@ -39,7 +39,7 @@ class RegisterReader(DataSourceReader):
     def read(self, partition):
         import urllib.request
         entity = self.entities[partition.value]
-        requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        requested = dt.datetime.now(dt.timezone.utc)
         status, body = fetch_entity(self.url, entity, self.user, self.password,
                                     opener=self.opener or urllib.request.urlopen)
         context, records = parse_body(body) if status == 200 else (None, None)

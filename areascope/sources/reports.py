@@ -8,10 +8,13 @@ header so that columns bind by name, never by position.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areascope.operators.joins import join_small
 from areascope.functions.text import file_stem, null_na_tokens
 
 REPORT_TEXT_COLUMNS = ["name", "project_name", "stage", "interest", "why_important"]
@@ -96,6 +99,8 @@ def scan_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType |
              header: bool = True) -> DataFrame:
     """Read headed CSV files; all columns are strings unless a schema is given.
 
+    Missing-value tokens such as ``N/A`` become null in string columns.
+
     Quoted values may hold line breaks (multi-line records), so a file is
     read by one task; parallelism comes from the number of files.
     """
@@ -103,7 +108,9 @@ def scan_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType |
               .option("escape", '"').option("mode", "PERMISSIVE"))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(paths)
+    read = reader.csv(paths)
+    texts = [f.name for f in read.schema.fields if isinstance(f.dataType, T.StringType)]
+    return read.withColumns({name: null_na_tokens(F.col(f"`{name}`")) for name in texts})
 
 
 def scan_report_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +132,7 @@ def scan_report_folder(spark: SparkSession, folder: str) -> DataFrame:
                                   "source_file string, modified_ms long")
     parts = []
     for header, paths in sorted(groups.items()):
-        columns = [c.strip().strip('"') for c in header.split(",")]
+        columns = [c.strip() for c in next(csv.reader([header]), [])]
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
         raw = (scan_csv(spark, paths, schema)
                .withColumn("source_file", F.concat(F.lit(folder.rstrip("/") + "/"),
@@ -143,7 +150,7 @@ def scan_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     # task; numbering its lines there adds no skew the read did not have.
     order = Window.partitionBy("source_file").orderBy("_row")
     lines = (lines.withColumn("line_no", F.row_number().over(order).cast("long"))
-             .join(F.broadcast(times), "source_file")
+             .transform(lambda rows: join_small(rows, times, "source_file"))
              .withColumn("file_modified", F.timestamp_millis(F.col("modified_ms")))
              .drop("_row", "modified_ms"))
     return report_folder_scan(lines)

@@ -65,11 +65,11 @@ def read_latest(spark: SparkSession, base: str, schema=None) -> DataFrame | None
 
 
 def modified_time(spark: SparkSession, base: str):
-    """Commit time (UTC datetime) of the newest version at ``base``, or None."""
+    """Commit time (datetime with its zone, UTC) of the newest version at ``base``, or None."""
     import datetime as dt
     version = latest_version(spark, base)
     if version is None:
         return None
     fs, hpath = _fs(spark, version_path(base, version) + "/_SUCCESS")
     ms = fs.getFileStatus(hpath).getModificationTime()
-    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)

@@ -1,8 +1,9 @@
-"""Micro-batch merge into a published table, exactly once per batch.
+"""Micro-batch merge into a published table.
 
-Each micro-batch's changes are merged with the table's newest version and
-written as version ``<batch id>``. A batch whose version is already
-committed is skipped, so a batch replayed after a restart changes nothing.
+Each micro-batch's changes replace the rows with the same key in the table's
+newest version, and the result becomes the next version. Merging a batch a
+second time gives the same table, so a batch that is replayed after a stop,
+or by a stream with a new checkpoint, neither loses nor repeats a row.
 Progress of the source and of the stateful operators is kept by Structured
 Streaming in the query's checkpoint location.
 """
@@ -14,17 +15,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.session import release, write_scratch
 from areascope.sources import store
 
 
 def merge_into(base: str, key: list[str], null_safe: bool = False,
                prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function replacing rows of ``base`` by ``key``."""
+    """A foreachBatch function replacing rows of ``base`` by ``key``.
+
+    The batch is always read, also when it is a replay, since the stream's
+    state is committed by reading it; it is computed once.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in store.committed_versions(spark, base):
-            return
-        changes = prepare(batch) if prepare else batch
+        written = write_scratch(prepare(batch) if prepare else batch, "stream-batch")
+        changes = spark.read.parquet(written)
         current = store.read_latest(spark, base)
         if current is None:
             merged = changes
@@ -35,14 +40,8 @@ def merge_into(base: str, key: list[str], null_safe: bool = False,
             else:
                 kept = current.join(changes.select(*key), key, "left_anti")
             merged = kept.unionByName(changes.select(*current.columns))
-        store.publish(merged, base, version=batch_id)
-    return run
-
-
-def append_batch(base: str, prepare: Callable[[DataFrame], DataFrame]):
-    """A foreachBatch function writing each batch's rows as their own part."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch).write.mode("overwrite").parquet(f"{base}/batch={batch_id:012d}")
+        store.publish(merged, base)
+        release(spark, written)
     return run
 
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["report_rows", "organisations", "ics_locations", "boundaries", "lsoa_ethnicity", "lsoa_age",
-          "lsoa_imd", "la_imd", "la_population", "la_ethnicity", "odata_responses"]
+          "lsoa_imd", "la_imd", "la_population", "la_ethnicity", "odata_responses", "report_files"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,3 +29,14 @@ def test_positions_rank_within_each_group(spark):
     want = sorted((g, v, i) for g in ("a", "b", "c")
                   for i, v in enumerate(sorted({v for gg, v in rows if gg == g})))
     assert got == want
+
+
+def test_components_of_a_long_chain_and_large_counts(spark):
+    from pyspark.sql import functions as F
+
+    from areascope.operators.aggregates import capped_max
+    from areascope.operators.components import connected_components
+    chain = [(f"{i:03d}", f"{i + 1:03d}") for i in range(40)] + [("x", "x"), ("y", None)]
+    got = {r["name"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "src string, dst string")).collect()}
+    assert got == {**{f"{i:03d}": "000" for i in range(41)}, "x": "x"}
+    assert spark.createDataFrame([(3_000_000_000,)], "n bigint").select(capped_max(F.col("n"))).first()[0] == 8

@@ -26,6 +26,8 @@ CASES = {
     "organisation_point_hover": organisations.ORGANISATION_POINT_HOVER_SQL,
     "organisation_count_legend": organisations.ORGANISATION_COUNT_LEGEND_SQL,
     "org_name_captures": organisations.ORG_NAME_CAPTURES_SQL,
+    "report_folder_staleness": report.FILE_STALENESS_SQL,
+    "odata_stage_durations": register.STAGE_DURATIONS_SQL,
     "name_capture_components": organisations.NAME_CAPTURE_COMPONENTS_SQL,
     "unlocated_organisations": organisations.UNLOCATED_ORGANISATIONS_SQL,
     "organisation_location_check": organisations.ORGANISATION_LOCATION_CHECK_SQL,

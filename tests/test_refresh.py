@@ -64,3 +64,40 @@ def test_boundary_cache_second_run_converts_nothing(spark, workdir):
     parsed = {(r["source_file"], r["feature_no"]): (r["geom_type"], r["coordinates"])
               for r in geojson.geojson_feature_scan(boundary_rows(spark, T1, T1)).collect()}
     assert stored == parsed
+
+
+def test_line_numbers_keep_their_file_however_large(spark):
+    rows = [("exports/a/A.csv", 2 ** 32 + 5, T1, "Trust A", "Alpha", "1", None, None),
+            ("exports/a/A.csv", 2 ** 63 - 1, T1, "Trust B", "Alpha", "1", None, None),
+            ("exports/a/B.csv", 7, T1, "Trust C", "Beta", "1", None, None)]
+    got = report.combined_report(report_folder_scan(spark.createDataFrame(rows, REPORT_LINE_SCHEMA)))
+    assert {(r["name"], r["source_file"], r["line_no"]) for r in got.collect()} == {(r[3], r[0], r[1]) for r in rows}
+
+
+def test_stored_times_do_not_depend_on_the_time_zone(spark, workdir):
+    import os
+    import time
+    table = f"{workdir}/combined"
+    report.refresh_combined_report(spark, lines(spark, T1), table, None)
+    written = store.modified_time(spark, table)
+    before = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        for hours, rebuild in ((1, True), (-1, False)):
+            files = spark.createDataFrame([("a.csv", written + dt.timedelta(hours=hours))],
+                                          "source_file string, file_modified timestamp")
+            assert report.file_staleness(files, written).first()["rebuild"] is rebuild
+            assert report.report_staleness(files, written).first()["rebuild"] is rebuild
+    finally:
+        os.environ["TZ"] = before or "UTC"
+        time.tzset()
+
+
+def test_boundary_file_without_usable_features_loses_its_stored_copy(spark, workdir):
+    cache, later = f"{workdir}/cache", dt.datetime(2030, 1, 1)
+    broken = boundary_rows(spark, later, later).withColumn("feature", F.lit("{broken"))
+    assert boundaries.refresh_boundary_cache(spark, broken, f"{workdir}/first").count() == 0
+    boundaries.refresh_boundary_cache(spark, boundary_rows(spark, T1, T1), cache)
+    assert boundaries.refresh_boundary_cache(spark, broken, cache).count() == 0
+    assert boundaries.stored_boundary_scan(spark, cache).count() == 0

@@ -69,3 +69,15 @@ def test_folder_staleness_from_listing(spark, workdir):
     empty = os.path.join(workdir, "none")
     os.makedirs(empty)
     assert report.report_folder_staleness(spark, empty, None).first()["rebuild"] is False
+
+
+def test_quoted_comma_in_a_header_and_missing_value_tokens(spark, workdir):
+    import os
+
+    from areascope.sources.reports import scan_csv, scan_report_folder
+    os.makedirs(f"{workdir}/r")
+    with open(f"{workdir}/r/Local.csv", "w") as f:
+        f.write('"Ref, old",Name,ProjectName,Stage\n7,Trust A,Alpha,N/A\n')
+    row = scan_report_folder(spark, f"{workdir}/r").first()
+    assert (row["name"], row["project_name"], row["stage"]) == ("Trust A", "Alpha", None)
+    assert tuple(scan_csv(spark, f"{workdir}/r/Local.csv").first()) == ("7", "Trust A", "Alpha", None)

@@ -66,3 +66,30 @@ def test_register_stream_ignores_late_responses(spark, workdir, data_dir):
     bad = spark.read.parquet(f"{workdir}/q")
     assert bad.where(F.col("status_code") == 200).count() == 0
     assert bad.count() == responses.where(F.col("status_code") != 200).count()
+
+
+def key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def test_stop_before_the_commit_record_loses_nothing(spark, workdir):
+    rows = made_up_lines(seed=11)
+    source = split_files(spark, rows, f"{workdir}/in", 3)
+    table, ck = f"{workdir}/combined", f"{workdir}/ck"
+    want = sorted(map(tuple, srep.ingest_reports(spark, source, table, ck, files_per_batch=1).collect()), key=key)
+    commits = sorted(f for f in os.listdir(f"{ck}/commits") if f.isdigit())
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    got = srep.ingest_reports(spark, source, table, ck, files_per_batch=1)
+    assert sorted(map(tuple, got.collect()), key=key) == want
+
+
+def test_new_checkpoint_over_an_old_table_takes_in_new_rows(spark, workdir):
+    rows = made_up_lines(seed=12)
+    old = split_files(spark, rows[:200], f"{workdir}/old", 2)
+    srep.ingest_reports(spark, old, f"{workdir}/t", f"{workdir}/ck1")
+    new = split_files(spark, rows, f"{workdir}/new", 2)
+    got = srep.ingest_reports(spark, new, f"{workdir}/t", f"{workdir}/ck2")
+    want = report.combined_report(report_folder_scan(spark.createDataFrame(rows, REPORT_LINE_SCHEMA)))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
