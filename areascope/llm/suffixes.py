@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -246,13 +247,15 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
                 cut = [texts[t][i:j] for t, i, j in zip(own.tolist(), first.tolist(), (first + count + STRING - 1).tolist())]
                 columns = (ids[part][order], first.astype(np.uint32), count.astype(np.uint8),
                            anchor[part][order].astype(np.uint32))
-                yield [(k, [c[i:j].tobytes() for c in columns] + [b"".join(cut[i:j])]) for k, i, j in parts]
+                yield [(k, [c[i:j].tobytes() for c in columns] 
+                             + [zstandard.compress(b"".join(cut[i:j]))]) for k, i, j in parts]
 
     def answer(parts):
         ids, starts, sizes, anchors = map(np.frombuffer, parts[:4], (np.int64, np.uint32, np.uint8, np.uint32))
+        sent = zstandard.ZstdDecompressor().stream_reader(parts[4], read_across_frames=True).read()
         ends = np.cumsum(sizes.astype(np.int64) + STRING - 1).tolist()
         known: dict[bytes, int] = {}
-        kind = np.fromiter((known.setdefault(parts[4][a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, len(ids))
+        kind = np.fromiter((known.setdefault(sent[a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, len(ids))
         least = np.full(len(known), np.iinfo(np.int64).max)
         np.minimum.at(least, kind, ids)
         texts = list(known)
