@@ -41,7 +41,7 @@ def test_near_duplicates_match_comparing_all_pairs(docs, corpus):
     component = {}
     for first in sorted(prints):
         reached = [first]
-        while reached and first not in component or reached:
+        while reached:
             at = reached.pop()
             if at not in component:
                 component[at] = first if first not in component else component[first]
