@@ -20,6 +20,13 @@ from areascope.sources import geojson, odata, reports, wkb
 from areascope.operators import geometry
 
 
+def _set_aside(rows: DataFrame, table: str | None, label: str) -> None:
+    """Publish rows that a job could not use at ``table``, or in a new folder below the shared one."""
+    from areascope.session import scratch_path
+    from areascope.sources import store
+    store.publish(rows, table or scratch_path(rows.sparkSession, label))
+
+
 class Inputs:
     """Lazily loaded input tables and the shared intermediate results."""
 
@@ -234,8 +241,10 @@ def organisation_count_legend(spark, tables_dir):
     return organisations.organisation_count_legend(Inputs(spark, tables_dir).points)
 
 
-def org_name_captures(spark, tables_dir):
+def org_name_captures(spark, tables_dir, invalid: str | None = None):
+    """Names that take in other names' lines; names that are no valid patterns are published at ``invalid``."""
     inp = Inputs(spark, tables_dir)
+    _set_aside(organisations.capture_report(inp.rows), invalid, "invalid-patterns")
     return organisations.org_name_captures(inp.rows, inp.fixed, inp.name_pairs)
 
 
@@ -382,8 +391,11 @@ def quintile_project_summary(spark, tables_dir):
 
 # --------------------------------------------------------------- boundaries
 
-def geojson_feature_scan(spark, tables_dir):
-    return Inputs(spark, tables_dir).features
+def geojson_feature_scan(spark, tables_dir, quarantine: str | None = None):
+    """All parsed boundary features; unusable ones are published at ``quarantine`` with the reason."""
+    inp = Inputs(spark, tables_dir)
+    _set_aside(geojson.boundary_quarantine(inp.table("boundaries")), quarantine, "boundary-quarantine")
+    return inp.features
 
 
 def boundary_quarantine(spark, tables_dir):
@@ -400,8 +412,11 @@ def boundary_geometry_stats(spark, tables_dir):
 
 # ------------------------------------------------------------------ register
 
-def odata_project_fetch(spark, tables_dir):
-    return odata.odata_project_fetch(Inputs(spark, tables_dir).responses)
+def odata_project_fetch(spark, tables_dir, quarantine: str | None = None):
+    """All records of valid Project responses; the other responses are published at ``quarantine``."""
+    responses = Inputs(spark, tables_dir).responses
+    _set_aside(odata.quarantined_responses(responses, "Project"), quarantine, "response-quarantine")
+    return odata.odata_project_fetch(responses)
 
 
 def odata_project_upsert(spark, tables_dir, table: str | None = None):

@@ -1,9 +1,10 @@
 """Polygon measures and point-in-polygon joins, as Spark expressions.
 
-Containment uses a grid index: each polygon is listed under every grid cell
-its bounding box touches, each point under its own cell, and the equi-join
-on the cell leaves only nearby pairs for the exact even-odd ray test. The
-test itself is a higher-order expression over the ring arrays, so it runs
+Containment uses a grid index: the key of each polygon is listed under every
+grid cell its bounding box touches, each point under its own cell, and the
+equi-join on the cell leaves only nearby pairs. Only these are joined with the
+coordinates for the exact even-odd ray test, so a large polygon is never
+copied into its cells. The test itself is a higher-order expression over the ring arrays, so it runs
 in the JVM without Python.
 """
 
@@ -64,17 +65,22 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
+def _shape(coordinates: Column) -> Column:
+    """Key of a polygon's coordinates. Should two polygons share one, the exact test tells them apart."""
+    return F.xxhash64(coordinates)
+
+
 def polygon_cells(polygons: DataFrame, size: float = CELL_DEGREES) -> DataFrame:
-    """Each polygon row once per grid cell its bounding box touches."""
+    """(shape, cx, cy): the key of each polygon under every grid cell its bounding box touches."""
     verts = _vertices(F.col("coordinates"))
     lons = F.transform(verts, lambda p: F.element_at(p, 1))
     lats = F.transform(verts, lambda p: F.element_at(p, 2))
     boxed = polygons.where(F.size(verts) > 0).select(
-        "*", _cell(F.array_min(lons), size).alias("_x0"), _cell(F.array_max(lons), size).alias("_x1"),
+        _shape(F.col("coordinates")).alias("shape"), _cell(F.array_min(lons), size).alias("_x0"), _cell(F.array_max(lons), size).alias("_x1"),
         _cell(F.array_min(lats), size).alias("_y0"), _cell(F.array_max(lats), size).alias("_y1"))
     return (boxed.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
             .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
-            .drop("_x0", "_x1", "_y0", "_y1"))
+            .select("shape", "cx", "cy").distinct())
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, size: float = CELL_DEGREES) -> DataFrame:
@@ -85,9 +91,9 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, size: float = CEL
     """
     cells = polygon_cells(polygons, size)
     located = points.withColumn("cx", _cell(F.col("longitude"), size)).withColumn("cy", _cell(F.col("latitude"), size))
-    pairs = located.join(cells, ["cx", "cy"])
-    return pairs.where(contains_point(F.col("coordinates"), F.col("longitude"), F.col("latitude"))) \
-        .drop("cx", "cy")
+    near = located.join(cells, ["cx", "cy"]).drop("cx", "cy")
+    pairs = near.join(polygons.withColumn("shape", _shape(F.col("coordinates"))), "shape").drop("shape")
+    return pairs.where(contains_point(F.col("coordinates"), F.col("longitude"), F.col("latitude")))
 
 
 # ---------------------------------------------------------- reference SQL

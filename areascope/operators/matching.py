@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GRAM = 3
+# Lengths of the pieces that texts are indexed under; a key uses the longest that fits its literal.
+GRAM_SIZES = (1, 2, 3, 6, 12)
 
 _CLASS_ESCAPES = set("dDsSwWbBAGzZhHvVRXtnrfae")
 _UNSAFE_ESCAPES = set("pPxucQEkN0123456789")
@@ -137,27 +138,44 @@ def _pattern_literals(patterns: pd.Series) -> pd.Series:
     return patterns.map(required_literals)
 
 
-def _grams(text: Column, size: int = GRAM) -> Column:
-    """All substrings of length 1..size of ``text`` (distinct)."""
+def _grams(text: Column) -> Column:
+    """All substrings of ``text`` that have one of the indexed lengths (distinct)."""
     length = F.length(text)
     starts = F.sequence(F.lit(1), F.greatest(length, F.lit(1)))
     def cut(k):
         return F.transform(starts, lambda s: F.substring(text, s, k))
-    per_size = [cut(k) for k in range(1, size + 1)]
+    per_size = [cut(k) for k in GRAM_SIZES]
     flat = F.flatten(F.array(*per_size))
     return F.array_distinct(F.filter(flat, lambda g: F.length(g) > 0))
 
 
-def _key_grams(literals: Column, size: int = GRAM) -> Column:
-    """Index grams of a key: every full-size gram of each literal, or the literal itself."""
+def _key_grams(literals: Column) -> Column:
+    """Index grams of a key: of each literal, every gram of the longest length that fits it."""
     def grams_of(lit):
-        full = F.transform(F.sequence(F.lit(1), F.greatest(F.length(lit) - size + 1, F.lit(1))),
-                           lambda s: F.substring(lit, s, size))
-        return F.when(F.length(lit) >= size, full).otherwise(F.array(lit))
+        size = F.greatest(*[F.when(F.length(lit) >= k, k).otherwise(1) for k in GRAM_SIZES])
+        return F.transform(F.sequence(F.lit(1), F.length(lit) - size + 1), lambda s: lit.substr(s, size))
     nonempty = F.filter(literals, lambda x: F.length(x) > 0)
     return F.array_distinct(F.flatten(F.transform(nonempty, grams_of)))
 
 
+def candidate_pairs(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, text) for every text that has the rarest of the key's grams.
+
+    ``keyed`` has ``key`` and its grams in ``_grams``. Grams that no key has are
+    left out before the texts' grams are counted, and the chosen ones are
+    broadcast if they are few, so the texts' grams need not be shuffled.
+    """
+    from areascope.operators.joins import join_small
+    text_grams = texts.select("text", F.explode(_grams(F.col("text"))).alias("gram"))
+    key_gram = keyed.select("key", F.explode("_grams").alias("gram"))
+    gram_freq = (text_grams.join(key_gram.select("gram"), "gram", "left_semi")
+                 .groupBy("gram").agg(F.count("*").alias("freq")))
+    rarest = (key_gram.join(gram_freq, "gram", "left")
+              .groupBy("key")
+              .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram")))
+    return join_small(text_grams, rarest, "gram").select("key", "text")
+
+
 def _blocked_pairs(keys: DataFrame, texts: DataFrame, key_literals: Column,
                    predicate) -> DataFrame:
     """Pairs (key, text) with ``predicate(key, text)`` over distinct keys and texts.
@@ -173,14 +191,7 @@ def _blocked_pairs(keys: DataFrame, texts: DataFrame, key_literals: Column,
     indexed = keyed.where(F.size("_grams") > 0)
     unindexed = keyed.where(F.col("_grams").isNull() | (F.size("_grams") == 0)).select("key")
 
-    text_grams = texts.select("text", F.explode(_grams(F.col("text"))).alias("gram"))
-    gram_freq = text_grams.groupBy("gram").agg(F.count("*").alias("freq"))
-    key_gram = indexed.select("key", F.explode("_grams").alias("gram"))
-    rarest = (key_gram.join(gram_freq, "gram", "left")
-              .groupBy("key")
-              .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram")))
-    candidates = rarest.join(text_grams, "gram").select("key", "text")
-    found = candidates.where(predicate(F.col("key"), F.col("text")))
+    found = candidate_pairs(indexed, texts).where(predicate(F.col("key"), F.col("text")))
 
     # Keys without a literal are checked against every text. Their number is
     # not known in advance, so the planner picks broadcast or not from its own

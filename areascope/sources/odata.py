@@ -63,7 +63,7 @@ def quarantined_responses(responses: DataFrame, entity: str | None = None) -> Da
     df = conform_responses(responses)
     if entity is not None:
         df = df.where(F.col("entity") == entity)
-    return df.where(F.col("status_code") != 200).select("response_id", "entity", "status_code")
+    return df.where(~F.col("status_code").eqNullSafe(200)).select("response_id", "entity", "status_code")
 
 
 def entity_records(responses: DataFrame, entity: str) -> DataFrame:

@@ -41,6 +41,18 @@ def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v={version:012d}"
 
 
+def partition_paths(spark: SparkSession, base: str, column: str) -> dict[str, str]:
+    """For each value of the partition column ``column``, its folder in the newest committed version that has it."""
+    found = {}
+    for version in committed_versions(spark, base):
+        fs, hpath = _fs(spark, version_path(base, version))
+        for status in fs.listStatus(hpath):
+            name, _, value = status.getPath().getName().partition("=")
+            if name == column:
+                found[value] = status.getPath().toString()
+    return found
+
+
 def publish(df: DataFrame, base: str, version: int | None = None,
             partition_by: list[str] | None = None) -> int:
     """Write ``df`` as a new version of the table at ``base``; return its number."""

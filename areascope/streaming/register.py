@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.plans.register import PROJECT_FIELDS, RANK, UPSERT_COLUMNS, project_records
-from areascope.sources import store
 from areascope.sources.odata import RESPONSE_SCHEMA
-from areascope.streaming.tables import merge_into, run_to_end
+from areascope.streaming.tables import merge_into, read_merged, run_to_end
 
 
 def read_response_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,9 +39,8 @@ def upsert_projects(spark: SparkSession, source: str, table: str, quarantine: st
            .select("response_id", "entity", "requested_at", "status_code"))
     bad_query = (bad.writeStream.format("parquet").option("path", quarantine)
                  .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
-    writer = latest_projects_stream(responses).writeStream.outputMode("update") \
-        .foreachBatch(merge_into(table, ["project_id"]))
+    latest = latest_projects_stream(responses)
+    writer = latest.writeStream.outputMode("update").foreachBatch(merge_into(table, ["project_id"]))
     run_to_end(writer, f"{checkpoint}/projects")
     bad_query.awaitTermination()
-    out = store.read_latest(spark, table)
-    return out.select(*UPSERT_COLUMNS) if out is not None else None
+    return read_merged(spark, table, latest.schema).select(*UPSERT_COLUMNS)

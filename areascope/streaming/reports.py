@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.plans.report import COMBINED_COLUMNS, CONTENT
-from areascope.sources import store
 from areascope.sources.reports import REPORT_LINE_SCHEMA, report_folder_scan
 from areascope.functions.text import qualify_name
-from areascope.streaming.tables import content_key, merge_into, run_to_end
+from areascope.streaming.tables import content_key, merge_into, read_merged, run_to_end
 
 
 def read_report_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,8 +43,7 @@ def ingest_reports(spark: SparkSession, source: str, table: str, checkpoint: str
     stream = combined_report_stream(read_report_stream(spark, source, files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["_key"]))
     run_to_end(writer, checkpoint)
-    out = store.read_latest(spark, table)
-    return out.select(*COMBINED_COLUMNS) if out is not None else None
+    return read_merged(spark, table, stream.schema).select(*COMBINED_COLUMNS)
 
 
 def organisation_counts_stream(lines: DataFrame) -> DataFrame:
@@ -60,4 +58,4 @@ def count_organisations(spark: SparkSession, source: str, table: str, checkpoint
     stream = organisation_counts_stream(read_report_stream(spark, source, files_per_batch))
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["name"]))
     run_to_end(writer, checkpoint)
-    return store.read_latest(spark, table)
+    return read_merged(spark, table, stream.schema)

@@ -1,8 +1,10 @@
 """Micro-batch merge into a published table.
 
-Each micro-batch's changes replace the rows with the same key in the table's
-newest version, and the result becomes the next version. Merging a batch a
-second time gives the same table, so a batch that is replayed after a stop,
+A table is kept in buckets of its key. Each micro-batch's changes replace the
+rows with the same key, and the buckets that they touch are written anew, as
+the table's next version; the files of other buckets stay as they are. A
+bucket's rows are those of the newest version that has it, and a version
+counts once its write is complete. Merging a batch a second time gives the same table, so a batch that is replayed after a stop,
 or by a stream with a new checkpoint, neither loses nor repeats a row.
 Progress of the source and of the stateful operators is kept by Structured
 Streaming in the query's checkpoint location.
@@ -10,37 +12,40 @@ Streaming in the query's checkpoint location.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.session import release, write_scratch
 from areascope.sources import store
 
 
-def merge_into(base: str, key: list[str], null_safe: bool = False,
-               prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function replacing rows of ``base`` by ``key``.
+# Buckets of a merged table; a table keeps the number that it was begun with.
+BUCKETS = 64
+
+
+def read_merged(spark: SparkSession, base: str, schema, buckets: list[int] | None = None) -> DataFrame:
+    """The rows of the merged table at ``base``, of all buckets or of those given; none if it has no such bucket."""
+    newest = store.partition_paths(spark, base, "bucket")
+    paths = [path for bucket, path in newest.items() if buckets is None or int(bucket) in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_into(base: str, key: list[str]):
+    """A foreachBatch function replacing rows of ``base`` by ``key``, which is never null.
 
     The batch is always read, also when it is a replay, since the stream's
     state is committed by reading it; it is computed once.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        written = write_scratch(prepare(batch) if prepare else batch, "stream-batch")
-        changes = spark.read.parquet(written)
-        current = store.read_latest(spark, base)
-        if current is None:
-            merged = changes
-        else:
-            if null_safe:
-                cond = [current[k].eqNullSafe(changes[k]) for k in key]
-                kept = current.join(changes.select(*key), cond, "left_anti")
-            else:
-                kept = current.join(changes.select(*key), key, "left_anti")
-            merged = kept.unionByName(changes.select(*current.columns))
-        store.publish(merged, base)
+        bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+        written = write_scratch(batch, "stream-batch")
+        changes = spark.read.schema(batch.schema).parquet(written)
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+        if touched:
+            kept = read_merged(spark, base, batch.schema, touched).join(changes.select(*key), key, "left_anti")
+            merged = kept.select(*batch.columns).unionByName(changes).withColumn("bucket", bucket)
+            store.publish(merged.repartition("bucket"), base, partition_by=["bucket"])
         release(spark, written)
     return run
 

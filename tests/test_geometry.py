@@ -93,3 +93,13 @@ def test_points_in_polygons_equal_brute_force(spark):
     got = {(r["pid"], r["code"]) for r in geometry.points_in_polygons(pdf, gdf, size=0.5).collect()}
     want = {(i, c) for i, x, y in pts for c, parts in polys if _inside(parts, x, y)}
     assert got == want
+
+
+def test_large_polygon_is_indexed_without_its_coordinates(spark):
+    wide = [[[[-50.0, -50.0], [50.0, -50.0], [50.0, 50.0], [-50.0, 50.0], [-50.0, -50.0]]]]
+    gdf = spark.createDataFrame([("wide", wide), ("same", wide)], "code string, coordinates array<array<array<array<double>>>>")
+    cells = geometry.polygon_cells(gdf, size=1.0)
+    assert cells.columns == ["shape", "cx", "cy"] and cells.count() == 101 * 101
+    pdf = spark.createDataFrame([(1, 0.5, 0.5), (1, 0.5, 0.5), (2, 60.0, 0.0)], "pid int, longitude double, latitude double")
+    got = sorted((r["pid"], r["code"]) for r in geometry.points_in_polygons(pdf, gdf).collect())
+    assert got == [(1, "same"), (1, "same"), (1, "wide"), (1, "wide")]

@@ -76,3 +76,11 @@ def test_components_take_in_listed_names_without_lines(spark):
     cleaned = spark.createDataFrame([("Trust A",), ("Other",)], "name string")
     rows = sorted(tuple(r) for r in name_capture_components(summary, cleaned).collect())
     assert rows == [("Trust A", "Trust A", 2), ("Trust AB", "Trust A", 2)]
+
+
+def test_candidates_grow_with_the_numbered_names(spark):
+    def candidates(n):
+        names = spark.range(n).selectExpr("concat('Hospital Trust ', lpad(id, 6, '0'), ' North') AS key")
+        keyed = names.withColumn("_grams", M._key_grams(F.array("key")))
+        return M.candidate_pairs(keyed, names.withColumnRenamed("key", "text")).count()
+    assert candidates(300) == 300 and candidates(3000) == 3000

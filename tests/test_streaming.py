@@ -5,10 +5,11 @@ import random
 from pyspark.sql import functions as F
 
 from areascope.plans import register, report
-from areascope.sources import odata
+from areascope.sources import odata, store
 from areascope.sources.reports import REPORT_LINE_SCHEMA, report_folder_scan
 from areascope.streaming import register as sreg
 from areascope.streaming import reports as srep
+from areascope.streaming import tables
 
 
 def made_up_lines(n=400, seed=5):
@@ -93,3 +94,16 @@ def test_new_checkpoint_over_an_old_table_takes_in_new_rows(spark, workdir):
     got = srep.ingest_reports(spark, new, f"{workdir}/t", f"{workdir}/ck2")
     want = report.combined_report(report_folder_scan(spark.createDataFrame(rows, REPORT_LINE_SCHEMA)))
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, workdir):
+    schema = "k long, v string"
+    merge = tables.merge_into(f"{workdir}/t", ["k"])
+    merge(spark.range(2000).selectExpr("id AS k", "'old' AS v"), 0)
+    before = store.partition_paths(spark, f"{workdir}/t", "bucket")
+    merge(spark.createDataFrame([(7, "new"), (5000, "new")], schema), 1)
+    after = store.partition_paths(spark, f"{workdir}/t", "bucket")
+    assert len(before) == tables.BUCKETS and sum(before[b] != after[b] for b in before) <= 2
+    got = tables.read_merged(spark, f"{workdir}/t", schema)
+    assert got.count() == 2001
+    assert sorted(map(tuple, got.where("v = 'new'").collect())) == [(7, "new"), (5000, "new")]
