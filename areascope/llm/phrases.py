@@ -14,6 +14,8 @@ from areascope.llm import words
 from areascope.operators.joins import join_small, measure
 
 PHRASE = 13
+# Words of a run; the run in a phrase with the least hash decides where the phrase is compared.
+RUN = 4
 # Windows sent at a time, and characters of phrases in one automaton.
 SENT = 1 << 20
 AUTOMATON = 1 << 20
@@ -23,8 +25,9 @@ WEIGHTS = words.mix(np.arange(1, PHRASE + 1, dtype=np.uint64)) | np.uint64(1)
 def windows(texts: list[bytes], length: int = PHRASE):
     """Hashes of all runs of ``length`` words, with their text, place and route.
 
-    The route is the smallest word hash in the window, so neighbouring windows
-    mostly share it, and equal windows always do.
+    The route is the smallest hash of ``RUN`` words in the window, so neighbouring
+    windows often share it, equal windows always do, and no frequent word
+    draws most windows to one place.
     """
     data, offsets = words.join(texts)
     starts, ends = words.bounds(data)
@@ -33,17 +36,31 @@ def windows(texts: list[bytes], length: int = PHRASE):
     count = max(0, len(hashed) - length + 1)
     owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
     whole = np.flatnonzero(owner[:count] == owner[length - 1:])
-    total, route = np.zeros(count, np.uint64), hashed[:count].copy()
+    run = min(RUN, length)
+    runs = np.zeros(max(0, len(hashed) - run + 1), np.uint64)
+    for k in range(run):
+        runs += hashed[k:k + len(runs)] * WEIGHTS[k]
+    runs = words.mix(runs)
+    total, route = np.zeros(count, np.uint64), runs[:count].copy()
     for k in range(length):
         total += hashed[k:k + count] * WEIGHTS[k]
-        np.minimum(route, hashed[k:k + count], out=route)
+    for k in range(1, length - run + 1):
+        np.minimum(route, runs[k:k + count], out=route)
     return words.mix(total)[whole], owner[whole], (whole - cuts[owner[whole]]).astype(np.uint32), words.mix(route[whole])
 
 
-def _pack(ids, found, buckets: int):
-    """One row per bucket: its stretches of windows (document, first word, windows) and the windows' hashes."""
-    hashed, owner, place, route = (np.concatenate(part) for part in zip(*found))
-    bucket = (route % np.uint64(buckets)).astype(np.int32)
+def _again(docs: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same window, for each window."""
+    order = np.argsort(hashed)
+    first = np.flatnonzero(np.concatenate(([True], hashed[order][1:] != hashed[order][:-1])))
+    least = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.concatenate((first, [len(order)]))))
+    again = np.empty(len(order), bool)
+    again[order] = docs[order] > least
+    return again
+
+
+def _stretches(owner, place, route) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first window, windows) of each stretch of neighbouring windows with one route."""
     new = np.concatenate(([True], (route[1:] != route[:-1]) | (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)))
     first = np.flatnonzero(new)
     sizes = np.diff(np.concatenate((first, [len(new)])))
@@ -52,29 +69,47 @@ def _pack(ids, found, buckets: int):
         extra = np.concatenate([np.arange(first[i] + 63, first[i] + sizes[i], 63) for i in cut])
         first = np.sort(np.concatenate((first, extra)))
         sizes = np.diff(np.concatenate((first, [len(new)])))
+    return first, sizes.astype(np.uint8)
+
+
+def _pack(ids, found, buckets: int):
+    """One row per bucket: its stretches of windows (document, first word, windows) and the windows' hashes.
+
+    Windows that a smaller document among these has too are settled already.
+    They go in a row without hashes, so of a passage that many documents share
+    only the first copy here is compared with those elsewhere.
+    """
+    hashed, owner, place, route = (np.concatenate(part) for part in zip(*found))
+    again = _again(ids[owner], hashed)
+    settled = []
+    if again.any():
+        own, at = owner[again], place[again]
+        first, sizes = _stretches(own, at, np.zeros(len(own), np.uint64))
+        settled = [ids[own[first]].tobytes(), at[first].tobytes(), sizes.tobytes(), b""]
+        hashed, owner, place, route = (x[~again] for x in (hashed, owner, place, route))
+    bucket = (route % np.uint64(buckets)).astype(np.int32)
+    first, sizes = _stretches(owner, place, route)
     order = np.argsort(bucket[first], kind="stable")
     edges = np.searchsorted(bucket[first][order], np.arange(buckets + 1))
     by_window = np.argsort(bucket, kind="stable")
     window_edges = np.searchsorted(bucket[by_window], np.arange(buckets + 1))
     docs, place = ids[owner[first]][order], place[first][order]
-    sizes, hashed = sizes[order].astype(np.uint8), hashed[by_window]
+    sizes, hashed = sizes[order], hashed[by_window]
     full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
     parts = [[column[e[b]:e[b + 1]].tobytes() for b in full]
              for column, e in ((docs, edges), (place, edges), (sizes, edges), (hashed, window_edges))]
+    if settled:
+        full.append(int(docs[0]) % buckets)
+        parts = [[*part, own] for part, own in zip(parts, settled)]
     return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *[pa.array(p, pa.binary()) for p in parts]],
                                       ["bucket", "docs", "places", "sizes", "hashes"])
 
 
 def _answer(docs, places, sizes, hashed):
     """Stretches with windows that a smaller document has too: (document, first word, mask of windows)."""
-    owner = np.repeat(docs, sizes)
-    order = np.argsort(hashed)
-    first = np.flatnonzero(np.concatenate(([True], hashed[order][1:] != hashed[order][:-1])))
-    least = np.repeat(np.minimum.reduceat(owner[order], first), np.diff(np.concatenate((first, [len(order)]))))
-    again = np.empty(len(order), bool)
-    again[order] = owner[order] > least
+    again = _again(np.repeat(docs, sizes), hashed)
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    bit = np.arange(len(order)) - np.repeat(starts, sizes)
+    bit = np.arange(len(again)) - np.repeat(starts, sizes)
     masks = np.add.reduceat(again.astype(np.int64) << bit, starts)
     hit = masks != 0
     return docs[hit], places[hit].astype(np.int32), masks[hit]
@@ -85,7 +120,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     Bit i of ``mask`` stands for the phrase that starts at word ``start`` + i. The
     hashes of all phrases travel in packed arrays, each to the task that its
-    text determines, which finds the smallest document of each.
+    text determines, which finds the smallest document of each. Copies that lie
+    in the same part of the input are settled before they travel.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -104,14 +140,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 yield _pack(ids, held, buckets)
 
     def answer(batches):
+        def stretches(*columns):
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "mask"])
+
         rows = {}
         for batch in batches:
             for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns)):
-                rows.setdefault(bucket, []).append(parts)
+                if parts[3]:
+                    rows.setdefault(bucket, []).append(parts)
+                else:
+                    ids, place, sizes = map(np.frombuffer, parts[:3], (np.int64, np.uint32, np.uint8))
+                    masks = (np.uint64(1) << sizes.astype(np.uint64)) - np.uint64(1)
+                    yield stretches(ids, place.astype(np.int32), masks.view(np.int64))
         for bucket in list(rows):
             columns = [b"".join(part) for part in zip(*rows.pop(bucket))]
-            found = _answer(*[np.frombuffer(c, t) for c, t in zip(columns, (np.int64, np.uint32, np.uint8, np.uint64))])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc_id", "start", "mask"])
+            yield stretches(*_answer(*map(np.frombuffer, columns, (np.int64, np.uint32, np.uint8, np.uint64))))
 
     sent = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).mapInArrow(
         send, "bucket int, docs binary, places binary, sizes binary, hashes binary")

@@ -107,3 +107,11 @@ def test_empty_tables_give_no_rows(no_docs):
     for operator in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates,
                      simhash.drop_near_duplicates, phrases.drop_repeated_phrases, suffixes.drop_repeated_strings):
         assert operator(no_docs).count() == 0
+
+
+def test_phrases_shared_by_many_documents_go_from_all_but_the_first(spark):
+    shared = " ".join(f"w{i}" for i in range(200))  # longer than one stretch of windows
+    rows = [(i, f"own{i} " + (shared if i % 3 else "the " * 40) + f" end{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in phrases.drop_repeated_phrases(docs).collect()}
+    assert got == {i: (202, 200 * (i > 1)) if i % 3 else (42, 40 * (i > 0)) for i in range(300)}
