@@ -180,22 +180,55 @@ def _by_bucket(anchor: np.ndarray, buckets: int):
     return order, [(b, edges[b], edges[b + 1]) for b in range(buckets) if edges[b] < edges[b + 1]]
 
 
-def _exchange(docs: DataFrame, send, answer, schema: str) -> DataFrame:
-    """Send packed columns (bucket, parts) from ``docs`` to the task of each bucket, which answers."""
+def _shared(anchor: np.ndarray, docs: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(whether two documents have the anchor, whether it stands for all equal ones), for each stretch.
+
+    Anchors with an entry in ``known`` count as shared in any case.
+    """
+    shared, one = np.zeros(len(anchor), bool), np.zeros(len(anchor), bool)
+    if len(anchor):
+        order = np.argsort(anchor)
+        first = np.flatnonzero(np.concatenate(([True], anchor[order][1:] != anchor[order][:-1])))
+        two = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
+        if known is not None:
+            two |= np.logical_or.reduceat(known[order], first)
+        shared[order] = np.repeat(two, np.diff(np.concatenate((first, [len(order)]))))
+        one[order[first]] = True
+    return shared, one
+
+
+def _kinds(texts: list[bytes], docs: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """(distinct texts, which of them each text is, the smallest document of each distinct text)."""
+    known: dict[bytes, int] = {}
+    kind = np.fromiter((known.setdefault(t, len(known)) for t in texts), np.int64, len(docs))
+    least = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, docs)
+    return list(known), kind, least
+
+
+def _exchange(docs: DataFrame, send, answer, settle, schema: str) -> DataFrame:
+    """Send packed columns (bucket, settled, parts) from ``docs`` to the task of each bucket, which answers.
+
+    Rows that the sender has settled already are only unpacked there.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches):
         rows = {}
         for batch in batches:
-            for bucket, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                rows.setdefault(bucket, []).append(parts)
+            for bucket, settled, parts in zip(*(c.to_pylist() for c in batch.columns)):
+                if settled:
+                    yield settle(parts)
+                else:
+                    rows.setdefault(bucket, []).append(parts)
         for bucket in list(rows):
             yield from answer([b"".join(part) for part in zip(*rows.pop(bucket))])
 
     sent = docs.mapInArrow(lambda batches: (
-        pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
-                                    pa.array([r[1] for r in rows], pa.list_(pa.binary()))], ["bucket", "parts"])
-        for rows in send(batches, buckets)), "bucket int, parts array<binary>")
+        pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in
+                                    enumerate((pa.int32(), pa.bool_(), pa.list_(pa.binary())))],
+                                   ["bucket", "settled", "parts"])
+        for rows in send(batches, buckets)), "bucket int, settled boolean, parts array<binary>")
     return sent.repartitionById(buckets, F.col("bucket")).mapInArrow(run, schema)
 
 
@@ -203,28 +236,43 @@ def shared_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, start, size, anchor) of the stretches whose anchor another document has too.
 
     Only these can hold a string that occurs in two documents. A few strings
-    more come through, since anchors are compared by 32 bits of their hash.
+    more come through, since anchors are compared by 32 bits of their hash. Of
+    an anchor that several documents of one block of text share, a single
+    stretch, marked as shared, is compared with those elsewhere.
     """
+    marked = np.uint8(64)  # above the size of any stretch
+
     def send(batches, buckets):
         for batch in batches:
             ids, texts = np.array(batch.column(0).to_pylist(), np.int64), words.text_bytes(batch.column(1))
             for a, b in words.batches_of(texts, SENT_BYTES):
                 owner, place, size, anchor = _split_long(*document_stretches(texts[a:b]))
-                order, parts = _by_bucket(anchor, buckets)
-                columns = (ids[a:b][owner[order]], place[order].astype(np.uint32), size[order].astype(np.uint8),
-                           (anchor[order] >> np.uint64(32)).astype(np.uint32))
-                yield [(k, [c[i:j].tobytes() for c in columns]) for k, i, j in parts]
+                own = ids[a:b][owner]
+                shared, one = _shared(anchor, own)
+                columns = (own, place.astype(np.uint32), size.astype(np.uint8) | marked * (shared & one),
+                           (anchor >> np.uint64(32)).astype(np.uint32))
+                settled, open_ = np.flatnonzero(shared & ~one), np.flatnonzero(~shared | one)
+                order, parts = _by_bucket(anchor[open_], buckets)
+                order = open_[order]
+                rows = [(k, False, [c[order[i:j]].tobytes() for c in columns]) for k, i, j in parts]
+                if len(settled):
+                    rows.append((int(own[0]) % buckets, True, [c[settled].tobytes() for c in columns]))
+                yield rows
+
+    def stretches_of(ids, place, size, anchor):
+        columns = ids, place.astype(np.int32), size.astype(np.int32), anchor.astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "size", "anchor"])
+
+    def unpack(parts):
+        return tuple(map(np.frombuffer, parts, (np.int64, np.uint32, np.uint8, np.uint32)))
 
     def answer(parts):
-        ids, place, size, anchor = map(np.frombuffer, parts, (np.int64, np.uint32, np.uint8, np.uint32))
-        order = np.argsort(anchor)
-        first = np.flatnonzero(np.concatenate(([True], anchor[order][1:] != anchor[order][:-1])))
-        least, most = (f.reduceat(ids[order], first) for f in (np.minimum, np.maximum))
-        shared = order[np.repeat(least != most, np.diff(np.concatenate((first, [len(order)]))))]
-        columns = ids[shared], place[shared].astype(np.int32), size[shared].astype(np.int32), anchor[shared].astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "size", "anchor"])
+        ids, place, size, anchor = unpack(parts)
+        shared, _ = _shared(anchor, ids, size >= marked)
+        yield stretches_of(*(c[shared] for c in (ids, place, size % marked, anchor)))
 
-    return _exchange(docs, send, answer, "doc_id bigint, start int, size int, anchor bigint")
+    return _exchange(docs, send, answer, lambda parts: stretches_of(*unpack(parts)),
+                     "doc_id bigint, start int, size int, anchor bigint")
 
 
 def repeated_strings(shared: DataFrame) -> DataFrame:
@@ -232,7 +280,8 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
 
     Bit i of ``mask`` stands for the string that starts at byte ``start`` + i. The
     stretches travel as text, to where their anchor sends them. Equal ones become one,
-    and a suffix array over the rest finds the first document of every string.
+    before they travel and again after it, and a suffix array over the rest finds the
+    first document of every string.
     """
     def send(batches, buckets):
         for batch in batches:
@@ -241,24 +290,34 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
             ids = batch.column(0).to_numpy()[owner]
             for a in range(0, len(owner), SENT):
-                part = slice(a, a + SENT)
-                order, parts = _by_bucket(anchor[part].astype(np.uint64), buckets)
-                own, first, count = owner[part][order], start[part][order], size[part][order]
-                cut = [texts[t][i:j] for t, i, j in zip(own.tolist(), first.tolist(), (first + count + STRING - 1).tolist())]
-                columns = (ids[part][order], first.astype(np.uint32), count.astype(np.uint8),
-                           anchor[part][order].astype(np.uint32))
-                yield [(k, [c[i:j].tobytes() for c in columns] 
-                             + [zstandard.compress(b"".join(cut[i:j]))]) for k, i, j in parts]
+                docs, first, count, keys = (x[a:a + SENT] for x in (ids, start, size, anchor))
+                cut = [texts[t][i:j] for t, i, j in zip(owner[a:a + SENT].tolist(), first.tolist(),
+                                                        (first + count + STRING - 1).tolist())]
+                _, kind, least = _kinds(cut, docs)
+                again = docs > least[kind]  # all of the stretch is in a smaller document here
+                settled, open_ = np.flatnonzero(again), np.flatnonzero(~again)
+                columns = docs, first.astype(np.uint32), count.astype(np.uint8), keys.astype(np.uint32)
+                order, parts = _by_bucket(keys[open_].astype(np.uint64), buckets)
+                order = open_[order]
+                rows = [(k, False, [c[order[i:j]].tobytes() for c in columns]
+                         + [zstandard.compress(b"".join([cut[x] for x in order[i:j].tolist()]))]) for k, i, j in parts]
+                if len(settled):
+                    rows.append((int(docs[0]) % buckets, True, [c[settled].tobytes() for c in columns[:3]]))
+                yield rows
+
+    def strings_of(ids, starts, masks):
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(masks)],
+                                          ["doc_id", "start", "mask"])
+
+    def settle(parts):
+        ids, starts, sizes = map(np.frombuffer, parts, (np.int64, np.uint32, np.uint8))
+        return strings_of(ids, starts, (np.int64(1) << sizes.astype(np.int64)) - 1)
 
     def answer(parts):
         ids, starts, sizes, anchors = map(np.frombuffer, parts[:4], (np.int64, np.uint32, np.uint8, np.uint32))
         sent = zstandard.ZstdDecompressor().stream_reader(parts[4], read_across_frames=True).read()
         ends = np.cumsum(sizes.astype(np.int64) + STRING - 1).tolist()
-        known: dict[bytes, int] = {}
-        kind = np.fromiter((known.setdefault(sent[a:b], len(known)) for a, b in zip([0, *ends], ends)), np.int64, len(ids))
-        least = np.full(len(known), np.iinfo(np.int64).max)
-        np.minimum.at(least, kind, ids)
-        texts = list(known)
+        texts, kind, least = _kinds([sent[a:b] for a, b in zip([0, *ends], ends)], ids)
         anchor = np.empty(len(texts), np.uint32)
         anchor[kind] = anchors
         order = np.argsort(anchor, kind="stable")
@@ -287,10 +346,9 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
         again = windows[np.repeat(begin[kind], sizes) + bit] < np.repeat(ids, sizes)
         masks = np.add.reduceat(again.astype(np.int64) << bit, np.cumsum(sizes, dtype=np.int64) - sizes)
         hit = masks != 0
-        yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(starts[hit].astype(np.int32)), pa.array(masks[hit])],
-                                         ["doc_id", "start", "mask"])
+        yield strings_of(ids[hit], starts[hit], masks[hit])
 
-    return _exchange(shared, send, answer, "doc_id bigint, start int, mask bigint")
+    return _exchange(shared, send, answer, settle, "doc_id bigint, start int, mask bigint")
 
 
 def spans_of(starts: np.ndarray, length: int = STRING) -> list[tuple[int, int]]:

@@ -115,3 +115,14 @@ def test_phrases_shared_by_many_documents_go_from_all_but_the_first(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in phrases.drop_repeated_phrases(docs).collect()}
     assert got == {i: (202, 200 * (i > 1)) if i % 3 else (42, 40 * (i > 0)) for i in range(300)}
+
+
+def test_strings_shared_by_many_documents_go_from_all_but_the_first(spark):
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(400))  # longer than one stretch of strings
+    rows = [(i, f"{i:04d}" + (shared if i % 3 else "ab" * 60) + f"{i:04d}") for i in range(300)]
+    rows += rows[:5]  # rows that repeat an id
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {(r["doc_id"], r["n_bytes"], r["n_removed"]) for r in suffixes.drop_repeated_strings(docs).collect()}
+    assert {(i, n) for i, n, _ in got} == {(i, len(t)) for i, t in rows}
+    for i, n, removed in got:
+        assert removed == 0 if i < 2 else n - 8 <= removed < n  # all but the numbers
