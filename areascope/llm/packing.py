@@ -17,8 +17,7 @@ TIERS = (1024, 512, 256, 128)
 END_OF_DOCUMENT = 0
 # Tokens per training step within a task.
 STEP_TOKENS = 1 << 16
-SCHEMA = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-          "tier int, step_group bigint")
+PLACES = ["start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_group"]
 
 
 def _fill(gap: int, shorter: list[deque], sequence: list) -> int:
@@ -88,9 +87,12 @@ def step_groups(sequences: list, step_tokens: int = STEP_TOKENS) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None,
-                   tiers: tuple[int, ...] = TIERS) -> DataFrame:
+                   tiers: tuple[int, ...] = TIERS, digests: bool = False) -> DataFrame:
     """One row per piece: which tokens of which document lie where in which sequence.
 
+    ``ids`` are the piece's tokens: the pieces of a ``sequence_id``, ordered by
+    ``offset``, give the sequence to train on. With ``digests``, their CRC-32
+    (``ids_crc32``, over little-endian 32-bit integers) takes their place.
     ``start`` counts the document's tokens before the piece, ``offset`` the
     sequence's. A document's tokens are those of its whole text and then an
     end-of-document id, so null and empty texts have one token. ``tier`` is the
@@ -114,19 +116,29 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             sequences = pack([len(x) for x in ids], tiers)
             if not sequences:
                 continue
-            rows, groups = [], step_groups(sequences)
+            rows, tokens, groups = [], [], step_groups(sequences)
             for (tier, pieces), step in zip(sequences, groups):
                 offset = 0
                 for doc, start, length in pieces:
-                    crc = zlib.crc32(ids[doc][start:start + length])
-                    rows.append((doc, start, length, crc, len(ids[doc]), number, offset, tier, group + step))
+                    tokens.append(ids[doc][start:start + length])
+                    rows.append((doc, start, length, len(ids[doc]), number, offset, tier, group + step))
                     offset += length
                 number += 1
             group += max(groups) + 1
             doc, *columns = (np.array(c, np.int64) for c in zip(*rows))
-            columns[-2] = columns[-2].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *map(pa.array, columns)],
-                                             ["doc_id", *[c.split()[0] for c in SCHEMA.split(", ")]])
-
+            places = dict(zip(PLACES, columns))
+            places["tier"] = places["tier"].astype(np.int32)
+            if digests:
+                places["ids_crc32"] = np.array([zlib.crc32(x) for x in tokens], np.int64)
+            else:
+                cuts = np.concatenate(([0], np.cumsum(places["length"]))).astype(np.int32)
+                places["ids"] = pa.ListArray.from_arrays(cuts, np.concatenate(tokens).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *[pa.array(places[n]) for n in names]],
+                                             ["doc_id", *names])
+
+    content = "ids_crc32 bigint" if digests else "ids array<int>"
+    schema = (f"start bigint, length bigint, {content}, doc_tokens bigint, sequence_id bigint, offset bigint, "
+              "tier int, step_group bigint")
+    names = [c.split()[0] for c in schema.split(", ")]
     bare = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return bare.mapInArrow(run, f"doc_id {bare.schema['doc_id'].dataType.simpleString()}, {SCHEMA}")
+    return bare.mapInArrow(run, f"doc_id {bare.schema['doc_id'].dataType.simpleString()}, {schema}")

@@ -31,8 +31,8 @@ def near_duplicates(spark, tables_dir):
 
 
 def packed_sequences(spark, tables_dir):
-    """Every document's tokens packed into sequences of at most 1024 tokens."""
-    return packing.pack_documents(load_table(spark, tables_dir, "documents"))
+    """Every document's tokens packed into sequences of at most 1024 tokens, each piece as a digest."""
+    return packing.pack_documents(load_table(spark, tables_dir, "documents"), digests=True)
 
 
 def repetition_rules(spark, tables_dir):

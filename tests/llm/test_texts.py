@@ -43,7 +43,7 @@ def test_window_entropy_is_that_of_the_most_random_window(spark):
 def test_packed_pieces_hold_every_token_once(docs, corpus):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in corpus}
-    rows = packing.pack_documents(docs).collect()
+    rows = packing.pack_documents(docs, digests=True).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
         own = ids[r["doc_id"]]
@@ -56,6 +56,15 @@ def test_packed_pieces_hold_every_token_once(docs, corpus):
     assert all(sum(n for _, n in p) == len(ids[i]) for i, p in by_doc.items())
 
 
+def test_packed_pieces_give_back_the_ids_of_every_document(docs, corpus):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {}
+    for r in packing.pack_documents(docs).orderBy("doc_id", "start").collect():
+        assert len(r["ids"]) == r["length"]
+        found.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert found == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in corpus}
+
+
 def test_packing_leaves_one_sequence_open_at_most():
     rng = np.random.default_rng(5)
     for _ in range(50):
