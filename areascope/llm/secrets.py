@@ -17,13 +17,19 @@ WINDOW = 20
 # of the whole string, least entropy in bits per character of some window.
 CLASSES = [("hex", "^[0-9A-Fa-f]+$", 3.0), ("alphanumeric", "^[0-9A-Za-z]+$", 3.6), ("base64", "^.*$", 3.9)]
 CANDIDATE = "[A-Za-z0-9+/_-]{%d,}" % WINDOW
+# A part of a path that is a plain name or number, such as hooks, Example2 or 2024.
+PATH_NAME = "(?:[A-Z]?[a-z_-]+[0-9]*|[A-Z_-]+[0-9]*|[0-9_-]+)(?![A-Za-z0-9+_-])"
+# What is judged of a candidate, the widest first: all of it, as keys in base64 may hold
+# slashes; what lies between the names of a path; each part of the path; runs without a dash.
+PARTS = [CANDIDATE, f"(?<![A-Za-z0-9+_-])(?:(?!{PATH_NAME})[A-Za-z0-9+_-]+/?)+", "[A-Za-z0-9+_-]{%d,}" % WINDOW,
+         "[A-Za-z0-9+]{%d,}" % WINDOW]
 # Strings that look random but are no secrets: UUIDs, file paths, ordered alphabets.
 ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?([a-z_-]+/)+[a-z_-]*$",
            "(?i)abcdefghij|0123456789|example"]
 
 
-def _spans(text: Column, kind: str, pattern: str, passes) -> Column:
-    """Spans (start, order, kind, stop) of the matches for which ``passes`` holds.
+def _spans(text: Column, pattern: str, passes) -> Column:
+    """Spans (start, stop, hit) of the matches for which ``passes`` holds.
 
     Splitting at the pattern gives the texts between the matches, so adding up
     lengths gives each match's place in code points.
@@ -31,12 +37,12 @@ def _spans(text: Column, kind: str, pattern: str, passes) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.char_length)
     pairs = F.arrays_zip(between.alias("gap"), found.alias("hit"))
-    none = F.array().cast("array<struct<start:int,stop:int>>")
+    none = F.array().cast("array<struct<start:int,stop:int,hit:string>>")
 
     def step(state, pair):
         start = state["at"] + pair["gap"]
         stop = start + F.coalesce(F.char_length(pair["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"))
+        span = F.struct(start.alias("start"), stop.alias("stop"), pair["hit"].alias("hit"))
         spans = F.when(pair["hit"].isNotNull() & passes(pair["hit"]), F.array_append(state["spans"], span))
         return F.struct(stop.alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
 
@@ -70,14 +76,44 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda s: s["most"])
 
 
+def _mixed(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
 def looks_secret(value: Column) -> Column:
     """Whether a candidate string is random enough for its character class and not allow-listed."""
     needed = F.when(value.rlike(CLASSES[0][1]), CLASSES[0][2])
     for _, pattern, bits in CLASSES[1:]:
         needed = needed.when(value.rlike(pattern), bits)
     known = value.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    return F.when(mixed & ~known, window_entropy(value) >= needed).otherwise(False)
+    return F.when(_mixed(value) & ~known, window_entropy(value) >= needed).otherwise(False)
+
+
+def _entropy_spans(candidates: Column, base: Column) -> Column:
+    """Spans of the random-looking parts of ``candidates`` that lie outside the spans in ``base``.
+
+    Spans of ``base`` are blanked out first, so what stands beside them is
+    judged for itself. Of parts within each other only the widest counts.
+    """
+    def rest(c):
+        touching = F.filter(base, lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
+
+        def blank(value, b):
+            start, stop = F.greatest(b["start"], c["start"]), F.least(b["stop"], c["stop"])
+            return F.overlay(value, F.repeat(F.lit(" "), stop - start), start - c["start"] + 1)
+
+        return F.struct(c["start"].alias("at"), F.aggregate(touching, c["hit"], blank).alias("value"))
+
+    def judged(r):
+        found = F.concat(*[_spans(r["value"], pattern, looks_secret) for pattern in PARTS])
+        return F.array_distinct(F.transform(found, lambda s: F.struct((r["at"] + s["start"]).alias("start"),
+                                                                      (r["at"] + s["stop"]).alias("stop"))))
+
+    def widest(found):
+        wider = lambda s, w: (w["start"] <= s["start"]) & (s["stop"] <= w["stop"]) & (w != s)
+        return F.filter(found, lambda s: ~F.exists(found, lambda w: wider(s, w)))
+
+    return F.flatten(F.transform(F.transform(F.transform(candidates, rest), judged), widest))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,8 +122,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A span is a struct (start, order, kind, stop) in code points, ``stop``
     exclusive. The kinds in their order: ``assign`` (a value given to a
     password, token or key), ``access`` (cloud access keys), ``hex`` (long
-    hexadecimal runs) and ``entropy`` (strings with a random-looking window
-    that no span of another kind touches). Matches of one kind never overlap.
+    hexadecimal runs) and ``entropy`` (strings with a random-looking window,
+    without what a span of another kind covers). Matches of one kind never overlap.
 
     A null text has no spans, like an empty one. Rows are independent of each
     other, so repeated rows give repeated results.
@@ -100,17 +136,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return lambda hit: F.char_length(F.regexp_extract(hit, pattern, group)) >= least
 
     found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
-        "doc_id", *[_spans(F.col("text"), f[0], f[1], passes(f)).alias(f[0]) for f in forms],
-        _spans(F.col("text"), "entropy", CANDIDATE, looks_secret).alias("entropy"))
+        "doc_id", *[_spans(F.col("text"), f[1], passes(f)).alias(f[0]) for f in forms],
+        _spans(F.col("text"), CANDIDATE, _mixed).alias("candidates"))
 
     def named(spans, order, kind):
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"),
                                                      F.lit(kind).alias("kind"), s["stop"].alias("stop")))
 
     base = F.concat(*[named(F.col(f[0]), i, f[0]) for i, f in enumerate(forms)])
-    found = found.select("doc_id", base.alias("base"), named(F.col("entropy"), len(forms), "entropy").alias("more"))
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])))
-    return found.select("doc_id", F.array_sort(F.concat("base", apart)).alias("spans"))
+    found = found.select("doc_id", base.alias("base"), "candidates")
+    more = named(_entropy_spans(F.col("candidates"), F.col("base")), len(forms), "entropy")
+    return found.select("doc_id", F.array_sort(F.concat("base", more)).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -28,6 +28,23 @@ def test_secrets_are_found_and_masked(spark):
     assert secrets.find_secrets(docs.where("false")).count() == 0
 
 
+def test_secrets_beside_other_matches_and_in_paths_are_masked(spark):
+    # All credentials here are made up for the test.
+    key, slashed = "q7Zk2Lw9Xe4Rt1Vb8Nm3", "wJ4lrXUtnF3MI/K7MD2NG/bPxRf1CYq8Zt5v"
+    secret = [f"/hooks/{'0f' * 16}/{key}", f"AKIA{'Q7' * 8}/{key}", f"{key}/{'0f' * 16}", f"/example/{key}",
+              f"/0123456789/{key}/abcdefghij", f"example-{key}", slashed, f"/example/{slashed}", f"/v1/Examples/{slashed}",
+              f"é token={key} {key}"]
+    clean = ["/data/2024/data/2025/data/notes", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+             "/example/123e4567-e89b-12d3-a456-426614174000", "/example/abcdefghij0123456789XYZ"]
+    docs = spark.createDataFrame(list(enumerate(secret + clean)), "doc_id int, text string")
+    masked = [r["text"] for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()]
+    for before, after in zip(secret, masked):
+        assert "[secret]" in after
+        assert not any(part in after for part in [key, *slashed.split("/")]), (before, after)
+    assert masked[len(secret):] == clean
+    assert masked[3] == "/example/[secret]" and masked[9] == "é [secret] [secret]"
+
+
 def test_window_entropy_is_that_of_the_most_random_window(spark):
     values = ["aaaabbbbccccddddeeee1234", "abcdefghijklmnopqrst", "a" * 30 + "b1C2d3E4", "short"]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(
