@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.llm import words
+from areascope.llm import rows, words
 from areascope.operators.components import connected_components
 from areascope.session import materialize
 
@@ -177,10 +177,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                          distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, with all their columns.
+    """One row of ``docs`` for each component, with all its columns: that of the smallest id, then the first.
 
-    Rows without an id stay.
+    Rows without an id are compared like any other and come last.
     """
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle, distance)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_other_id")).distinct()
-    return docs.join(others, docs[id_col] == others["_other_id"], "left_anti")
+    own = rows.numbered(docs, id_col)
+    return rows.only(own, near_duplicates(own, "_key", text_col, shingle, distance).where("doc_id = component_id"))

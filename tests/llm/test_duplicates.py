@@ -29,6 +29,17 @@ def test_exact_duplicates_go_with_all_columns_kept(docs):
         r["doc_id"] for r in exact_dedup.exact_duplicates(docs).where("kept").collect()}
 
 
+def test_one_row_of_each_text_stays_where_ids_repeat_or_are_missing(spark):
+    text = {k: " ".join(f"{k}{i * i}" for i in range(40)) for k in "abcde"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, "d"), (None, "a"), (3, "e"), (3, "e")]
+    docs = spark.createDataFrame([(i, text[k], k) for i, k in rows], "doc_id int, text string, k string").repartition(3)
+    expected = [("a", 1), ("b", 2), ("c", None), ("d", None), ("e", 3)]
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted((r["k"], r["doc_id"]) for r in drop(docs).collect()) == expected
+    marked = exact_dedup.exact_duplicates(docs)
+    assert marked.count() == len(rows) and marked.where("kept").count() == len(expected)
+
+
 def fingerprint(text):
     words = split("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
