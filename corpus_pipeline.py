@@ -13,11 +13,11 @@ from areascope.session import load_table, materialize
 
 
 def known_language(spark, docs, tables_dir):
-    """Drop documents without letters and those in which no language makes up half of the letters."""
+    """Drop documents in which no language is found; those in several languages stay."""
     labelled = load_table(spark, tables_dir, "documents").where(~held_out(F.col("doc_id")))
-    found = language.identify(docs, language.fit(labelled))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    found = language.identify(whole, language.fit(labelled), "_row")
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id.*")
 
 
 def one_of_equal_texts(spark, docs, tables_dir):
