@@ -19,9 +19,6 @@ from areascope.llm import byte_bpe
 from areascope.llm.words import batches_of
 
 LEXICON_WORDS = 1 << 16
-# A word is counted from the Arrow batches in which it makes up this share of
-# all words; a word as frequent as that overall is so in at least one of them.
-LEAST_SHARE = 2e-6
 # Words whose ids a task keeps at hand before it starts afresh.
 KEPT_WORDS = 250_000
 # Characters of text encoded at a time.
@@ -124,8 +121,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = LEXICON_
             counts: Counter = Counter()
             for text in batch.column(0).to_pylist():
                 counts.update((text or "").split(" ")[1:])
-            least = max(2, LEAST_SHARE * counts.total())
-            found = [(w, n) for w, n in counts.items() if n >= least and w.isalpha()]
+            found = [(w, n) for w, n in counts.items() if w.isalpha()]
             yield pa.RecordBatch.from_pydict({"word": [w for w, _ in found], "n": [n for _, n in found]},
                                              pa.schema([("word", pa.string()), ("n", pa.int64())]))
 

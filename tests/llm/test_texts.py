@@ -99,6 +99,15 @@ def test_lexicon_encoding_equals_the_tokenizer(docs, corpus):
             assert found[i] == (ids, tokenizer.decode(ids, skip_special_tokens=False))
 
 
+def test_frequent_words_count_every_row_however_rows_are_batched(spark):
+    texts = [f"start rare{'' if i % 3 else ' rare'} often".replace("rare", "once" if i < 4 else "seldom") for i in range(9)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = Counter(w for t in texts for w in t.split(" ")[1:])
+    ranked = sorted(expected, key=lambda w: (-expected[w], w))
+    for parts in (1, 9):
+        assert lexicon.frequent_words(docs.repartition(parts), size=10) == ranked
+
+
 def test_transducer_holds_its_words_only(tmp_path):
     words = [b"in", b"ing", b"sing", b"singing", b"ring", b"ringing", b""]
     lexicon.compile_transducer({w: [len(w), i] for i, w in enumerate(words)}, str(tmp_path / "t"))
