@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areascope.llm import exact_dedup, language, lexicon, packing, phrases, repetition, secrets, simhash, suffixes, warc
+from areascope.llm import (collocations, exact_dedup, infill, language, lexicon, lines, packing, phrases, repetition, secrets,
+                           simhash, suffixes, warc)
 from areascope.session import load_table, scratch_path
 
 
@@ -72,3 +73,23 @@ def repeated_phrases(spark, tables_dir):
 def repeated_strings(spark, tables_dir):
     """What stays of every document without the byte strings that an earlier document has too."""
     return suffixes.drop_repeated_strings(load_table(spark, tables_dir, "documents"), digests=True)
+
+
+def repeated_lines(spark, tables_dir):
+    """What stays of every document without the lines that several documents have."""
+    marked = lines.keep_bitmaps(load_table(spark, tables_dir, "documents"), with_text=True)
+    return marked.select("doc_id", "n_lines", "n_dropped",
+                         F.sha2(lines.kept_lines(F.col("text"), F.col("keep")), 256).alias("kept_sha256"))
+
+
+def infilled_documents(spark, tables_dir):
+    """Every document cut and reordered for fill-in-middle training, with digests of the result and of the text restored."""
+    found = infill.fill_in_middle(load_table(spark, tables_dir, "documents"))
+    text = infill.restored(F.col("form"), F.col("output"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark, tables_dir):
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(load_table(spark, tables_dir, "documents"))
