@@ -13,6 +13,10 @@ ACCESS_KEY = ("access", "AKIA[A-Z0-9]+", 0, 16)
 HEX_RUN = ("hex", "[0-9a-f]{32,}", 0, 32)
 
 WINDOW = 20
+UNIT = 1 << 32
+SCAN_BLOCK = 64
+# Code points of a text that are cut out at a time.
+CUT = 1024
 # Character classes of candidate strings, the narrowest first: name, pattern
 # of the whole string, least entropy in bits per character of some window.
 CLASSES = [("hex", "^[0-9A-Fa-f]+$", 3.0), ("alphanumeric", "^[0-9A-Za-z]+$", 3.6), ("base64", "^.*$", 3.9)]
@@ -21,13 +25,43 @@ CANDIDATE = "[A-Za-z0-9+/_-]{%d,}" % WINDOW
 PATH_NAME = "(?:[A-Z]?[a-z_-]+[0-9]*|[A-Z_-]+[0-9]*|[0-9_-]+)(?![A-Za-z0-9+_-])"
 # What is judged of a candidate, the widest first: all of it, as keys in base64 may hold
 # slashes; what lies between the names of a path; each part of the path; runs without a dash.
-PARTS = [CANDIDATE, f"(?<![A-Za-z0-9+_-])(?:(?!{PATH_NAME})[A-Za-z0-9+_-]+/?)+", "[A-Za-z0-9+_-]{%d,}" % WINDOW,
+PARTS = [CANDIDATE, f"(?<![A-Za-z0-9+_-])(?:(?!{PATH_NAME})[A-Za-z0-9+_-]+/?)++", "[A-Za-z0-9+_-]{%d,}" % WINDOW,
          "[A-Za-z0-9+]{%d,}" % WINDOW]
 # Strings that look random but are no secrets: UUIDs, file paths, ordered alphabets.
-ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?([a-z_-]+/)+[a-z_-]*$",
+ALLOWED = ["^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", "^/?([a-z_-]+/)++[a-z_-]*$",
            "(?i)abcdefghij|0123456789|example"]
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is worked out once, however often and in whatever lambda the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _scan(items: Column, start: Column, step, kind: str) -> Column:
+    """What ``step`` gives for each item in turn, without nulls, as an array of ``kind``.
+
+    ``step(state, item)`` returns the next state and the item's result. Results
+    are gathered block by block, since appending to a long array copies it.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def within(state, item):
+        after, result = step(state["state"], item)
+        kept = F.when(result.isNotNull(), F.array_append(state["found"], result)).otherwise(state["found"])
+        return F.struct(after.alias("state"), kept.alias("found"))
+
+    def over(items):
+        def add(state, first):
+            block = F.aggregate(F.slice(items, first, SCAN_BLOCK), F.struct(state["state"].alias("state"), none.alias("found")), within)
+            return _let(block, lambda b: F.struct(b["state"].alias("state"), F.array_append(state["found"], b["found"]).alias("found")))
+
+        begin = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(SCAN_BLOCK))
+        return F.when(F.size(items) > 0, F.aggregate(firsts, begin, add, lambda s: F.flatten(s["found"]))).otherwise(none)
+
+    return _let(items, over)
+
+
 def _spans(text: Column, pattern: str, passes) -> Column:
     """Spans (start, stop, hit) of the matches for which ``passes`` holds.
 
@@ -36,44 +70,45 @@ def _spans(text: Column, pattern: str, passes) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.char_length)
-    pairs = F.arrays_zip(between.alias("gap"), found.alias("hit"))
-    none = F.array().cast("array<struct<start:int,stop:int,hit:string>>")
 
-    def step(state, pair):
-        start = state["at"] + pair["gap"]
+    def step(at, pair):
+        start = at + pair["gap"]
         stop = start + F.coalesce(F.char_length(pair["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), stop.alias("stop"), pair["hit"].alias("hit"))
-        spans = F.when(pair["hit"].isNotNull() & passes(pair["hit"]), F.array_append(state["spans"], span))
-        return F.struct(stop.alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
+        return stop, F.when(pair["hit"].isNotNull() & passes(pair["hit"]), span)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(pairs, start, step, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+    spans = _scan(F.arrays_zip(between.alias("gap"), found.alias("hit")), F.lit(0), step, "struct<start:int,stop:int,hit:string>")
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,stop:int,hit:string>>"))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Greatest Shannon entropy (bits per character) of any ``window`` characters of an ASCII string.
 
-    Counts per character are kept up to date as the window moves: one comes
-    in, one goes out, and the sum of c * log2(c) changes by their terms only.
+    As the window moves, one character comes in and one goes out. Only their
+    counts change, so the sum of c * log2(c) over all counts changes by their
+    terms only. It is kept in whole units of 2^-32, so that no error adds up.
     """
-    terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    terms = F.array(*[F.lit(round(c * math.log2(c) * UNIT) if c else 0).cast("long") for c in range(window + 1)])
     term = lambda count: F.element_at(terms, count + 1)
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-
-    def step(state, i):
-        new = F.element_at(codes, i)
-        old = F.when(i > window, F.element_at(codes, F.greatest(i - window, F.lit(1)))).otherwise(F.lit(0))
-        less = F.transform(state["counts"], lambda c, k: c - (k == old).cast("int"))
-        out = F.when(old > 0, term(F.element_at(less, old + 1)) - term(F.element_at(less, old + 1) + 1)).otherwise(0.0)
-        count = F.element_at(less, new + 1)
-        total = state["total"] + out + term(count + 1) - term(count)
-        counts = F.transform(less, lambda c, k: c + (k == new).cast("int"))
-        entropy = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["most"], entropy).alias("most"))
+    entropy = lambda total: math.log2(window) - total / (UNIT * window)
+
+    def most_of(codes):
+        def step(state, i):
+            # What the window holds before and after the move.
+            shared = F.slice(codes, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+            count = lambda code: F.size(F.filter(shared, lambda c: c == code))
+            change = lambda n: term(n + 1) - term(n)
+            came = _let(count(F.element_at(codes, i)), change)
+            left = F.when(i > window, _let(count(F.element_at(codes, i - window)), change)).otherwise(0)
+            before = F.when(i > window, entropy(state["total"])).otherwise(0.0)
+            return F.struct((state["total"] + came - left).alias("total"), F.greatest(state["most"], before).alias("most"))
+
+        start = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0.0).alias("most"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step,
+                           lambda s: F.greatest(s["most"], entropy(s["total"])))
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda s: s["most"])
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    return F.when(F.char_length(value) >= window, _let(codes, most_of)).otherwise(0.0)
 
 
 def _mixed(value: Column) -> Column:
@@ -86,7 +121,10 @@ def looks_secret(value: Column) -> Column:
     for _, pattern, bits in CLASSES[1:]:
         needed = needed.when(value.rlike(pattern), bits)
     known = value.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    return F.when(_mixed(value) & ~known, window_entropy(value) >= needed).otherwise(False)
+    # Every window lies in one of these stretches; the first random one settles it.
+    stretches = F.regexp_extract_all(value, F.lit("(?=(.{%d,%d})).{1,%d}" % (WINDOW, 3 * WINDOW - 1, 2 * WINDOW)), F.lit(1))
+    random = _let(needed, lambda least: F.exists(stretches, lambda part: window_entropy(part) >= least))
+    return F.when(_mixed(value) & ~known, random).otherwise(False)
 
 
 def _entropy_spans(candidates: Column, base: Column) -> Column:
@@ -105,13 +143,20 @@ def _entropy_spans(candidates: Column, base: Column) -> Column:
         return F.struct(c["start"].alias("at"), F.aggregate(touching, c["hit"], blank).alias("value"))
 
     def judged(r):
-        found = F.concat(*[_spans(r["value"], pattern, looks_secret) for pattern in PARTS])
-        return F.array_distinct(F.transform(found, lambda s: F.struct((r["at"] + s["start"]).alias("start"),
-                                                                      (r["at"] + s["stop"]).alias("stop"))))
+        parts = lambda patterns: F.array_distinct(F.concat(*[_spans(r["value"], p, _mixed) for p in patterns]))
+        random = lambda spans: F.filter(spans, lambda s: looks_secret(s["hit"]))
+        # The other parts lie within the first ones, and are looked at only if one of these is no secret.
+        found = _let(parts(PARTS[:1]), lambda whole: _let(random(whole), lambda found: F.when(
+            F.size(found) < F.size(whole), F.concat(found, random(parts(PARTS[1:])))).otherwise(found)))
+        return F.array_sort(F.transform(found, lambda s: F.struct((r["at"] + s["start"]).alias("start"),
+                                                                  (-r["at"] - s["stop"]).alias("before"))))
 
     def widest(found):
-        wider = lambda s, w: (w["start"] <= s["start"]) & (s["stop"] <= w["stop"]) & (w != s)
-        return F.filter(found, lambda s: ~F.exists(found, lambda w: wider(s, w)))
+        def step(reached, s):  # in order of their start, the longest first
+            stop = -s["before"]
+            return F.greatest(reached, stop), F.when(stop > reached, F.struct(s["start"].alias("start"), stop.alias("stop")))
+
+        return _scan(found, F.lit(0), step, "struct<start:int,stop:int>")
 
     return F.flatten(F.transform(F.transform(F.transform(candidates, rest), judged), widest))
 
@@ -160,14 +205,19 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          "_row", "_text").select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
     text = F.col(f"_row.`{text_col}`")
 
-    def step(state, span):
-        fresh = span["start"] >= state["at"]
-        piece = text.substr(state["at"] + 1, span["start"] - state["at"])
-        pieces = F.when(fresh, F.concat(state["pieces"], F.array(piece, F.lit(mask)))).otherwise(state["pieces"])
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), pieces.alias("pieces"))
+    def masked(cuts):
+        def between(start, stop):  # only the cuts that hold it are looked at
+            held = F.slice(cuts, F.floor(start / CUT).cast("int") + 1, F.floor(stop / CUT).cast("int") - F.floor(start / CUT).cast("int") + 1)
+            return F.array_join(held, "").substr(start % CUT + 1, stop - start)
+
+        def step(at, span):
+            piece = F.concat(between(at, span["start"]), F.when(span["start"] < span["stop"], F.lit(mask)).otherwise(""))
+            return F.greatest(at, span["stop"]), F.when(span["start"] >= at, piece)
+
+        end = F.struct(*[F.char_length(text).alias(c) for c in ("start", "stop")])
+        edges = F.concat(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))), F.array(end))
+        return F.array_join(_scan(edges, F.lit(0), step, "string"), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    masked = F.aggregate("_spans", start, step,
-                         lambda s: F.concat(F.array_join(s["pieces"], ""), text.substr(s["at"] + 1, F.char_length(text))))
-    clean = F.when(F.size("_spans") > 0, masked).otherwise(text)
+    cuts = F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % CUT), F.lit(0))
+    clean = F.when(F.size("_spans") > 0, _let(cuts, masked)).otherwise(text)
     return spans.select(*[(clean if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])

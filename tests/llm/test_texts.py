@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -165,3 +166,59 @@ def test_archives_return_every_page(spark, workdir):
         assert (r["record_type"], r["refers_to"]) == (("revisit", 5) if revisit else ("response", None))
         assert r["payload_bytes"] == len((text or "").encode()) and (revisit or bytes(r["payload"]) == (text or "").encode())
     assert warc.write_archives(pages.where("false"), f"file://{workdir}/none").count() == 0
+
+
+def expected_spans(text):
+    """Secrets of a text by plain Python, each window's entropy counted anew."""
+    def entropy(part):
+        return -sum(c / len(part) * math.log2(c / len(part)) for c in Counter(part).values())
+
+    def secret(value):
+        if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)) or any(re.search(p.replace("++", "+"), value) for p in secrets.ALLOWED):
+            return False
+        least = next(bits for _, pattern, bits in secrets.CLASSES if re.match(pattern, value))
+        return any(entropy(value[i:i + 20]) >= least for i in range(len(value) - 19))
+
+    base = []
+    for kind, pattern, group, least in (secrets.ASSIGNED, secrets.ACCESS_KEY, secrets.HEX_RUN):
+        base += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+    blank = list(text)
+    for start, stop, _ in base:
+        blank[start:stop] = " " * (stop - start)
+    blank, found = "".join(blank), set()
+    for c in re.finditer(secrets.CANDIDATE, text):
+        for pattern in secrets.PARTS:
+            found |= {(c.start() + m.start(), c.start() + m.end()) for m in
+                      re.finditer(pattern.replace("++", "+"), blank[c.start():c.end()]) if secret(m.group())}
+    widest = [(a, b, "entropy") for a, b in found if not any((c, d) != (a, b) and c <= a and b <= d for c, d in found)]
+    return sorted((a, b, kind) for a, b, kind in base + widest)
+
+
+def test_secrets_match_looking_at_every_window(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+    key = lambda n: "".join(rng.choices(letters[:rng.choice([62, 64, 66])], k=n))
+    parts = [lambda: key(rng.randint(5, 90)), lambda: "/data/notes2024/", lambda: "token=" + key(12), lambda: "é ", lambda: "\n",
+             lambda: "".join(rng.choices("0123456789abcdef", k=rng.randint(10, 50))), lambda: "a1" * rng.randint(5, 40),
+             lambda: "AKIA" + "Q7" * rng.randint(3, 12), lambda: " some words ", lambda: "/"]
+    texts = ["".join(rng.choice(parts)() for _ in range(rng.randint(1, 30))) for _ in range(150)] + [" ".join(key(30) for _ in range(200))]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], "doc_id int, text string, base string, candidates int")
+    for r in secrets.find_secrets(docs).collect():
+        assert sorted((s["start"], s["stop"], s["kind"]) for s in r["spans"]) == expected_spans(texts[r["doc_id"]]), texts[r["doc_id"]]
+    spans = {i: expected_spans(t) for i, t in enumerate(texts)}
+    for r in secrets.mask_secrets(docs).collect():
+        at, pieces, text = 0, [], texts[r["doc_id"]]
+        for start, stop, _ in spans[r["doc_id"]]:
+            if start >= at:
+                pieces += [text[at:start], "[secret]"]
+            at = max(at, stop)
+        assert r["text"] == "".join(pieces) + text[at:]
+
+
+def test_very_long_random_strings_are_masked(spark):
+    rng = random.Random(5)
+    long = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    docs = spark.createDataFrame([(1, f"image {long} end"), (2, "/data/notes" * 100_000)], "doc_id int, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()}
+    assert masked == {1: "image [secret] end", 2: "/data/notes" * 100_000}
