@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from areascope.llm import byte_bpe
 from areascope.llm.words import batches_of
+from areascope.session import materialize
 
 LEXICON_WORDS = 1 << 16
 # Words whose ids a task keeps at hand before it starts afresh.
@@ -115,7 +116,12 @@ class Transducer:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most frequent words of letters that follow a space, from all rows."""
+    """The most frequent words of letters that follow a space, from all rows, at most ``size``.
+
+    A histogram with a few thousand steps tells which count leaves so many
+    words; only these are sent to the driver. Words of the step that would
+    exceed ``size`` are left out together.
+    """
     def run(batches):
         for batch in batches:
             counts: Counter = Counter()
@@ -126,14 +132,22 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = LEXICON_
                                              pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
     counted = docs.select(text_col).mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counted = materialize(counted.withColumn("step", F.floor(F.log2("n") * 64)), "word-counts")
+    least, left = None, size
+    for step, words in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        least = step
+    found = [] if least is None else counted.where(F.col("step") >= least).select("word", "n").collect()
+    return [word for word, _ in sorted(found, key=lambda r: (-r["n"], r["word"]))]
 
 
 class Encoder:
     """Encodes texts word by word: from the transducer, or by merging what it does not hold."""
 
-    def __init__(self, merger, special: dict[str, int], path: str):
-        self.merger, self.lexicon, self.special = merger, Transducer(path), special
+    def __init__(self, merger, whole, special: dict[str, int], path: str):
+        self.merger, self.whole, self.lexicon, self.special = merger, whole, Transducer(path), special
         self.split = regex.compile(byte_bpe.SPLIT)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.kept: dict[str, bytes] = {}
@@ -151,7 +165,7 @@ class Encoder:
             elif word.removeprefix(" ").isalpha():
                 unseen.append(word)
             else:
-                self.kept[word] = np.array(self.merger.encode_ordinary(word), "<u4").tobytes()
+                self.kept[word] = np.array(self.whole.encode_ordinary(word), "<u4").tobytes()
         if unseen:  # merged in one call; line breaks keep words of letters apart
             ids = self.merger.encode_to_numpy("\n" + "\n".join(unseen) + "\n").astype("<u4")
             breaks, held = np.flatnonzero(ids == ids[0]).tolist(), ids.tobytes()
@@ -186,7 +200,8 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null and empty texts have no tokens. Rows are independent of each other; an
     empty table gives no rows; other columns are ignored.
     """
-    merger, (ranks, special) = byte_bpe.encoder(vocabulary), byte_bpe.load(vocabulary)
+    merger, whole = byte_bpe.encoder(vocabulary), byte_bpe.encoder(vocabulary, byte_bpe.WHOLE)
+    ranks, special = byte_bpe.load(vocabulary)
     frequent = [" " + word for word in frequent_words(docs, text_col, size)]
     # Spark serves this file to the executors and removes it with its own folder.
     name = f"lexicon-{uuid.uuid4().hex}"
@@ -198,7 +213,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
     def run(batches):
-        encoder = Encoder(merger, special, SparkFiles.get(name))
+        encoder = Encoder(merger, whole, special, SparkFiles.get(name))
         for batch in batches:
             columns = [[], [], []]
             texts = [text or "" for text in batch.column(1).to_pylist()]

@@ -104,15 +104,14 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     leaves one sequence that is not full. Rows that repeat an id are packed
     each on their own; an empty table gives no rows; other columns are ignored.
     """
-    encoding = byte_bpe.encoder(vocabulary)
+    encoder = byte_bpe.TextEncoder(vocabulary)
 
     def run(batches):
         number = group = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids = []
             for text in words.text_bytes(batch.column(1)):
-                found = encoding.encode_to_numpy(text.decode(), allowed_special="all", disallowed_special=())
-                ids.append(np.append(found, END_OF_DOCUMENT).astype("<u4"))
+                ids.append(np.append(encoder.encode(text.decode()), END_OF_DOCUMENT).astype("<u4"))
             sequences = pack([len(x) for x in ids], tiers)
             if not sequences:
                 continue

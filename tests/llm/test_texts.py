@@ -1,3 +1,4 @@
+import hashlib
 import math
 import os
 import random
@@ -222,3 +223,23 @@ def test_very_long_random_strings_are_masked(spark):
     docs = spark.createDataFrame([(1, f"image {long} end"), (2, "/data/notes" * 100_000)], "doc_id int, text string")
     masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()}
     assert masked == {1: "image [secret] end", 2: "/data/notes" * 100_000}
+
+
+def test_very_long_white_space_has_the_ids_of_the_tokenizer(spark):
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "x" + " " * 20_000 + "<|endoftext|>" + "\t" * 20_000 + " y",
+             " " * 1_500_000 + "end", "　" * 15_000 + "!", " \n" * 9_000 + "12 " + " " * 10_000 + "é"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {i: np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4") for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in lexicon.encode_documents(docs, digests=True).collect():
+        assert (r["n_tokens"], r["ids_sha256"]) == (len(ids[r["doc_id"]]), hashlib.sha256(ids[r["doc_id"]].tobytes()).hexdigest())
+    for r in packing.pack_documents(docs, digests=True).collect():
+        own = np.append(ids[r["doc_id"]], 0).astype("<u4")
+        assert r["doc_tokens"] == len(own) and r["ids_crc32"] == zlib.crc32(own[r["start"]:r["start"] + r["length"]])
+
+
+def test_the_lexicon_takes_whole_steps_of_equal_counts(spark):
+    docs = spark.createDataFrame([(" often often often twice twice also also once",)], "text string")
+    assert lexicon.frequent_words(docs, size=2) == ["often"]
+    assert lexicon.frequent_words(docs, size=3) == ["often", "also", "twice"]
+    assert lexicon.frequent_words(docs, size=0) == lexicon.frequent_words(docs.where("false")) == []
