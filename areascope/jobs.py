@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.plans import areas, organisations, projects, register, report
-from areascope.session import load_table
-from areascope.sources import geojson, odata, reports, wkb
+from areascope.plans import areas, exports, organisations, projects, register, report
+from areascope.session import load_table, materialize
+from areascope.sources import csv_text, geojson, odata, reports, wkb
 from areascope.operators import geometry
 
 
@@ -510,6 +510,35 @@ def dashboard_generate(spark, tables_dir, output: str | None = None,
     return dashboard.generate(spark, tables_dir, output, report_modified, boundary_stored)
 
 
+# --------------------------------------------------------- monthly downloads
+
+def report_export_import(spark, tables_dir, quarantine: str | None = None):
+    """Report lines of the downloaded exports; broken files and records are published at ``quarantine``."""
+    records = materialize(exports.report_records(load_table(spark, tables_dir, "report_files")), "export-records")
+    _set_aside(csv_text.broken_records(records), quarantine, "export-quarantine")
+    return exports.report_export_import(records)
+
+
+def organisation_list_import(spark, tables_dir, quarantine: str | None = None):
+    """Organisations of the downloaded member lists; broken files and records are published at ``quarantine``."""
+    records = materialize(exports.member_records(load_table(spark, tables_dir, "member_files")), "member-records")
+    _set_aside(csv_text.broken_records(records), quarantine, "member-quarantine")
+    return exports.organisation_list_import(records)
+
+
+def report_month_changes(spark, tables_dir):
+    """Projects that are new at an organisation, gone, advanced or fallen back since the export before."""
+    records = materialize(exports.report_records(load_table(spark, tables_dir, "report_files")), "export-records")
+    return exports.report_month_changes(records)
+
+
+def monthly_update_run(spark, tables_dir, table: str | None = None, target_modified: dt.datetime | None = None):
+    """Rebuild the combined report from the latest exports, with the list of organisations to locate."""
+    from areascope.session import scratch_path
+    return exports.monthly_update(spark, load_table(spark, tables_dir, "report_files"), load_table(spark, tables_dir, "member_files"),
+                                  table or scratch_path(spark, "monthly-update"), target_modified)
+
+
 # ----------------------------------------------------------------- streams
 
 def _stream_source(tables_dir: str, name: str) -> str:

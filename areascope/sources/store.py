@@ -85,3 +85,24 @@ def modified_time(spark: SparkSession, base: str):
     fs, hpath = _fs(spark, version_path(base, version) + "/_SUCCESS")
     ms = fs.getFileStatus(hpath).getModificationTime()
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+
+
+def publish_together(tables: dict[str, DataFrame], base: str) -> int:
+    """Write several tables as one new version at ``base``; return its number.
+
+    The version counts once all of them are written, so readers find either
+    all the old tables or all the new ones.
+    """
+    last = latest_version(next(iter(tables.values())).sparkSession, base)
+    version = 0 if last is None else last + 1
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{version_path(base, version)}/{name}")
+    fs, marker = _fs(df.sparkSession, version_path(base, version) + "/_SUCCESS")
+    fs.create(marker, True).close()
+    return version
+
+
+def read_member(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The table ``name`` of the newest version that ``publish_together`` completed at ``base``, or None."""
+    version = latest_version(spark, base)
+    return None if version is None else spark.read.parquet(f"{version_path(base, version)}/{name}")
