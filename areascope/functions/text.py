@@ -52,5 +52,5 @@ def wrap_fixed(text: Column, width: int = 50, keep_tail: bool = False) -> Column
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, also such as no-break spaces."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from areascope.plans import areas, exports, organisations, projects, register, report
 from areascope.session import load_table, materialize
 from areascope.sources import csv_text, geojson, odata, reports, wkb
-from areascope.operators import geometry
+from areascope.operators import geometry, simplify
 
 
 def _set_aside(rows: DataFrame, table: str | None, label: str) -> None:
@@ -267,6 +267,13 @@ def org_name_variants(spark, tables_dir):
     return organisations.org_name_variants(inp.table("organisations"), inp.scanned)
 
 
+def organisation_location_suggestions(spark, tables_dir, max_distance: int = 2):
+    """Located organisations of nearly the same name, for each reported one without a location."""
+    inp = Inputs(spark, tables_dir)
+    unlocated = organisations.unlocated_organisations(inp.table("organisations"), inp.cleaned)
+    return organisations.location_suggestions(inp.table("organisations"), unlocated, max_distance)
+
+
 def distinct_organisations_approx(spark, tables_dir, rsd: float = 0.01):
     """Approximate distinct organisation names per portfolio (HyperLogLog++)."""
     cleaned = Inputs(spark, tables_dir).cleaned
@@ -325,6 +332,13 @@ def la_profile(spark, tables_dir):
     return Inputs(spark, tables_dir).la
 
 
+def district_profile_gap_fill(spark, tables_dir):
+    """District shares, computed from small areas where the district tables have gaps."""
+    inp = Inputs(spark, tables_dir)
+    return areas.district_profile_gap_fill(inp.features, *map(inp.table, [
+        "la_population", "la_ethnicity", "lsoa_imd", "lsoa_ethnicity", "lsoa_age"]))
+
+
 def lsoa_coverage_gaps(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
     return areas.lsoa_coverage_gaps(inp.features, inp.table("lsoa_ethnicity"), inp.table("lsoa_age"),
@@ -406,6 +420,11 @@ def geometry_to_wkb(spark, tables_dir):
     return wkb.geometry_to_wkb(Inputs(spark, tables_dir).features)
 
 
+def boundary_simplification(spark, tables_dir, keep: dict[str, float] = simplify.KEEP):
+    """Boundary polygons with a share of their vertices, for maps that load quickly."""
+    return simplify.boundary_simplification(Inputs(spark, tables_dir).features, keep)
+
+
 def boundary_geometry_stats(spark, tables_dir):
     return geometry.geometry_stats(Inputs(spark, tables_dir).features)
 

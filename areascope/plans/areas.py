@@ -65,6 +65,35 @@ def la_profile(scanned: DataFrame, imd: DataFrame, population: DataFrame, ethnic
     return joined.where(keep).select("code", "name", "income_quintile", "bame_pct", "pct_65_plus")
 
 
+def district_profile_gap_fill(scanned: DataFrame, population: DataFrame, ethnicity: DataFrame, imd: DataFrame,
+                              lsoa_ethnicity: DataFrame, age: DataFrame) -> DataFrame:
+    """Every district's ethnic-minority and older share, from its small areas where its own figure is missing.
+
+    A small area belongs to the district that its name without the last word
+    gives. Each figure's source is named: ``district``, ``small_areas`` or null.
+    """
+    first = F.min_by("name", F.struct("source_file", "feature_no")).alias("name")
+    districts = scanned.where((F.col("layer") == "la") & F.col("code").isNotNull()).groupBy("code").agg(first)
+    small = imd.select("code", F.regexp_replace("name", " [^ ]*\\z", "").alias("name"))
+    share = F.sum(F.col("bame_pct") * F.col("all_residents")) / F.nullif(F.sum("all_residents").cast("double"), F.lit(0.0))
+    by_residents = (small.join(lsoa_ethnicity.where(F.col("bame_pct").isNotNull()), "code").groupBy("name")
+                    .agg(share.alias("small_bame")))
+    people = row_total(*[F.col(c) for c in AGE_BANDS])
+    older = 100 * F.sum("age_65_plus") / F.nullif(F.sum(people).cast("double"), F.lit(0.0))
+    by_age = small.join(age.dropna(subset=AGE_BANDS), "code").groupBy("name").agg(older.alias("small_older"))
+    joined = (districts.join(ethnicity.select("code", "bame_pct"), "code", "left")
+              .join(population.select("code", "pct_65_plus"), "code", "left")
+              .join(by_residents, "name", "left").join(by_age, "name", "left"))
+
+    def source(own, other):
+        return F.when(F.col(own).isNotNull(), "district").when(F.col(other).isNotNull(), "small_areas")
+
+    return joined.select("code", "name", F.coalesce("bame_pct", "small_bame").alias("bame_pct"),
+                         source("bame_pct", "small_bame").alias("bame_source"),
+                         F.coalesce("pct_65_plus", "small_older").alias("pct_65_plus"),
+                         source("pct_65_plus", "small_older").alias("age_source"))
+
+
 def _coverage(sources: list[tuple[str, DataFrame]]) -> DataFrame:
     tagged = None
     for flag, df in sources:
@@ -477,3 +506,25 @@ firsts AS (
 SELECT l.level, l.area_key, l.area_name, l.metric, l.value, f.geom_type, f.coordinates
 FROM (SELECT DISTINCT * FROM layers) l
 JOIN firsts f ON f.rn = 1 AND f.code = l.area_key AND f.layer = lower(l.level)"""
+
+DISTRICT_PROFILE_GAP_FILL_SQL = """WITH features AS (
+  SELECT source_file, feature_no, json_extract_string(feature, '$.properties.LAD21CD') AS code,
+         json_extract_string(feature, '$.properties.LAD21NM') AS name
+  FROM boundaries WHERE json_valid(feature) AND json_extract_string(CASE WHEN json_valid(feature) THEN feature END, '$.type') = 'Feature'
+       AND NOT json_exists(feature, '$.properties.LSOA11CD')),
+districts AS (
+  SELECT code, name FROM features WHERE code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY source_file, feature_no) = 1),
+small AS (SELECT code, regexp_replace(name, ' [^ ]*$', '') AS district FROM lsoa_imd)
+SELECT d.code, d.name, coalesce(e.bame_pct, b.share) AS bame_pct,
+       CASE WHEN e.bame_pct IS NOT NULL THEN 'district' WHEN b.share IS NOT NULL THEN 'small_areas' END AS bame_source,
+       coalesce(p.pct_65_plus, a.share) AS pct_65_plus,
+       CASE WHEN p.pct_65_plus IS NOT NULL THEN 'district' WHEN a.share IS NOT NULL THEN 'small_areas' END AS age_source
+FROM districts d LEFT JOIN la_ethnicity e ON e.code = d.code LEFT JOIN la_population p ON p.code = d.code
+LEFT JOIN LATERAL (
+  SELECT sum(x.bame_pct * x.all_residents) / nullif(sum(x.all_residents), 0) AS share
+  FROM small s JOIN lsoa_ethnicity x ON x.code = s.code WHERE s.district = d.name AND x.bame_pct IS NOT NULL) b ON true
+LEFT JOIN LATERAL (
+  SELECT 100.0 * sum(x.age_65_plus) / nullif(sum(x.age_0_24 + x.age_25_49 + x.age_50_64 + x.age_65_plus), 0) AS share
+  FROM small s JOIN lsoa_age x ON x.code = s.code
+  WHERE s.district = d.name AND x.age_0_24 + x.age_25_49 + x.age_50_64 + x.age_65_plus IS NOT NULL) a ON true"""

@@ -19,6 +19,8 @@ from areascope.operators.aggregates import integer_range, ordered_concat
 from areascope.operators.components import connected_components
 from areascope.operators.joins import Measured, join_small, measure
 from areascope.operators.matching import invalid_patterns, regex_pairs, valid_pattern
+from areascope.operators.near_text import near_pairs
+from areascope.session import materialize
 
 
 def organisation_counts_joined(organisations: DataFrame, counts: DataFrame,
@@ -210,6 +212,21 @@ def org_name_variants(organisations: DataFrame, scanned: DataFrame) -> DataFrame
         .select("spelling", "normalised", "in_organisations", "report_lines")
 
 
+def location_suggestions(organisations: DataFrame, unlocated: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Located listings whose normalised name is at most ``max_distance`` edits from that of an unlocated name.
+
+    Names are normalised as in ``org_name_variants`` and compared once for each distinct form.
+    """
+    places = (organisations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select(rename_region(F.col("name")).alias("suggested_name"), "latitude", "longitude").distinct())
+    forms = lambda names, column, form: materialize(
+        names.select(column).distinct().withColumn(form, _normalise_spelling(F.col(column))), "name-forms")
+    wanted, listed = forms(unlocated, "name", "left"), forms(places, "suggested_name", "right")
+    near = near_pairs(wanted.select("left").distinct(), listed.select("right").distinct(), max_distance)
+    return (near.join(wanted, "left").join(listed, "right").join(places, "suggested_name")
+            .select("name", "suggested_name", "latitude", "longitude", "distance"))
+
+
 # ---------------------------------------------------------- reference SQL
 # Brute-force statements of the same results: every organisation name is
 # tried as a pattern against every report line.

@@ -44,6 +44,7 @@ CASES = {
     "lsoa_profile": areas.LSOA_PROFILE_SQL,
     "la_profile": areas.LA_PROFILE_SQL,
     "lsoa_coverage_gaps": areas.LSOA_COVERAGE_GAPS_SQL,
+    "district_profile_gap_fill": areas.DISTRICT_PROFILE_GAP_FILL_SQL,
     "la_coverage_gaps": areas.LA_COVERAGE_GAPS_SQL,
     "ics_summary": areas.ICS_SUMMARY_SQL,
     "ics_highlight": areas.ICS_HIGHLIGHT_SQL,
