@@ -173,6 +173,11 @@ def _split_long(owner, place, size, anchor, most: int = 63):
     return owner, place + most * step, np.minimum(most, size - most * step), anchor
 
 
+def _steps(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on up to each size in turn."""
+    return np.arange(sizes.sum(dtype=np.int64)) - np.repeat(np.cumsum(sizes, dtype=np.int64) - sizes, sizes)
+
+
 def _by_bucket(anchor: np.ndarray, buckets: int):
     bucket = (words.mix(anchor) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -320,29 +325,27 @@ def repeated_strings(shared: DataFrame) -> DataFrame:
         texts, kind, least = _kinds([sent[a:b] for a, b in zip([0, *ends], ends)], ids)
         anchor = np.empty(len(texts), np.uint32)
         anchor[kind] = anchors
-        order = np.argsort(anchor, kind="stable")
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        # Strings meet only under their anchor, so a suffix array may end between two anchors.
+        counts = lengths - STRING + 1
+        begin = np.cumsum(counts) - counts
+        windows = np.repeat(least, counts)
+        # Strings meet only under their anchor: what is alone there needs no suffix array, and one may end between two anchors.
+        order = np.argsort(anchor, kind="stable")
+        change = np.concatenate(([True], anchor[order][1:] != anchor[order][:-1], [True]))
+        order = order[~(change[1:] & change[:-1])]
         filled = np.cumsum(lengths[order]) // SHARD_BYTES
-        change = np.flatnonzero((anchor[order][1:] != anchor[order][:-1])) + 1
         cuts = [0]
-        for c in change.tolist():
+        for c in (np.flatnonzero(anchor[order][1:] != anchor[order][:-1]) + 1).tolist():
             if filled[c] > filled[cuts[-1]]:
                 cuts.append(c)
-        first = [None] * len(texts)
-        for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        for a, b in zip(cuts, [*cuts[1:], len(order)]) if len(order) else ():
             own = order[a:b].tolist()
             text = np.frombuffer(b"".join([texts[i] for i in own]), np.uint8)
             ends = np.repeat(np.cumsum(lengths[order[a:b]]), lengths[order[a:b]])
             inside = np.arange(len(text)) + STRING <= ends  # not across two stretches
             found = first_owners(text, np.repeat(least[order[a:b]], lengths[order[a:b]]), inside)
-            at = 0
-            for i in own:
-                first[i] = found[at:at + len(texts[i]) - STRING + 1]
-                at += len(texts[i])
-        windows = np.concatenate(first)
-        begin = np.cumsum(lengths - STRING + 1) - (lengths - STRING + 1)
-        bit = np.arange(sizes.sum(dtype=np.int64)) - np.repeat(np.cumsum(sizes, dtype=np.int64) - sizes, sizes)
+            windows[np.repeat(begin[order[a:b]], counts[order[a:b]]) + _steps(counts[order[a:b]])] = found[inside]
+        bit = _steps(sizes)
         again = windows[np.repeat(begin[kind], sizes) + bit] < np.repeat(ids, sizes)
         masks = np.add.reduceat(again.astype(np.int64) << bit, np.cumsum(sizes, dtype=np.int64) - sizes)
         hit = masks != 0
