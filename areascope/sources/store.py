@@ -41,18 +41,6 @@ def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v={version:012d}"
 
 
-def partition_paths(spark: SparkSession, base: str, column: str) -> dict[str, str]:
-    """For each value of the partition column ``column``, its folder in the newest committed version that has it."""
-    found = {}
-    for version in committed_versions(spark, base):
-        fs, hpath = _fs(spark, version_path(base, version))
-        for status in fs.listStatus(hpath):
-            name, _, value = status.getPath().getName().partition("=")
-            if name == column:
-                found[value] = status.getPath().toString()
-    return found
-
-
 def publish(df: DataFrame, base: str, version: int | None = None,
             partition_by: list[str] | None = None) -> int:
     """Write ``df`` as a new version of the table at ``base``; return its number."""
@@ -87,14 +75,15 @@ def modified_time(spark: SparkSession, base: str):
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
 
 
-def publish_together(tables: dict[str, DataFrame], base: str) -> int:
+def publish_together(tables: dict[str, DataFrame], base: str, version: int | None = None) -> int:
     """Write several tables as one new version at ``base``; return its number.
 
     The version counts once all of them are written, so readers find either
     all the old tables or all the new ones.
     """
-    last = latest_version(next(iter(tables.values())).sparkSession, base)
-    version = 0 if last is None else last + 1
+    if version is None:
+        last = latest_version(next(iter(tables.values())).sparkSession, base)
+        version = 0 if last is None else last + 1
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{version_path(base, version)}/{name}")
     fs, marker = _fs(df.sparkSession, version_path(base, version) + "/_SUCCESS")

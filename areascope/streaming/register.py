@@ -40,7 +40,7 @@ def upsert_projects(spark: SparkSession, source: str, table: str, quarantine: st
     bad_query = (bad.writeStream.format("parquet").option("path", quarantine)
                  .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
     latest = latest_projects_stream(responses)
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge_into(table, ["project_id"]))
+    writer = latest.writeStream.outputMode("update").foreachBatch(merge_into(table, ["project_id"], RANK, greatest=True))
     run_to_end(writer, f"{checkpoint}/projects")
     bad_query.awaitTermination()
-    return read_merged(spark, table, latest.schema).select(*UPSERT_COLUMNS)
+    return read_merged(spark, table, latest.schema, ["project_id"], RANK, greatest=True).select(*UPSERT_COLUMNS)

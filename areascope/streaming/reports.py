@@ -3,8 +3,9 @@
 Report lines may arrive in any number of batches, in any order and more than
 once. The combined report keeps, per distinct content, the first copy by
 (source_file, line_no): a streaming aggregation holds that minimum in state,
-and each micro-batch merges the changed contents into the published table.
-Organisation counts follow from a streaming de-duplication on content.
+and each micro-batch adds the changed contents to the published table.
+Organisation counts are taken from a table of distinct contents kept the same
+way, so they stay whole when a stream starts with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascope.operators.aggregates import count_by
 from areascope.plans.report import COMBINED_COLUMNS, CONTENT
 from areascope.sources.reports import REPORT_LINE_SCHEMA, report_folder_scan
 from areascope.functions.text import qualify_name
 from areascope.streaming.tables import content_key, merge_into, read_merged, run_to_end
 
 
+# The copy of a content that counts is the least by these.
+FIRST = ["source_file", "line_no"]
+
+
 def read_report_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REPORT_LINE_SCHEMA)
     if files_per_batch:
@@ -41,21 +47,21 @@ def ingest_reports(spark: SparkSession, source: str, table: str, checkpoint: str
                    files_per_batch: int | None = None) -> DataFrame:
     """Run the ingestion to the end of the available input; return the table."""
     stream = combined_report_stream(read_report_stream(spark, source, files_per_batch))
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["_key"]))
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["_key"], FIRST))
     run_to_end(writer, checkpoint)
-    return read_merged(spark, table, stream.schema).select(*COMBINED_COLUMNS)
+    return read_merged(spark, table, stream.schema, ["_key"], FIRST).select(*COMBINED_COLUMNS)
 
 
-def organisation_counts_stream(lines: DataFrame) -> DataFrame:
-    """Streaming counts of distinct line contents per raw organisation name."""
-    rows = _qualified(lines).withColumn("_key", content_key(CONTENT))
-    distinct = rows.dropDuplicates(["_key"])
-    return distinct.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("project_count"))
+def named_contents_stream(lines: DataFrame) -> DataFrame:
+    """Streaming de-duplication: each distinct line content of an organisation once, as a digest."""
+    rows = _qualified(lines).where(F.col("name").isNotNull())
+    return rows.select(content_key(CONTENT).alias("_key"), "name").dropDuplicates(["_key"])
 
 
 def count_organisations(spark: SparkSession, source: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    stream = organisation_counts_stream(read_report_stream(spark, source, files_per_batch))
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["name"]))
+    """Take in all available lines; return the distinct contents per raw organisation name so far."""
+    stream = named_contents_stream(read_report_stream(spark, source, files_per_batch))
+    writer = stream.writeStream.outputMode("append").foreachBatch(merge_into(table, ["_key"], ["name"]))
     run_to_end(writer, checkpoint)
-    return read_merged(spark, table, stream.schema)
+    return count_by(read_merged(spark, table, stream.schema, ["_key"], ["name"]), "name", "project_count")

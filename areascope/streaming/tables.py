@@ -1,11 +1,13 @@
-"""Micro-batch merge into a published table.
-
-A table is kept in buckets of its key. Each micro-batch's changes replace the
-rows with the same key, and the buckets that they touch are written anew, as
-the table's next version; the files of other buckets stay as they are. A
-bucket's rows are those of the newest version that has it, and a version
-counts once its write is complete. Merging a batch a second time gives the same table, so a batch that is replayed after a stop,
-or by a stream with a new checkpoint, neither loses nor repeats a row.
+"""Tables that micro-batches keep current.
+
+Every batch adds its rows as one more version of a list of changes, so a small
+batch writes little however large the table is. Readers take the best row of
+each key, by the order that the table is read with. So it doesn't matter
+in which order rows arrive, nor whether they arrive again: a batch that is
+replayed after a stop, or by a stream with a new checkpoint, neither loses
+nor repeats a row, and never replaces a better one. After ``FOLD_AFTER``
+changes the table is written anew as the first change of its next generation,
+which counts once it is complete; later reads start there.
 Progress of the source and of the stateful operators is kept by Structured
 Streaming in the query's checkpoint location.
 """
@@ -15,38 +17,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.session import release, write_scratch
 from areascope.sources import store
 
+FOLD_AFTER = 64
+
 
-# Buckets of a merged table; a table keeps the number that it was begun with.
-BUCKETS = 64
+def _changes(spark: SparkSession, base: str) -> tuple[int, str]:
+    """The newest complete generation of the table at ``base``, and the folder of its changes."""
+    generation = store.latest_version(spark, base) or 0
+    return generation, f"{store.version_path(base, generation)}/changes"
 
 
-def read_merged(spark: SparkSession, base: str, schema, buckets: list[int] | None = None) -> DataFrame:
-    """The rows of the merged table at ``base``, of all buckets or of those given; none if it has no such bucket."""
-    newest = store.partition_paths(spark, base, "bucket")
-    paths = [path for bucket, path in newest.items() if buckets is None or int(bucket) in buckets]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def read_merged(spark: SparkSession, base: str, schema, key: list[str], order: list[str], greatest: bool = False) -> DataFrame:
+    """The best row of each ``key``: the least by ``order``, or the ``greatest``; none if there is no table."""
+    _, changes = _changes(spark, base)
+    paths = [store.version_path(changes, v) for v in store.committed_versions(spark, changes)]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    best = (F.max_by if greatest else F.min_by)(F.struct(*rows.columns), F.struct(*order))
+    return rows.groupBy(*key).agg(best.alias("_best")).select("_best.*")
 
 
-def merge_into(base: str, key: list[str]):
-    """A foreachBatch function replacing rows of ``base`` by ``key``, which is never null.
+def merge_into(base: str, key: list[str], order: list[str], greatest: bool = False):
+    """A foreachBatch function that adds a batch to the table at ``base``.
 
-    The batch is always read, also when it is a replay, since the stream's
+    The batch is always written, also when it is a replay, since the stream's
     state is committed by reading it; it is computed once.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
-        written = write_scratch(batch, "stream-batch")
-        changes = spark.read.schema(batch.schema).parquet(written)
-        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
-        if touched:
-            kept = read_merged(spark, base, batch.schema, touched).join(changes.select(*key), key, "left_anti")
-            merged = kept.select(*batch.columns).unionByName(changes).withColumn("bucket", bucket)
-            store.publish(merged.repartition("bucket"), base, partition_by=["bucket"])
-        release(spark, written)
+        generation, changes = _changes(spark, base)
+        if store.publish(batch, changes) + 1 >= FOLD_AFTER:
+            whole = read_merged(spark, base, batch.schema, key, order, greatest)
+            store.publish_together({store.version_path("changes", 0): whole}, base, generation + 1)
     return run
 
 

@@ -96,14 +96,29 @@ def test_new_checkpoint_over_an_old_table_takes_in_new_rows(spark, workdir):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
 
 
-def test_small_batch_leaves_other_buckets_alone(spark, workdir):
-    schema = "k long, v string"
-    merge = tables.merge_into(f"{workdir}/t", ["k"])
-    merge(spark.range(2000).selectExpr("id AS k", "'old' AS v"), 0)
-    before = store.partition_paths(spark, f"{workdir}/t", "bucket")
-    merge(spark.createDataFrame([(7, "new"), (5000, "new")], schema), 1)
-    after = store.partition_paths(spark, f"{workdir}/t", "bucket")
-    assert len(before) == tables.BUCKETS and sum(before[b] != after[b] for b in before) <= 2
-    got = tables.read_merged(spark, f"{workdir}/t", schema)
-    assert got.count() == 2001
-    assert sorted(map(tuple, got.where("v = 'new'").collect())) == [(7, "new"), (5000, "new")]
+def test_new_checkpoint_over_new_files_keeps_first_copies_and_counts(spark, workdir):
+    line = lambda file, no, why: (file, no, dt.datetime(2024, 1, 1), "Trust A", "Alpha", "1", None, why)
+    old, new = [line("exports/Local.csv", 1, "x"), line("exports/Local.csv", 2, "y")], [line("exports/b/Local.csv", 9, "x")]
+    for i, rows in enumerate((old, new)):
+        source = split_files(spark, rows, f"{workdir}/in{i}", 1)
+        combined = srep.ingest_reports(spark, source, f"{workdir}/t", f"{workdir}/ck{i}")
+        counts = srep.count_organisations(spark, source, f"{workdir}/c", f"{workdir}/count-ck{i}")
+        assert sorted((r["source_file"], r["line_no"]) for r in combined.collect()) == [("exports/Local.csv", 1), ("exports/Local.csv", 2)]
+        assert counts.collect() == [("Trust A", 2)]
+
+
+def test_a_batch_writes_only_its_own_rows_until_the_table_is_folded(spark, workdir, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 4)
+    schema, base = "k long, v int", f"{workdir}/t"
+    merge = tables.merge_into(base, ["k"], ["v"])
+    read = lambda: dict(map(tuple, tables.read_merged(spark, base, schema, ["k"], ["v"]).collect()))
+    merge(spark.range(2000).selectExpr("id AS k", "5 AS v"), 0)
+    want = dict.fromkeys(range(2000), 5)
+    for i, batch in enumerate([[(7, 3), (5000, 9)], [(7, 4)], [], [(8, 1)], [(7, 2)]], 1):
+        merge(spark.createDataFrame(batch, schema), i)
+        want |= {k: min(v, want.get(k, v)) for k, v in batch}
+        assert read() == want
+        if i == 1:
+            assert spark.read.parquet(store.version_path(tables._changes(spark, base)[1], 1)).count() == 2
+    generation, changes = tables._changes(spark, base)
+    assert generation == 1 and store.committed_versions(spark, changes) == [0, 1, 2]
