@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from areascope.plans import boundaries, report
@@ -101,3 +102,21 @@ def test_boundary_file_without_usable_features_loses_its_stored_copy(spark, work
     boundaries.refresh_boundary_cache(spark, boundary_rows(spark, T1, T1), cache)
     assert boundaries.refresh_boundary_cache(spark, broken, cache).count() == 0
     assert boundaries.stored_boundary_scan(spark, cache).count() == 0
+
+
+def test_a_stopped_conversion_leaves_the_stored_boundaries(spark, workdir, monkeypatch):
+    cache = f"{workdir}/cache"
+    boundaries.refresh_boundary_cache(spark, boundary_rows(spark, T1, T1), cache)
+    before = sorted(map(str, boundaries.stored_boundary_scan(spark, cache).collect()))
+    newer = boundary_rows(spark, T1, dt.datetime(2030, 1, 1))
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(boundaries.store, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            boundaries.refresh_boundary_cache(spark, newer, cache)
+    assert before and sorted(map(str, boundaries.stored_boundary_scan(spark, cache).collect())) == before
+    assert boundaries.refresh_boundary_cache(spark, newer, cache).count() > 0
+    assert boundaries.stored_boundary_scan(spark, cache).count() == len(before)
