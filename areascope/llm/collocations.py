@@ -24,7 +24,7 @@ SAMPLE_SHARE = 0.5
 # Slots of the filter that every task gets: 4 MB, however many phrases there are.
 SLOTS = 1 << 25
 # Bytes of text counted at a time.
-GROUP = 1 << 21
+GROUP = 1 << 19
 # Upper case becomes lower case, tabs spaces, and whatever ends a piece a line break.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _U = np.uint64
