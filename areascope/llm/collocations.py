@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areascope.llm.words import BASE, batches_of, mix, text_bytes
 from areascope.operators.joins import Measured, join_small, measure
-from areascope.session import write_scratch
+from areascope.session import materialize
 
 UNKNOWN = "und"
 LONGEST = 5
@@ -37,7 +37,7 @@ def _extend(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 class Filter:
-    """Which phrases may be frequent; of the others, a few are let through, and counted too."""
+    """A set of phrases by their hashes; it also holds a few that were not put in."""
 
     def __init__(self, slots: np.ndarray | None = None):
         self.slots = np.zeros(SLOTS // 64, np.uint64) if slots is None else slots
@@ -46,38 +46,27 @@ class Filter:
         at = hashes % _U(SLOTS)
         return self.slots[(at >> _U(6)).astype(np.int64)] >> (at & _U(63)) & _U(1) == 1
 
-    def widened(self, phrases: DataFrame) -> Filter:
-        """This filter with all ``phrases`` (lang, phrase) added."""
-        def run(batches):
-            for batch in batches:
-                hashes = [phrase_hash(lang, phrase) for lang, phrase in zip(*(c.to_pylist() for c in batch.columns))]
-                at = np.array(hashes, np.uint64) % _U(SLOTS)
-                yield pa.RecordBatch.from_pydict({"slot": (at >> _U(6)).astype(np.int32),
-                                                  "bits": (_U(1) << (at & _U(63))).view(np.int64)})
+    @classmethod
+    def of(cls, phrases: DataFrame) -> Filter:
+        """The filter that holds all ``phrases`` (hash)."""
+        bits = phrases.groupBy(F.expr(f"cast(shiftright(hash & {SLOTS - 1}, 6) as int)").alias("slot")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+        made = cls()
+        made.slots[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+        return made
 
-        bits = phrases.select("lang", "phrase").mapInArrow(run, "slot int, bits bigint").groupBy("slot").agg(
-            F.bit_or("bits").alias("bits")).toArrow()
-        slots = self.slots.copy()
-        slots[bits["slot"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
-        return Filter(slots)
 
-
-def phrase_hash(lang: str, phrase: str) -> int:
-    """A 64-bit hash of the words of a phrase in a language."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(lang.encode())], np.uint64)
-    for word in phrase.encode().split(b" "):
-        hashes = _extend(hashes, np.array([xxhash.xxh3_64_intdigest(word)], np.uint64))
-    return int(hashes[0])
-
-
-def count_phrases(lang: str, texts: list[bytes], known: Filter | None = None, counted: Filter | None = None):
-    """(size, phrases, counts) of each size for the phrases of ``texts`` that are to be counted.
+def count_phrases(lang: str, texts: list[bytes], known: Filter | None = None, frequent: Filter | None = None):
+    """(size, phrases, counts) for each size of the phrases of ``texts`` that are to be counted.
 
     Those are the words, and the longer phrases whose two parts of one word
     less are both in ``known``: its phrases and their negative border. Without
-    ``known``, all are. With ``counted``, what a pass that knew only those gave
-    before is left out, and what is counted now for the first time may be a
-    part too. Size 0 stands for all words together.
+    ``known``, all are. Phrases are given as hashes.
+
+    With ``frequent``, which holds what turned out frequent of these, phrases
+    are given in words: those in ``frequent``, and those that were not counted
+    before though no part of them is known to be rare. Size 0 then stands for
+    all words together.
     """
     data = np.frombuffer(b"\n".join(texts).translate(FOLD), np.uint8)
     apart = (data == 0x20) | (data == 0x0A)
@@ -91,17 +80,21 @@ def count_phrases(lang: str, texts: list[bytes], known: Filter | None = None, co
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[~apart])]).dictionary_encode()
     words, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     word_hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words.to_pylist()], np.uint64)
-    if counted is None:
+    hashes = _extend(np.full(len(words), xxhash.xxh3_64_intdigest(lang.encode()), np.uint64), word_hashes)
+    if frequent is None:
+        yield 1, hashes, np.bincount(word)
+    else:
         yield 0, pa.array([b""], pa.large_binary()), np.array([len(word)])
-        yield 1, words, np.bincount(word)
+        kept = frequent.holds(hashes)
+        yield 1, words.filter(pa.array(kept)), np.bincount(word)[kept]
 
     at, code = np.arange(len(word)), word   # where phrases of the present size start, and a number for each phrase
-    hashes = _extend(np.full(len(words), xxhash.xxh3_64_intdigest(lang.encode()), np.uint64), word_hashes)
-    done = np.full(len(word), counted is not None)  # whether they were counted before
+    done = np.ones(len(word), bool)         # whether they were counted before
     for size in range(2, LONGEST + 1):
         part, done_part = np.zeros((2, len(word) + 1), bool)
-        part[at] = True if known is None else known.holds(hashes)[code] | (~done if counted else False)
-        done_part[at] = done & counted.holds(hashes)[code] if counted else False
+        held = True if known is None else known.holds(hashes)[code]
+        part[at] = held if frequent is None else frequent.holds(hashes)[code] | ~done
+        done_part[at] = done & held
         last = np.minimum(at + size - 1, len(word) - 1)
         going = part[at] & part[at + 1] & (at + size <= len(word)) & (piece[at] == piece[last])
         at, last, code = at[going], last[going], code[going]
@@ -110,27 +103,50 @@ def count_phrases(lang: str, texts: list[bytes], known: Filter | None = None, co
         done = done_part[at] & done_part[at + 1]
         pairs, first, code = np.unique(code * len(words) + word[last], return_index=True, return_inverse=True)
         hashes = _extend(hashes[pairs // len(words)], word_hashes[pairs % len(words)])
-        fresh = ~done[first]
-        spelt = [words.take(pa.array(word[at[first[fresh]] + i])) for i in range(size)]
-        yield size, pc.binary_join_element_wise(*spelt, pa.scalar(b" ", pa.large_binary())), np.bincount(code)[fresh]
+        if frequent is None:
+            yield size, hashes, np.bincount(code)
+            continue
+        kept = frequent.holds(hashes) | ~done[first]
+        spelt = [words.take(pa.array(word[at[first[kept]] + i])) for i in range(size)]
+        yield size, pc.binary_join_element_wise(*spelt, pa.scalar(b" ", pa.large_binary())), np.bincount(code)[kept]
 
 
-def _counts(docs: DataFrame, known: Filter | None = None, counted: Filter | None = None) -> DataFrame:
-    """(lang, size, phrase, n) over all ``docs`` (lang, text), see ``count_phrases``."""
-    sent = docs.sparkSession.sparkContext.broadcast([f and f.slots for f in (known, counted)])
+def _counted(docs: DataFrame, *filters: Filter | None):
+    """A function for tasks: (lang, size, phrases, counts) of batches of (lang, text), see ``count_phrases``."""
+    sent = docs.sparkSession.sparkContext.broadcast([f and f.slots for f in filters])
 
     def run(batches):
-        filters = [None if slots is None else Filter(slots) for slots in sent.value]
+        own = [None if slots is None else Filter(slots) for slots in sent.value]
         for batch in batches:
             by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
                 for a, b in batches_of(texts, GROUP):
-                    for size, phrases, counts in count_phrases(lang, texts[a:b], *filters):
-                        columns = [[lang] * len(phrases), np.full(len(phrases), size), phrases.cast(pa.binary()), counts]
-                        yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, COUNTS)],
-                                                         schema=COUNTS)
+                    for found in count_phrases(lang, texts[a:b], *own):
+                        yield lang, *found
+    return run
+
+
+def _hash_counts(docs: DataFrame, known: Filter | None = None) -> DataFrame:
+    """(hash, n) of the phrases of all ``docs`` (lang, text); phrases of equal hash are counted as one."""
+    counted = _counted(docs, known)
+
+    def run(batches):
+        for _, _, hashes, counts in counted(batches):
+            yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "n": counts.astype(np.int64)})
+
+    return docs.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _phrase_counts(docs: DataFrame, known: Filter, frequent: Filter) -> DataFrame:
+    """(lang, size, phrase, n) over all ``docs`` (lang, text)."""
+    counted = _counted(docs, known, frequent)
+
+    def run(batches):
+        for lang, size, phrases, counts in counted(batches):
+            columns = [[lang] * len(phrases), np.full(len(phrases), size), phrases.cast(pa.binary()), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, COUNTS)], schema=COUNTS)
 
     found = docs.mapInArrow(run, "lang string, size int, phrase string, n bigint")
     return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
@@ -141,26 +157,22 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     """(lang, size, phrase, n) of all phrases of 1 to 5 words that occur at least ``least`` times in a language.
 
     Rows of size 0 hold the number of all words. A sample of the rows proposes
-    phrases. One pass over all rows then counts these exactly, and with them
-    their negative border: the phrases that were not proposed though all their
-    parts were. If some of the border turn out frequent, longer phrases around
-    them may be frequent too. A second pass counts all of these, however long,
-    as long as none of their parts is known to be rare; what it finds is
-    closed, because every frequent phrase that the first pass did not count
-    holds one of that border. So the sample only decides how much the second
-    pass has to count, never what is found.
+    phrases. One pass over all rows then counts these, and with them their
+    negative border: the phrases that were not proposed though all their parts
+    were. It counts by hash, which is short to send and never gives too few.
+    If some of the border turn out frequent, longer phrases around them may be
+    frequent too. A last pass counts all of these, however long, as long as
+    none of their parts is known to be rare, and in words whatever seemed
+    frequent before. What it finds is exact and closed, because every frequent
+    phrase that the pass before did not count holds one of that border. So the
+    sample only decides how much the last pass has to count, never what is found.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    proposed = _counts(docs.sample(1 / SAMPLE, seed=1)).where(F.col("n") >= max(2, least * SAMPLE_SHARE / SAMPLE))
-    known = Filter().widened(proposed)
-    first = write_scratch(_counts(docs, known).where((F.col("n") >= least) | (F.col("size") == 0)), "frequent-phrases")
-    wider = known.widened(spark.read.parquet(first).where(F.col("size") > 0))
-    if (wider.slots == known.slots).all():
-        return spark.read.parquet(first)
-    second = write_scratch(_counts(docs, wider, known).where(F.col("n") >= least), "frequent-phrases")
-    return spark.read.parquet(first, second)
+    known = Filter.of(_hash_counts(docs.sample(1 / SAMPLE, seed=1)).where(F.col("n") >= max(2, least * SAMPLE_SHARE / SAMPLE)))
+    frequent = Filter.of(_hash_counts(docs, known).where(F.col("n") >= least))
+    counts = _phrase_counts(docs, known, frequent).where((F.col("n") >= least) | (F.col("size") == 0))
+    return materialize(counts, "frequent-phrases")
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = LEAST_COUNT,

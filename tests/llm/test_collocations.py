@@ -49,21 +49,26 @@ def test_phrases_match_counting_them_one_by_one(spark):
 
 def test_any_proposal_gives_the_same_counts():
     lang, texts = "en", [(t or "").encode() for _, t in made_up_rows()]
-    total = lambda known=None, counted=None: Counter(
-        {p: n for _, found, counts in collocations.count_phrases(lang, texts, known, counted)
-         for p, n in zip(found.to_pylist(), counts.tolist())})
-    every = {p: n for p, n in total().items() if n >= 20}
 
-    def holding(phrases):
+    def spelt(known, frequent):
+        return {p: n for _, found, counts in collocations.count_phrases(lang, texts, known, frequent)
+                for p, n in zip(found.to_pylist(), counts.tolist())}
+
+    def holding(hashes):
         made = collocations.Filter()
-        for p in phrases:
-            at = collocations.phrase_hash(lang, p.decode()) % collocations.SLOTS
+        for h in hashes:
+            at = h % collocations.SLOTS
             made.slots[at // 64] |= collocations._U(1 << at % 64)
         return made
 
-    proposed = [p for p in every if p and b"only" not in p and b"a a" not in p]
-    first = total(holding(proposed))
-    frequent = [p for p, n in first.items() if n >= 20 and p]
-    second = total(holding(proposed + frequent), holding(proposed))
-    assert not first.keys() & second.keys()
-    assert {p: n for p, n in (first + second).items() if n >= 20} == every
+    def phrase_hash(phrase):
+        (*_, (_, hashes, _)) = collocations.count_phrases(lang, [phrase])
+        return int(hashes[0])
+
+    anything = collocations.Filter(~collocations.Filter().slots)
+    every = {p: n for p, n in spelt(anything, anything).items() if n >= 20}
+    for left_out in ((b"only", b"a a"), (b"e",), (b" ",), ()):
+        known = holding(phrase_hash(p) for p in every if p and not any(part in p for part in left_out))
+        first = collocations.count_phrases(lang, texts, known)
+        frequent = holding(int(h) for _, hashes, counts in first for h in hashes[counts >= 20])
+        assert {p: n for p, n in spelt(known, frequent).items() if n >= 20} == every
