@@ -293,8 +293,11 @@ def project_view(spark, tables_dir, match: str = "contains"):
 def single_project_view(spark, tables_dir, project: str | None = None):
     inp = Inputs(spark, tables_dir)
     if project is None:
-        project = inp.cleaned.where(F.col("project_name").isNotNull()).agg(F.min("project_name")).first()[0]
-    return projects.single_project_view(inp.project_view, project)
+        project = inp.fixed.agg(F.min("project_name")).first()[0]
+    lists = None
+    if projects.searched_in_lists(project):
+        lists = organisations.project_lists(inp.rows, inp.fixed, pairs=inp.name_pairs).select("name", "projects")
+    return projects.single_project_view(inp.rows, inp.fixed, project, lists)
 
 
 def portfolio_view(spark, tables_dir, match: str = "prefix"):

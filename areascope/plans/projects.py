@@ -28,6 +28,11 @@ def _safe_key(col):
     return (F.length(col) >= 3) & ~col.rlike("[<>\n]")
 
 
+def searched_in_lists(project: str | None) -> bool:
+    """Whether organisations' whole lists must be searched for a project name, as lines cannot decide it."""
+    return project is not None and (len(project) < 3 or any(c in project for c in "<>\n"))
+
+
 def project_pairs(cleaned: DataFrame, match: str = "contains") -> DataFrame:
     """(selected_project, project_name): distinct project names containing each one."""
     names = cleaned.select(F.col("project_name")).where(F.col("project_name").isNotNull()).distinct()
@@ -77,8 +82,16 @@ def project_view(summary: DataFrame, cleaned: DataFrame, lists: DataFrame | None
                        label_of(F.col("view_stage_number"), VIEW_STAGE_LABELS).alias("view_stage_label"))
 
 
-def single_project_view(view: DataFrame, project: str) -> DataFrame:
-    return view.where(F.col("selected_project") == F.lit(project))
+def single_project_view(summary: DataFrame, cleaned: DataFrame, project: str | None,
+                        lists: DataFrame | None = None) -> DataFrame:
+    """The project page of one project, built from only the lines it takes in.
+
+    ``lists`` is needed for the names that ``searched_in_lists`` tells. A null
+    project, or one that no line has, gives no rows.
+    """
+    selected = F.lit(project).cast("string")
+    own = cleaned.where(F.contains("project_name", selected))
+    return project_view(summary, own, lists).where(F.col("selected_project") == selected)
 
 
 def portfolio_pairs(cleaned: DataFrame, projects: DataFrame, match: str = "prefix") -> DataFrame:

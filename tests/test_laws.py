@@ -2,6 +2,7 @@
 
 import os
 import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,6 @@ def test_layer_geometry_binds_by_code(spark, odd):
 
 def test_export_parses_back(spark, odd, workdir):
     import json
-    from collections import Counter
     rows = jobs.geojson_layer_export(spark, odd, f"{workdir}/layers").collect()
     geo = jobs.area_layer_geometry(spark, odd).collect()
     want = Counter((g["level"], g["area_key"], g["area_name"], g["metric"], g["value"], g["geom_type"],
@@ -100,7 +100,6 @@ def _spelling_key(s):
 
 
 def _variants_brute_force(listed, reported):
-    from collections import Counter
     lines = Counter(n for n in reported if n is not None)
     spellings = {n for n in listed if n is not None} | set(lines)
     keys = Counter(_spelling_key(s) for s in spellings)
@@ -126,3 +125,11 @@ def test_name_variants_fold_case_width_space_and_prefix(spark):
     got = sorted(tuple(r) for r in org_name_variants(orgs, scanned).collect())
     assert got == _variants_brute_force(listed, reported)
     assert {g[1] for g in got} == {"trust a", "ics: north", "fine trust", "lone"}
+
+
+def test_one_project_is_its_share_of_all(spark, odd):
+    every = [tuple(r) for r in jobs.project_view(spark, odd).collect()]
+    names = sorted({r[0] for r in every}, key=lambda name: (len(name), name))
+    for project in (names[0], names[-1], "no such project", "Fa"):
+        found = [tuple(r) for r in jobs.single_project_view(spark, odd, project).collect()]
+        assert Counter(found) == Counter(r for r in every if r[0] == project)
