@@ -2,6 +2,7 @@ import json
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,18 @@ def test_large_polygon_is_indexed_without_its_coordinates(spark):
     pdf = spark.createDataFrame([(1, 0.5, 0.5), (1, 0.5, 0.5), (2, 60.0, 0.0)], "pid int, longitude double, latitude double")
     got = sorted((r["pid"], r["code"]) for r in geometry.points_in_polygons(pdf, gdf).collect())
     assert got == [(1, "same"), (1, "same"), (1, "wide"), (1, "wide")]
+
+
+def test_encoding_of_odd_shapes_and_slices():
+    square = [[0.0, 0.0], [0.0, 2.5, 9.0], [2.5, 2.5], [0.0, 0.0]]
+    rows = [("Polygon", [[square]]), ("Polygon", [[square, square[::-1]]]), ("MultiPolygon", [[square], [square, []]]),
+            ("Polygon", []), ("MultiPolygon", []), ("Point", [[square]]), (None, [[square]]), ("Polygon", None)]
+    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
+    kinds, shapes = pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], nested)
+    flat = lambda parts: [[[pt[:2] for pt in ring] for ring in part] for part in parts]
+    want = [(k, flat(p)) if i < 3 or i == 4 else (None, None) for i, (k, p) in enumerate(rows)]
+    for start in range(len(rows) + 1):
+        encoded = wkb.encode(kinds[start:], shapes[start:]).to_pylist()
+        assert [wkb.decode(b) for b in encoded] == want[start:]
+    corner = wkb.encode(kinds[:1], shapes[:1])[0].as_py()
+    assert corner == struct.pack("<BIII8d", 1, 3, 1, 4, *[v for pt in square for v in pt[:2]])
