@@ -15,7 +15,8 @@ def _shortened(texts: DataFrame, column: str, times: int) -> DataFrame:
     forms = texts.select(column, F.array(column).alias("forms"))
     for _ in range(times):
         forms = forms.withColumn("forms", F.array_distinct(F.concat("forms", F.flatten(F.transform("forms", without_one)))))
-    return forms.select(column, F.explode("forms").alias("form")).select(column, F.xxhash64("form").alias("key"))
+    # There is always a form, the text itself. A plain explode would first make all forms once more to see whether there are any.
+    return forms.select(column, F.explode_outer("forms").alias("form")).select(column, F.xxhash64("form").alias("key"))
 
 
 def near_pairs(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
@@ -26,6 +27,15 @@ def near_pairs(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
     characters are left out of each, so they meet in an index of shortened
     texts. What they share with many others, such as an ending, doesn't bring
     them together, so pairs to check grow with the texts and not with their square.
+    The index has hundreds of entries a text, so its entries carry a hash of the
+    text and are always shuffled: as they come from a small table, Spark would
+    take them for few and broadcast them.
     """
-    met = _shortened(left, "left", most).join(_shortened(right, "right", most), "key").select("left", "right").distinct()
-    return met.withColumn("distance", F.levenshtein("left", "right", most)).where(F.col("distance") >= 0)
+    def entries(texts, side):
+        spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return _shortened(spread, side, most).select("key", F.xxhash64(side).alias(f"{side}_hash"))
+
+    met = entries(left, "left").hint("merge").join(entries(right, "right"), "key").select("left_hash", "right_hash").distinct()
+    texts = [side.withColumn(f"{name}_hash", F.xxhash64(name)) for side, name in ((left, "left"), (right, "right"))]
+    return (met.join(texts[0], "left_hash").join(texts[1], "right_hash")
+            .select("left", "right", F.levenshtein("left", "right", most).alias("distance")).where(F.col("distance") >= 0))

@@ -40,6 +40,15 @@ def test_pairs_to_check_grow_with_the_names(spark):
     assert met[1] < 15 * met[0]
 
 
+def test_the_index_of_shortened_names_is_not_broadcast(spark, workdir):
+    sides = []
+    for side in ("left", "right"):
+        spark.createDataFrame([("North Trust",), ("Nort Trust",)], f"{side} string").write.parquet(f"{workdir}/{side}")
+        sides.append(spark.read.parquet(f"{workdir}/{side}"))
+    joins = near_text.near_pairs(*sides, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in joins and "BroadcastHashJoin [key#" not in joins
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_suggested_locations_match_comparing_all_names(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
