@@ -98,3 +98,12 @@ def test_normalize_first_joins_old_and_new_spellings(example):
         example["orgs"], report.organisation_project_counts(example["combined"]), normalize_first=True)
     east = [(r["latitude"] is not None, r["project_count"]) for r in rows.collect() if r["name"] == "ICS: East"]
     assert east == [(True, 1)]
+
+
+def test_selector_and_overlaps_read_the_report_once(example, workdir):
+    example["cleaned"].write.parquet(f"{workdir}/report")
+    stored = example["cleaned"].sparkSession.read.parquet(f"{workdir}/report")
+    for query, rows in ((projects.portfolio_projects, 7), (projects.project_name_overlaps, 1)):
+        found = query(stored)
+        assert found.count() == rows
+        assert not [f for f in found.inputFiles() if workdir in f]
