@@ -2,8 +2,9 @@
 
 Report lines may arrive in any number of batches, in any order and more than
 once. The combined report keeps, per distinct content, the first copy by
-(source_file, line_no): a streaming aggregation holds that minimum in state,
-and each micro-batch adds the changed contents to the published table.
+(source_file, line_no): each micro-batch adds the first copies among its own
+lines to the published table, which is merged on content. So the stream keeps
+no lines as state beside the table.
 Organisation counts are taken from a table of distinct contents kept the same
 way, so they stay whole when a stream starts with a new checkpoint.
 """
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from areascope.operators.aggregates import count_by
-from areascope.plans.report import COMBINED_COLUMNS, CONTENT
+from areascope.plans.report import COMBINED_COLUMNS, CONTENT, combined_report
+from areascope.sources import store
 from areascope.sources.reports import REPORT_LINE_SCHEMA, report_folder_scan
 from areascope.functions.text import qualify_name
 from areascope.streaming.tables import content_key, merge_into, read_merged, run_to_end
@@ -36,20 +39,20 @@ def _qualified(lines: DataFrame) -> DataFrame:
     return scanned.withColumn("project_name", qualify_name(F.col("portfolio"), F.col("project_name")))
 
 
-def combined_report_stream(lines: DataFrame) -> DataFrame:
-    """Streaming aggregation: per content digest, the first copy of the line."""
-    rows = _qualified(lines).withColumn("_key", content_key(CONTENT))
-    first = F.min(F.struct("source_file", "line_no", *CONTENT)).alias("_first")
-    return rows.groupBy("_key").agg(first).select("_key", *[F.col(f"_first.{c}").alias(c) for c in COMBINED_COLUMNS])
-
-
 def ingest_reports(spark: SparkSession, source: str, table: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Run the ingestion to the end of the available input; return the table."""
-    stream = combined_report_stream(read_report_stream(spark, source, files_per_batch))
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_into(table, ["_key"], FIRST))
-    run_to_end(writer, checkpoint)
-    return read_merged(spark, table, stream.schema, ["_key"], FIRST).select(*COMBINED_COLUMNS)
+    """Run the ingestion to the end of the available input; return the table.
+
+    A checkpoint that still holds lines as state, as earlier versions wrote it,
+    can't be continued: the source is then read once more, which the table bears.
+    """
+    if store.exists(spark, f"{checkpoint}/state"):
+        checkpoint = f"{checkpoint}/lines"
+    merge = merge_into(table, CONTENT, FIRST)
+    stream = report_folder_scan(read_report_stream(spark, source, files_per_batch))
+    run_to_end(stream.writeStream.foreachBatch(lambda lines, n: merge(combined_report(lines), n)), checkpoint)
+    schema = StructType([StructField(c, LongType() if c == "line_no" else StringType()) for c in COMBINED_COLUMNS])
+    return read_merged(spark, table, schema, CONTENT, FIRST)
 
 
 def named_contents_stream(lines: DataFrame) -> DataFrame:

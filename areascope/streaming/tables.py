@@ -33,12 +33,14 @@ def read_merged(spark: SparkSession, base: str, schema, key: list[str], order: l
     _, changes = _changes(spark, base)
     paths = [store.version_path(changes, v) for v in store.committed_versions(spark, changes)]
     rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if len(paths) == 1:
+        return rows   # no change has a key twice
     best = (F.max_by if greatest else F.min_by)(F.struct(*rows.columns), F.struct(*order))
     return rows.groupBy(*key).agg(best.alias("_best")).select("_best.*")
 
 
 def merge_into(base: str, key: list[str], order: list[str], greatest: bool = False):
-    """A foreachBatch function that adds a batch to the table at ``base``.
+    """A foreachBatch function that adds a batch, which has each ``key`` once, to the table at ``base``.
 
     The batch is always written, also when it is a replay, since the stream's
     state is committed by reading it; it is computed once.

@@ -107,6 +107,23 @@ def test_new_checkpoint_over_new_files_keeps_first_copies_and_counts(spark, work
         assert counts.collect() == [("Trust A", 2)]
 
 
+def test_one_batch_is_shuffled_once_and_keeps_no_lines_as_state(spark, workdir):
+    source = split_files(spark, made_up_lines(seed=13), f"{workdir}/in", 2)
+    got = srep.ingest_reports(spark, source, f"{workdir}/t", f"{workdir}/ck")
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert not os.path.exists(f"{workdir}/ck/state")
+
+
+def test_a_checkpoint_with_state_of_an_earlier_version_is_replaced(spark, workdir):
+    source = split_files(spark, made_up_lines(seed=14), f"{workdir}/in", 2)
+    lines = srep.read_report_stream(spark, source).groupBy("name").count()
+    tables.run_to_end(lines.writeStream.outputMode("update").foreachBatch(lambda rows, n: rows.count()), f"{workdir}/ck")
+    for _ in range(2):
+        got = srep.ingest_reports(spark, source, f"{workdir}/t", f"{workdir}/ck")
+    want = report.combined_report(report_folder_scan(spark.createDataFrame(made_up_lines(seed=14), REPORT_LINE_SCHEMA)))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
 def test_a_batch_writes_only_its_own_rows_until_the_table_is_folded(spark, workdir, monkeypatch):
     monkeypatch.setattr(tables, "FOLD_AFTER", 4)
     schema, base = "k long, v int", f"{workdir}/t"
