@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.session import spread
+
 
 def _shortened(texts: DataFrame, column: str, times: int) -> DataFrame:
     """(column, key): a hash of each text and of what is left of it without up to ``times`` characters."""
@@ -32,8 +34,7 @@ def near_pairs(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
     take them for few and broadcast them.
     """
     def entries(texts, side):
-        spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return _shortened(spread, side, most).select("key", F.xxhash64(side).alias(f"{side}_hash"))
+        return _shortened(spread(texts), side, most).select("key", F.xxhash64(side).alias(f"{side}_hash"))
 
     met = entries(left, "left").hint("merge").join(entries(right, "right"), "key").select("left_hash", "right_hash").distinct()
     texts = [side.withColumn(f"{name}_hash", F.xxhash64(name)) for side, name in ((left, "left"), (right, "right"))]

@@ -94,6 +94,14 @@ def test_dashboard_counts_match_queries(spark, odd, workdir):
     assert again == out
 
 
+def test_dashboard_matches_names_once(spark, data_dir, workdir, monkeypatch):
+    from areascope.plans import organisations
+    calls, match = [], organisations.regex_pairs
+    monkeypatch.setattr(organisations, "regex_pairs", lambda *sides: calls.append(1) or match(*sides))
+    jobs.dashboard_generate(spark, f"{data_dir}/sf0.001", f"{workdir}/site")
+    assert len(calls) == 1
+
+
 def _spelling_key(s):
     t = " ".join(unicodedata.normalize("NFKC", s).casefold().split())
     return "ics: " + t[len("stp: "):] if t.startswith("stp: ") else t

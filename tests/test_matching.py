@@ -84,3 +84,12 @@ def test_candidates_grow_with_the_numbered_names(spark):
         keyed = names.withColumn("_grams", M._key_grams(F.array("key")))
         return M.candidate_pairs(keyed, names.withColumnRenamed("key", "text")).count()
     assert candidates(300) == 300 and candidates(3000) == 3000
+
+
+def test_a_small_table_of_names_is_indexed_by_many_tasks(spark, workdir):
+    spark.createDataFrame([("North Trust",), ("North",)], "text string").write.parquet(f"{workdir}/names")
+    texts = spark.read.parquet(f"{workdir}/names")
+    keys = texts.withColumnRenamed("text", "key")
+    for pairs in (M.contains_pairs(keys, texts), M.prefix_pairs(keys, texts)):
+        assert "RoundRobinPartitioning" in pairs._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, pairs.collect())) == [("North", "North"), ("North", "North Trust"), ("North Trust", "North Trust")]
